@@ -110,20 +110,22 @@ def flagged_voltage_by_region(readings: DataFrame) -> DataFrame:
         count_true(F.col("is_tensao_critica")).alias("criticas")).orderBy("regional")
 
 
-NEWEST_DELIVERY = [F.col("_kafka_timestamp").desc(), F.col("_kafka_partition").desc(),
-                   F.col("_kafka_offset").desc()]
+def newest_delivery() -> list:
+    """Newest delivery first: broker time, then partition, then offset, all descending."""
+    return [F.col("_kafka_timestamp").desc(), F.col("_kafka_partition").desc(),
+            F.col("_kafka_offset").desc()]
 
 
 def latest_readings(readings: DataFrame, k: int = 20) -> DataFrame:
     cols = ["_kafka_timestamp", "_kafka_partition", "_kafka_offset", "medidor_id", "tipo_medidor",
             "alimentador_id", "kwh_ativo", "tensao_v", "is_possivel_fraude"]
-    return top_k(readings.select(*cols), NEWEST_DELIVERY, k)
+    return top_k(readings.select(*cols), newest_delivery(), k)
 
 
 def flagged_readings(readings: DataFrame) -> DataFrame:
     cols = ["_kafka_timestamp", "_kafka_partition", "_kafka_offset", "medidor_id", "cliente_id",
             "alimentador_id", "municipio", "kwh_ativo"]
-    return readings.filter(F.col("is_possivel_fraude")).select(*cols).orderBy(*NEWEST_DELIVERY)
+    return readings.filter(F.col("is_possivel_fraude")).select(*cols).orderBy(*newest_delivery())
 
 
 # ---------------------------------------------------------------- continuity
