@@ -536,3 +536,11 @@ def network_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def feeder_equipment(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     return network.feeder_equipment(i.table("substations"), i.table("feeders"), i.table("equipment"))
+
+
+def fraud_flag_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per meter: whether the head-end flags it as possible fraud, and a learned probability.
+
+    The held-out area under the ROC curve is logged."""
+    from gridlens.plans.fraud_model import fit_fraud_flag_model
+    return fit_fraud_flag_model(Inputs(spark, source_dir).curated_readings).scores
