@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT_RULES, Rules
-from gridlens.plans import continuity, events, health, losses, readings
+from gridlens.plans import continuity, events, health, losses, merge, readings
 from gridlens.schemas import (CURATED_EVENT_PARTITIONS, CURATED_READING_PARTITIONS, RAW_EVENT_COLUMNS,
                               RAW_EVENT_SCHEMA, RAW_PARTITIONS, RAW_READING_COLUMNS,
                               RAW_READING_SCHEMA)
@@ -96,15 +96,57 @@ class GridLake:
 
     # ------------------------------------------------------------ curated
 
+    def landed_batches(self, spec: FeedSpec) -> Optional[int]:
+        """The last micro-batch id in a raw table (None when empty)."""
+        return self.raw(spec).agg(F.max("_batch_id")).first()[0]
+
+    def _covered(self, name: str) -> Optional[int]:
+        """The last raw micro-batch a curated table covers."""
+        if not self.store.exists("curated", f"{name}_watermark"):
+            return None
+        return self.store.read("curated", f"{name}_watermark").first()[0]
+
+    def _replace_curated(self, df: DataFrame, name: str, partitions, key: str, upto: Optional[int]):
+        table = self.store.replace(df, "curated", name, partitions, cluster_by=[key])
+        mark = self.spark.createDataFrame([(upto,)], "max_batch_id bigint")
+        self.store.replace(mark, "curated", f"{name}_watermark")
+        return table
+
+    def _raw_upto(self, spec: FeedSpec, upto: Optional[int]) -> DataFrame:
+        raw = self.raw(spec)
+        return raw if upto is None else raw.filter(F.col("_batch_id") <= upto)
+
     def build_curated_events(self) -> DataFrame:
-        df = events.curate_events(self.raw(EVENT_FEED), self.table("substations"), self.rules)
-        return self.store.replace(df, "curated", "grid_events", CURATED_EVENT_PARTITIONS,
-                                  cluster_by=["evento_id"])
+        """Replace the curated event table from every raw micro-batch landed so far."""
+        upto = self.landed_batches(EVENT_FEED)
+        df = events.curate_events(self._raw_upto(EVENT_FEED, upto), self.table("substations"), self.rules)
+        return self._replace_curated(df, "grid_events", CURATED_EVENT_PARTITIONS, "evento_id", upto)
 
     def build_curated_readings(self) -> DataFrame:
-        df = readings.curate_readings(self.raw(READING_FEED), self.rules)
-        return self.store.replace(df, "curated", "meter_readings", CURATED_READING_PARTITIONS,
-                                  cluster_by=["leitura_id"])
+        """Replace the curated reading table from every raw micro-batch landed so far."""
+        upto = self.landed_batches(READING_FEED)
+        df = readings.curate_readings(self._raw_upto(READING_FEED, upto), self.rules)
+        return self._replace_curated(df, "meter_readings", CURATED_READING_PARTITIONS, "leitura_id", upto)
+
+    def _landed_since(self, spec: FeedSpec, name: str):
+        covered = self._covered(name)
+        upto = self.landed_batches(spec)
+        raw = self._raw_upto(spec, upto)
+        if covered is not None:
+            raw = raw.filter(F.col("_batch_id") > covered)
+        return raw, upto
+
+    def merge_curated_events(self) -> DataFrame:
+        """Upsert raw events landed since the curated event table was written."""
+        new_raw, upto = self._landed_since(EVENT_FEED, "grid_events")
+        df = merge.merge_events(self.curated_events(), new_raw, self.table("substations"), self.rules)
+        return self._replace_curated(df, "grid_events", CURATED_EVENT_PARTITIONS, "evento_id", upto)
+
+    def merge_curated_readings(self) -> DataFrame:
+        """Upsert raw readings landed since the curated reading table was written."""
+        new_raw, upto = self._landed_since(READING_FEED, "meter_readings")
+        df = merge.merge_readings(self.curated_readings(), new_raw, self.rules)
+        return self._replace_curated(df, "meter_readings", CURATED_READING_PARTITIONS, "leitura_id", upto)
 
     def curated_events(self) -> DataFrame:
         return self.store.read("curated", "grid_events")

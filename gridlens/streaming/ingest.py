@@ -10,7 +10,7 @@ after the last committed batch from the checkpoint.
 
 from __future__ import annotations
 
-import threading
+import time
 from dataclasses import dataclass, field
 from typing import Callable, Optional, Sequence
 
@@ -51,7 +51,6 @@ def ingest_stream(stream: DataFrame, decode: Callable[[DataFrame], DataFrame], t
     batches have been written, to be resumed later from ``checkpoint``.
     """
     run = IngestRun()
-    enough = threading.Event()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -60,8 +59,6 @@ def ingest_stream(stream: DataFrame, decode: Callable[[DataFrame], DataFrame], t
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by, "_batch_id").parquet(table_path))
         run.batches.append((batch_id, batch.count()))
-        if stop_after_batches is not None and len(run.batches) >= stop_after_batches:
-            enough.set()
 
     query = (stream.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint)
@@ -69,11 +66,19 @@ def ingest_stream(stream: DataFrame, decode: Callable[[DataFrame], DataFrame], t
     if stop_after_batches is None:
         query.awaitTermination(timeout_s)
     else:
-        while query.isActive and not enough.is_set():
-            enough.wait(0.2)
+        # Progress is reported once a batch's commit is logged, so stopping after
+        # the wanted number of reported non-empty batches leaves them committed.
+        deadline = time.monotonic() + timeout_s
+        while query.isActive and time.monotonic() < deadline:
+            committed = {p["batchId"] for p in query.recentProgress if p.get("numInputRows", 0) > 0}
+            if len(committed) >= stop_after_batches:
+                break
+            time.sleep(0.05)
         if query.isActive:
             run.stopped_early = True
-        query.stop()
+            query.stop()
+        kept = {p["batchId"] for p in query.recentProgress if p.get("numInputRows", 0) > 0}
+        run.batches = [b for b in run.batches if b[0] in kept]
     if query.isActive:
         query.stop()
     err = query.exception()
