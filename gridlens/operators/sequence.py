@@ -105,3 +105,45 @@ def next_match(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_
         F.when(ok, F.col("_best.ts")).alias("match_ts"),
     )
     return matched.unionByName(unmatched)
+
+
+def next_match_inline(df: DataFrame, key: str, ts: str, row_id: str, is_left: Column, is_right: Column,
+                      tolerance_s: int, buckets_per_tolerance: int = 1, spread: int = 1024) -> DataFrame:
+    """``next_match`` over one frame that holds both sides, keeping every row.
+
+    Rows where ``is_left`` holds get ``match_id`` and ``match_ts``, the earliest
+    row of the same ``key`` where ``is_right`` holds, at or after them within
+    ``tolerance_s`` whole seconds (ties on time to the smallest ``row_id``);
+    other rows get nulls.  The frame is shuffled once, by (key, time bucket):
+    each right row is also copied into the bucket before its own and the copy
+    is dropped after the scan.  Rows that can take no part (neither side, or a
+    null key or time) are spread over ``spread`` hash buckets instead, so they
+    never pile up in one task.
+    """
+    if tolerance_s % buckets_per_tolerance:
+        raise ValueError("tolerance_s must be a multiple of buckets_per_tolerance")
+    width = tolerance_s // buckets_per_tolerance
+    usable = F.col(key).isNotNull() & F.col(ts).isNotNull()
+    left = F.coalesce(is_left, F.lit(False)) & usable
+    right = F.coalesce(is_right, F.lit(False)) & usable
+    bucket = F.floor(epoch_seconds(F.col(ts)) / width)
+    kind = F.when(right, F.lit(0)).when(left, F.lit(1)).otherwise(F.lit(2))
+    parts = F.when(right, F.sequence(bucket - buckets_per_tolerance, bucket)).otherwise(F.array(bucket))
+    staged = df.withColumns({"_kind": kind, "_own": bucket}).withColumn("_b", F.explode(parts))
+    part = F.when(F.col("_kind") < 2, F.struct(F.col(key).cast("string").alias("k"), F.col("_b").alias("b"))) \
+        .otherwise(F.struct(F.lit(None).cast("string").alias("k"),
+                            F.pmod(F.xxhash64(F.col(row_id), F.col(key), F.col(ts)), F.lit(spread)).alias("b")))
+    staged = staged.withColumn("_part", part)
+    candidate = F.when(F.col("_kind") == 0, F.struct(F.col(ts).alias("ts"),
+                                                     F.col(row_id).cast("string").alias("id")))
+    w = (Window.partitionBy("_part").orderBy(F.col(ts).desc(), F.col("_kind"))
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    scanned = staged.withColumn("_best", F.min(candidate).over(w))
+    gap = epoch_seconds(F.col("_best.ts")) - epoch_seconds(F.col(ts))
+    ok = (F.col("_kind") == 1) & F.col("_best").isNotNull() & (gap <= tolerance_s)
+    # Keep each row once: right rows in their own bucket, the rest as they came.
+    keep = (F.col("_kind") != 0) | (F.col("_b") == F.col("_own"))
+    return scanned.filter(keep).withColumns({
+        "match_id": F.when(ok, F.col("_best.id")),
+        "match_ts": F.when(ok, F.col("_best.ts")),
+    }).drop("_kind", "_own", "_b", "_part", "_best")

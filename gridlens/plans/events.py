@@ -13,7 +13,7 @@ from gridlens.functions.numeric import rnd
 from gridlens.functions.timeparts import (day_period, epoch_seconds, parse_iso_utc, utc_day,
                                           utc_hour, utc_month, utc_weekday, utc_year)
 from gridlens.operators.dedup import KEY_COLUMN, keep_latest
-from gridlens.operators.sequence import next_match
+from gridlens.operators.sequence import next_match_inline
 from gridlens.schemas import CURATED_EVENT_COLUMNS, DECODED_EVENT_COLUMNS
 
 DELIVERY_ORDER = ["_kafka_timestamp", "_kafka_partition", "_kafka_offset"]
@@ -79,27 +79,29 @@ def score_events(latest: DataFrame, substations: DataFrame, rules: Rules = DEFAU
                          "faixa_criticidade", "hora_evento", "dia_semana", "periodo_dia")
 
 
-def pair_outages(events: DataFrame, rules: Rules = DEFAULT_RULES,
-                 extra: tuple = ()) -> DataFrame:
-    """Each outage start with the earliest outage end on its feeder within the tolerance.
+def with_outage_match(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every event, outage starts with ``evento_id_fim``, ``ts_fim`` and ``duracao_real_min``.
 
     ``events`` carries ``evento_id``, ``tipo_evento``, ``alimentador_id`` and
-    ``ts_evento`` (plus ``extra`` columns, kept on the starts).  One row per
-    start: the end's id and time and ``duracao_real_min``, the whole-second gap
-    in minutes, all null without a valid end.
+    ``ts_evento``.  A start takes the earliest outage end on its feeder at or
+    after it within the tolerance (whole seconds); several starts may share an
+    end.  One shuffle by (feeder, six-hour bucket); other rows pass through.
     """
-    base = ["evento_id", "alimentador_id", "ts_evento", *extra]
-    starts = events.filter(F.col("tipo_evento") == rules.outage_start).select(*base)
-    ends = events.filter(F.col("tipo_evento") == rules.outage_end).select(
-        "evento_id", "alimentador_id", "ts_evento")
-    matched = next_match(starts, ends, key="alimentador_id", left_ts="ts_evento",
-                         right_ts="ts_evento", right_id="evento_id",
-                         tolerance_s=rules.pairing_tolerance_s)
-    gap = epoch_seconds(F.col("match_ts")) - epoch_seconds(F.col("ts_evento"))
-    return matched.select(
-        "evento_id", "alimentador_id", F.col("ts_evento").alias("ts_inicio"),
-        F.col("match_id").alias("evento_id_fim"), F.col("match_ts").alias("ts_fim"),
-        rnd(gap / 60.0, 1).alias("duracao_real_min"), *extra)
+    t = F.col("tipo_evento")
+    matched = next_match_inline(events, key="alimentador_id", ts="ts_evento", row_id="evento_id",
+                                is_left=t == rules.outage_start, is_right=t == rules.outage_end,
+                                tolerance_s=rules.pairing_tolerance_s)
+    gap = epoch_seconds(F.col("ts_fim")) - epoch_seconds(F.col("ts_evento"))
+    return matched.withColumnsRenamed({"match_id": "evento_id_fim", "match_ts": "ts_fim"}).withColumn(
+        "duracao_real_min", rnd(gap / 60.0, 1))
+
+
+def pair_outages(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each outage start with the earliest outage end on its feeder within the tolerance."""
+    starts = with_outage_match(events.select("evento_id", "tipo_evento", "alimentador_id", "ts_evento"),
+                               rules).filter(F.col("tipo_evento") == rules.outage_start)
+    return starts.select("evento_id", "alimentador_id", F.col("ts_evento").alias("ts_inicio"),
+                         "evento_id_fim", "ts_fim", "duracao_real_min")
 
 
 def curate_events(raw: DataFrame, substations: DataFrame, rules: Rules = DEFAULT_RULES,
@@ -107,15 +109,15 @@ def curate_events(raw: DataFrame, substations: DataFrame, rules: Rules = DEFAULT
     """The curated event table: one row per event id, enriched and scored.
 
     ``raw`` holds decoded events with delivery lineage (and optionally the
-    ingest stamps).  Shuffles: one by event id for deduplication, one by
-    (feeder, time bucket) over outage starts and ends only, whose result joins
-    back on the id without moving the deduplicated rows again.
+    ingest stamps).  Two shuffles: by event id for deduplication, then by
+    (feeder, six-hour bucket) for outage pairing; the deduplicated rows flow
+    through both, so the input is read and deduplicated once.
     """
     for c in ("_ingest_timestamp", "_batch_id"):
         if c not in raw.columns:
             raw = raw.withColumn(c, F.lit(None).cast("timestamp" if c == "_ingest_timestamp" else "long"))
     raw = raw.select(*DECODED_EVENT_COLUMNS, "_ingest_timestamp", F.col("_batch_id").cast("long"))
-    latest = keep_latest_events(raw, keep_key=True)
+    latest = keep_latest_events(raw)
     dim = substation_dimension(substations, rules)
     enriched = with_substation(latest, dim).withColumns({
         "_ano": utc_year(F.col("_kafka_timestamp")),
@@ -123,8 +125,7 @@ def curate_events(raw: DataFrame, substations: DataFrame, rules: Rules = DEFAULT
         "_dia": utc_day(F.col("_kafka_timestamp")),
     })
     scored = apply_columns(enriched, score_columns(rules))
-    pairs = pair_outages(scored, rules, extra=(KEY_COLUMN,)).select(KEY_COLUMN, "duracao_real_min")
-    joined = scored.join(pairs, on=KEY_COLUMN, how="left")
+    joined = with_outage_match(scored, rules)
     stamp = processed_at if processed_at is not None else F.current_timestamp()
     out = joined.withColumns({
         "duracao_interrupcao_min": F.coalesce(F.col("duracao_real_min"),

@@ -13,6 +13,7 @@ import os
 from dataclasses import dataclass
 from typing import Optional
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,7 +90,11 @@ class GridLake:
         self.store.ensure_layers()
         return ingest_stream(self.feed_stream(spec), spec.decode, self.raw_path(spec),
                              self.store.checkpoint(f"ingest_{spec.raw_table}"), RAW_PARTITIONS,
-                             spec.columns, stop_after_batches=stop_after_batches)
+                             spec.columns, stop_after_batches=stop_after_batches,
+                             batch_log=self.batch_log_path(spec))
+
+    def batch_log_path(self, spec: FeedSpec) -> str:
+        return self.store.path("raw", f"{spec.raw_table}_batches")
 
     def raw(self, spec: FeedSpec) -> DataFrame:
         return self.store.read_appended("raw", spec.raw_table, spec.schema).select(*spec.columns)
@@ -97,8 +102,12 @@ class GridLake:
     # ------------------------------------------------------------ curated
 
     def landed_batches(self, spec: FeedSpec) -> Optional[int]:
-        """The last micro-batch id in a raw table (None when empty)."""
-        return self.raw(spec).agg(F.max("_batch_id")).first()[0]
+        """The last micro-batch id landed in a raw table (None when empty), from its batch log."""
+        path = self.batch_log_path(spec)
+        if not self.store.fs.exists(path):
+            return None
+        return self.spark.read.schema("batch_id bigint, rows bigint").parquet(path) \
+            .agg(F.max("batch_id")).first()[0]
 
     def _covered(self, name: str) -> Optional[int]:
         """The last raw micro-batch a curated table covers."""
@@ -125,8 +134,19 @@ class GridLake:
     def build_curated_readings(self) -> DataFrame:
         """Replace the curated reading table from every raw micro-batch landed so far."""
         upto = self.landed_batches(READING_FEED)
-        df = readings.curate_readings(self._raw_upto(READING_FEED, upto), self.rules)
-        return self._replace_curated(df, "meter_readings", CURATED_READING_PARTITIONS, "leitura_id", upto)
+        staged = []
+
+        def stage(df: DataFrame) -> DataFrame:
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            staged.append(df)
+            return df
+
+        try:
+            df = readings.curate_readings(self._raw_upto(READING_FEED, upto), self.rules, stage=stage)
+            return self._replace_curated(df, "meter_readings", CURATED_READING_PARTITIONS, "leitura_id", upto)
+        finally:
+            for df in staged:
+                df.unpersist()
 
     def _landed_since(self, spec: FeedSpec, name: str):
         covered = self._covered(name)

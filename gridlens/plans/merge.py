@@ -83,12 +83,12 @@ def merge_events(curated: DataFrame, new_raw: DataFrame, substations: DataFrame,
                             .select(F.col("_old_feeder").alias("_f")))
                .filter(F.col("_f").isNotNull()).distinct())
     on_touched = merged.join(touched, merged["alimentador_id"] == touched["_f"], "left_semi")
-    pairs = (ev.pair_outages(on_touched, rules, extra=(KEY_COLUMN,))
-             .select(KEY_COLUMN, F.col("duracao_real_min").alias("_real")))
-    starts_touched = (on_touched.filter(F.col("tipo_evento") == rules.outage_start)
-                      .select(KEY_COLUMN, F.lit(True).alias("_repair")))
+    pairs = (ev.with_outage_match(on_touched.select(KEY_COLUMN, "evento_id", "tipo_evento", "alimentador_id",
+                                                    "ts_evento"), rules)
+             .filter(F.col("tipo_evento") == rules.outage_start)
+             .select(KEY_COLUMN, F.col("duracao_real_min").alias("_real"), F.lit(True).alias("_repair")))
 
-    out = merged.join(pairs, on=KEY_COLUMN, how="left").join(starts_touched, on=KEY_COLUMN, how="left")
+    out = merged.join(pairs, on=KEY_COLUMN, how="left")
     redo = F.col("_winner") | F.col("_repair").isNotNull()
     out = out.withColumns({
         "duracao_interrupcao_min": F.when(redo, F.coalesce(F.col("_real"),

@@ -112,26 +112,37 @@ def score_fraud(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     })
 
 
-def enrich_readings(latest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Deltas, peer scores, fraud and quality columns on deduplicated readings."""
+def enrich_readings(latest: DataFrame, rules: Rules = DEFAULT_RULES, stage=None) -> DataFrame:
+    """Deltas, peer scores, fraud and quality columns on deduplicated readings.
+
+    The deltas feed both the peer statistics and the rows they are joined
+    back to; ``stage`` (for instance a persist) is applied to them so they are
+    computed once.
+    """
     deltas = consumption_deltas(latest)
+    if stage is not None:
+        deltas = stage(deltas)
     return score_fraud(peer_scores(deltas, rules), rules).withColumns(quality_columns(rules))
 
 
 def curate_readings(raw: DataFrame, rules: Rules = DEFAULT_RULES,
-                    processed_at: Optional[Column] = None) -> DataFrame:
+                    processed_at: Optional[Column] = None, stage=None) -> DataFrame:
     """The curated reading table: one row per reading id with deltas, voltage quality,
     anomaly, fraud and calendar columns.
 
     Shuffles: by reading id (deduplication), by (meter, day) (deltas), by peer
-    group (statistics, pre-aggregated).
+    group (statistics, pre-aggregated).  The deduplicated rows and the deltas
+    are each read twice (sequence carry, peer statistics); ``stage``, applied
+    to both, lets the caller persist them so that each is computed once.
     """
     for c in ("_ingest_timestamp", "_batch_id"):
         if c not in raw.columns:
             raw = raw.withColumn(c, F.lit(None).cast("timestamp" if c == "_ingest_timestamp" else "long"))
     raw = raw.select(*DECODED_READING_COLUMNS, "_ingest_timestamp", F.col("_batch_id").cast("long"))
     latest = keep_latest_readings(raw)
-    out = enrich_readings(latest, rules).withColumns({
+    if stage is not None:
+        latest = stage(latest)
+    out = enrich_readings(latest, rules, stage).withColumns({
         "_ano": utc_year(F.col("_kafka_timestamp")),
         "_mes": utc_month(F.col("_kafka_timestamp")),
         "_dia": utc_day(F.col("_kafka_timestamp")),

@@ -118,7 +118,8 @@ class TableStore:
 
         Rows are range-partitioned on the partition columns, then ``cluster_by``,
         so each task writes few folders while a heavy folder is still split
-        over several tasks.
+        over several tasks.  The range sample reads the plan's last shuffle,
+        whose files the write then reuses, so the upstream work runs once.
         """
         base = self.path(layer, name)
         taken = [int(m.group(1)) for d in self.fs.list_dirs(base) if (m := _VERSION.match(d))]

@@ -43,12 +43,16 @@ class IngestRun:
 
 def ingest_stream(stream: DataFrame, decode: Callable[[DataFrame], DataFrame], table_path: str,
                   checkpoint: str, partition_by: Sequence[str], columns: Sequence[str],
-                  stop_after_batches: Optional[int] = None, timeout_s: float = 3600.0) -> IngestRun:
+                  stop_after_batches: Optional[int] = None, timeout_s: float = 3600.0,
+                  batch_log: Optional[str] = None) -> IngestRun:
     """Drain ``stream`` into the raw table at ``table_path`` and stop.
 
     ``decode`` turns envelope rows into message columns plus lineage.  With
     ``stop_after_batches`` the stream is stopped once that many non-empty
-    batches have been written, to be resumed later from ``checkpoint``.
+    batches have been written, to be resumed later from ``checkpoint``.  With
+    ``batch_log`` each written batch also records its id and row count there
+    (one small folder per batch, rewritten on retry), so readers can learn
+    which batches landed without scanning the table.
     """
     run = IngestRun()
 
@@ -58,7 +62,11 @@ def ingest_stream(stream: DataFrame, decode: Callable[[DataFrame], DataFrame], t
         rows = stamp_lineage(decode(batch), batch_id).select(*columns)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by, "_batch_id").parquet(table_path))
-        run.batches.append((batch_id, batch.count()))
+        n = batch.count()
+        if batch_log is not None:
+            log_row = batch.sparkSession.createDataFrame([(batch_id, n)], "batch_id bigint, rows bigint")
+            log_row.coalesce(1).write.mode("overwrite").parquet(f"{batch_log}/batch={batch_id}")
+        run.batches.append((batch_id, n))
 
     query = (stream.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.timeparts import utc_date
 from gridlens.operators.dedup import keep_latest
-from gridlens.operators.sequence import next_match, previous_in_sequence
+from gridlens.operators.sequence import next_match, next_match_inline, previous_in_sequence
 
 BASE = dt.datetime(2026, 1, 1)
 
@@ -98,3 +98,22 @@ def test_keep_latest_is_idempotent_and_order_free(spark):
         if r[0] not in best or r[1:] > best[r[0]][1:]:
             best[r[0]] = r
     assert sorted(best.values(), key=repr) == a
+
+
+@pytest.mark.parametrize("seed", [8, 9])
+def test_inline_match_keeps_every_row_and_equals_brute_force(spark, seed):
+    rng = random.Random(seed)
+    keys = ["hot"] * 6 + ["a", None]
+    rows = [(f"Z{i:03d}", rng.choice(["start", "end", "other"]), rng.choice(keys), rand_time(rng))
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "id string, kind string, k string, t timestamp").repartition(3)
+    got = next_match_inline(df, key="k", ts="t", row_id="id", is_left=F.col("kind") == "start",
+                            is_right=F.col("kind") == "end", tolerance_s=3600,
+                            buckets_per_tolerance=rng.choice([1, 3])).collect()
+    assert sorted(r.id for r in got) == sorted(r[0] for r in rows)
+    lefts = [(i, k, t) for i, kind, k, t in rows if kind == "start"]
+    rights = [(i, k, t) for i, kind, k, t in rows if kind == "end"]
+    expected = brute_next_match(lefts, rights, 3600)
+    for r in got:
+        want = expected.get(r.id) if r.kind == "start" else None
+        assert (None if r.match_id is None else (r.match_ts, r.match_id)) == want
