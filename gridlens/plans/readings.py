@@ -24,18 +24,32 @@ def keep_latest_readings(decoded: DataFrame) -> DataFrame:
     return keep_latest(decoded, "leitura_id", DELIVERY_ORDER)
 
 
+def sequence_bucket(meter: Column, ts: Column, reading_id: Column, id_prefix: int = 8) -> Column:
+    """Time bucket of a reading within its meter's sequence, non-decreasing in
+    (time, reading id) order: (UTC day, or minute for the null meter; null time
+    sorts first) then, for rows without a time, a prefix of the reading id."""
+    secs = epoch_seconds(ts)
+    width = F.when(meter.isNull(), F.lit(60)).otherwise(F.lit(86400))
+    return F.struct(F.floor(secs / width).alias("t"),
+                    F.when(ts.isNull(), F.substring(reading_id, 1, id_prefix)).alias("p"))
+
+
 def consumption_deltas(latest: DataFrame) -> DataFrame:
     """Per meter, in reading-time order, the interval and energy since the previous reading.
 
     Null times sort first and ties break on the reading id; null meter ids form
-    one sequence.  Readings are sequenced per (meter, UTC day) and the first
-    reading of a day takes the last one of the meter's previous reading day, so
-    no meter, not even the null one, is sorted by a single task.
+    one sequence.  Readings are sequenced per (meter, time bucket) and the
+    first reading of a bucket takes the last one of the meter's previous
+    non-empty bucket.  Buckets are UTC days; the null meter, which gathers
+    every damaged message and can be very large, gets minute buckets, and rows
+    without a time are split by a prefix of their reading id.  No meter is
+    therefore sorted by a single task.
     """
     df = latest.withColumn("ts_leitura", parse_iso_utc(F.col("timestamp_leitura")))
     seq = previous_in_sequence(
         df, key="medidor_id", order=[F.col("ts_leitura"), F.col("leitura_id")],
-        bucket=utc_date(F.col("ts_leitura")), values=["kwh_ativo", "ts_leitura"], prefix="_prev_")
+        bucket=sequence_bucket(F.col("medidor_id"), F.col("ts_leitura"), F.col("leitura_id")),
+        values=["kwh_ativo", "ts_leitura"], prefix="_prev_")
     prev_kwh = F.col("_prev_kwh_ativo")
     delta = F.when(prev_kwh.isNull(), F.col("kwh_ativo")).otherwise(
         rnd(F.col("kwh_ativo") - prev_kwh, 4))

@@ -117,3 +117,26 @@ def test_inline_match_keeps_every_row_and_equals_brute_force(spark, seed):
     for r in got:
         want = expected.get(r.id) if r.kind == "start" else None
         assert (None if r.match_id is None else (r.match_ts, r.match_id)) == want
+
+
+def test_meter_deltas_for_a_heavy_null_meter(spark):
+    from gridlens.plans.readings import consumption_deltas
+    rng = random.Random(11)
+    rows = []
+    for i in range(500):
+        meter = None if i % 3 else rng.choice(["MED-1", "MED-2"])
+        t = None if rng.random() < 0.1 else BASE + dt.timedelta(seconds=rng.randrange(3 * 3600))
+        text = "" if t is None else t.strftime("%Y-%m-%dT%H:%M:%S+00:00")
+        rows.append((f"{rng.choice('ABCDEF')}{i:05d}", meter, text, float(rng.randint(0, 20))))
+    df = spark.createDataFrame(rows, "leitura_id string, medidor_id string, timestamp_leitura string, "
+                                     "kwh_ativo double").repartition(4)
+    got = {r.leitura_id: r.kwh_ativo_anterior for r in consumption_deltas(df).collect()}
+    seq = {}
+    for r in rows:
+        seq.setdefault(r[1], []).append(r)
+    want = {}
+    for group in seq.values():
+        group.sort(key=lambda r: (r[2] != "", r[2], r[0]))
+        for prev, cur in zip([None] + group[:-1], group):
+            want[cur[0]] = None if prev is None else prev[3]
+    assert got == want
