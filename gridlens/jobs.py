@@ -544,3 +544,8 @@ def fraud_flag_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     The held-out area under the ROC curve is logged."""
     from gridlens.plans.fraud_model import fit_fraud_flag_model
     return fit_fraud_flag_model(Inputs(spark, source_dir).curated_readings).scores
+
+
+def outage_pairing_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per feeder: outage starts paired with an end or left on their estimate, ends unused or shared."""
+    return quality.outage_pairing_audit(Inputs(spark, source_dir).latest_events)

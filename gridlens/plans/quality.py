@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridlens.functions import rules as R
 from gridlens.config import DEFAULT_RULES, Rules
 from gridlens.functions.numeric import count_true, exact_mean, rnd, safe_pct
-from gridlens.functions.timeparts import utc_date, utc_month, utc_year
+from gridlens.functions.timeparts import parse_iso_utc, utc_date, utc_month, utc_year
 from gridlens.operators.profiles import null_counts, smallest
 from gridlens.sources.feeds import message_shape
 
@@ -178,3 +178,44 @@ def approx_customers_per_feeder(curated_readings: DataFrame, lg_k: int = 14) ->
     return g.select("alimentador_id", "dia",
                     F.hll_sketch_estimate(F.col("_sketch")).cast("long").alias("clientes_aprox"),
                     "leituras").orderBy("alimentador_id", "dia")
+
+
+def outage_pairing_audit(latest_events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per feeder (null a group): how outage starts and ends paired up.
+
+    Starts that found an end within the tolerance, starts left on their
+    estimated duration, ends never used, ends shared by several starts, and the
+    mean measured duration.  It sizes how much of the continuity figures rests
+    on estimates rather than measured outages.
+    """
+    from gridlens.plans.events import with_outage_match
+
+    t = F.col("tipo_evento")
+    ev = latest_events.filter(t.isin(rules.outage_start, rules.outage_end)).select(
+        "evento_id", "tipo_evento", "alimentador_id",
+        parse_iso_utc(F.col("timestamp_evento")).alias("ts_evento"))
+    matched = with_outage_match(ev, rules)
+    feeder = F.struct(F.col("alimentador_id").alias("f")).alias("_f")
+    starts = matched.filter(t == rules.outage_start).groupBy(feeder).agg(
+        F.count(F.lit(1)).alias("inicios"),
+        F.count("evento_id_fim").alias("inicios_pareados"),
+        exact_mean(F.col("duracao_real_min")).alias("duracao_real_media_min"))
+    used = (matched.filter((t == rules.outage_start) & F.col("evento_id_fim").isNotNull())
+            .groupBy(feeder, "evento_id_fim").agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy("_f").agg(F.count(F.lit(1)).alias("fins_usados"),
+                               count_true(F.col("_n") > 1).alias("fins_compartilhados")))
+    ends = ev.filter(t == rules.outage_end).groupBy(feeder).agg(F.count(F.lit(1)).alias("fins"))
+    j = starts.join(ends, "_f", "full").join(used, "_f", "left")
+    zero = F.lit(0).cast("long")
+    return j.select(
+        F.col("_f.f").alias("alimentador_id"),
+        F.coalesce("inicios", zero).alias("inicios"),
+        F.coalesce("inicios_pareados", zero).alias("inicios_pareados"),
+        (F.coalesce("inicios", zero) - F.coalesce("inicios_pareados", zero)).alias("inicios_sem_fim"),
+        F.coalesce("fins", zero).alias("fins"),
+        F.coalesce("fins_usados", zero).alias("fins_usados"),
+        (F.coalesce("fins", zero) - F.coalesce("fins_usados", zero)).alias("fins_sem_inicio"),
+        F.coalesce("fins_compartilhados", zero).alias("fins_compartilhados"),
+        "duracao_real_media_min",
+        rnd(F.try_divide(F.col("inicios_pareados").cast("double"), F.col("inicios")) * 100, 1)
+        .alias("pct_pareados"))
