@@ -2,7 +2,9 @@
 SELECT *,
     CASE WHEN indice_saude <= 30 THEN 'CRITICO' WHEN indice_saude <= 60 THEN 'ATENCAO' ELSE 'NORMAL' END
         AS classificacao_saude,
-    CAST(NULL AS VARCHAR) AS acao_recomendada,
+    CASE WHEN indice_saude <= 30 THEN 'Substituir ou reparar os equipamentos do alimentador com urgencia'
+         WHEN indice_saude <= 60 THEN 'Programar manutencao preventiva do alimentador'
+         ELSE 'Manter o monitoramento de rotina' END AS acao_recomendada,
     CAST(CASE WHEN indice_saude <= 30 THEN 7 WHEN indice_saude <= 60 THEN 30 ELSE 90 END AS INTEGER)
         AS prazo_intervencao_dias,
     '1.0.0' AS versao_gold
