@@ -104,14 +104,17 @@ def decode_meter_readings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def keep_latest_grid_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per event id (undecodable messages form one group): the latest delivery by broker time, partition, offset."""
     return Inputs(spark, source_dir).latest_events
 
 
 def keep_latest_meter_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per reading id (undecodable messages form one group): the latest delivery."""
     return Inputs(spark, source_dir).latest_readings
 
 
 def duplicate_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows before and after deduplication of both feeds, rows removed and the share removed."""
     i = Inputs(spark, source_dir)
     return quality.duplicate_audit(i.decoded_events, i.decoded_readings)
 
@@ -137,25 +140,30 @@ def topic_backlog_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def substation_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The substation table with each substation's age in years as of the configured year."""
     return events.substation_dimension(read_table(spark, source_dir, "substations"))
 
 
 def score_grid_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parsed times, weather flag, regulatory class, criticality score and band, and calendar of each event."""
     i = Inputs(spark, source_dir)
     return events.score_events(i.latest_events, i.table("substations"))
 
 
 def pair_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each outage start with the earliest outage end on its feeder within six hours, and the measured minutes."""
     i = Inputs(spark, source_dir)
     latest = i.latest_events.withColumn("ts_evento", events.parse_iso_utc(F.col("timestamp_evento")))
     return events.pair_outages(latest)
 
 
 def derive_alarms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One alarm message per deduplicated event of CRITICO or ALTO severity."""
     return events.derive_alarms(Inputs(spark, source_dir).latest_events)
 
 
 def feeder_label_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feeders whose rows carry more than one (substation, region, town) label set, with the set gold tables keep."""
     i = Inputs(spark, source_dir)
     return quality.feeder_label_conflicts(i.latest_events, i.latest_readings)
 
@@ -164,6 +172,7 @@ def feeder_label_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def meter_consumption_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per meter in time order: the interval since the previous reading and the energy delta, negatives zeroed."""
     d = readings.consumption_deltas(Inputs(spark, source_dir).latest_readings)
     return d.select("leitura_id", "medidor_id", "ts_leitura", "kwh_ativo", "kwh_ativo_anterior",
                     "ts_leitura_anterior", "intervalo_real_min", "delta_kwh", "is_delta_negativo",
@@ -171,6 +180,7 @@ def meter_consumption_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def classify_reading_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nominal voltage, regulatory voltage class, deviation, power-factor class and calendar of each reading."""
     q = readings.classify_quality(Inputs(spark, source_dir).latest_readings)
     return q.select("leitura_id", "tensao_nominal_v", "classe_tensao_aneel", "desvio_tensao_pct",
                     "classe_fp", "ts_leitura", "hora_leitura", "dia_semana", "mes_leitura",
@@ -178,6 +188,7 @@ def classify_reading_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def consumption_peer_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each reading's adjusted delta against its (feeder, meter type) peers: z-score, anomaly score and band."""
     d = readings.consumption_deltas(Inputs(spark, source_dir).latest_readings)
     return readings.peer_scores(d).select(
         "leitura_id", "alimentador_id", "tipo_medidor", "delta_kwh_ajustado", "media_kwh_alim",
@@ -185,28 +196,34 @@ def consumption_peer_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fraud_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Integer fraud score, suspect flag and suspicion level of each reading."""
     d = readings.consumption_deltas(Inputs(spark, source_dir).latest_readings)
     return readings.score_fraud(readings.peer_scores(d)).select(
         "leitura_id", "score_fraude", "is_suspeita_fraude", "nivel_suspeita")
 
 
 def voltage_flag_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The head-end's critical-voltage flag against the voltage and nominal it reports, per meter type."""
     return quality.voltage_flag_check(Inputs(spark, source_dir).latest_readings)
 
 
 def voltage_conformity_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readings per feeder and month in each regulatory voltage class, with poor and critical shares."""
     return quality.voltage_conformity_monthly(Inputs(spark, source_dir).curated_readings)
 
 
 def flag_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of curated readings with a negative delta and share flagged as fraud suspects."""
     return quality.flag_rates(Inputs(spark, source_dir).curated_readings)
 
 
 def reading_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile of every reading delivery: row count, head-end flag counts and rates, mean energy and voltage."""
     return quality.reading_profile(Inputs(spark, source_dir).decoded_readings)
 
 
 def approx_customers_per_feeder(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct metered customers per feeder and UTC day, from mergeable HLL sketches."""
     return quality.approx_customers_per_feeder(Inputs(spark, source_dir).curated_readings)
 
 
@@ -214,26 +231,32 @@ def approx_customers_per_feeder(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def customers_per_feeder(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct metered customers of each feeder over all history, the DEC and FEC denominator."""
     return continuity.customers_per_feeder(Inputs(spark, source_dir).curated_readings)
 
 
 def monthly_outage_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regulated outages per feeder and month: customer-hours, customers, counts, durations, weather outages."""
     return continuity.monthly_outage_totals(Inputs(spark, source_dir).curated_events)
 
 
 def failure_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure-type events per feeder: counts by type, weather and severity, customers affected, repair times."""
     return health.failure_metrics(Inputs(spark, source_dir).curated_events)
 
 
 def feeder_mtbf(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean time between equipment failures per feeder, in hours."""
     return Inputs(spark, source_dir).mtbf
 
 
 def fraud_losses_by_feeder(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Energy diverted and revenue lost to suspect readings per feeder, priced by meter-type tariff."""
     return losses.fraud_losses(Inputs(spark, source_dir).curated_readings)
 
 
 def energy_not_supplied(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Energy not supplied by regulated outages per feeder, and the revenue it cost."""
     return losses.energy_not_supplied(Inputs(spark, source_dir).curated_events)
 
 
@@ -380,26 +403,32 @@ def _kpi(spark, source_dir):
 
 
 def continuity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Network-wide means of DEC and FEC and the number of limit violations."""
     return reports.continuity_summary(_kpi(spark, source_dir))
 
 
 def violations_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Continuity violations and mean indices by area type."""
     return reports.violations_by_area(_kpi(spark, source_dir))
 
 
 def continuity_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean continuity indices, limit use and violations per region, worst mean DEC first."""
     return reports.continuity_by_region(_kpi(spark, source_dir))
 
 
 def compliance_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compliance by region, area type and DEC light: mean indices, limit use, violations, outage totals."""
     return reports.compliance_matrix(_kpi(spark, source_dir))
 
 
 def dec_by_substation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sum of monthly DEC per substation and region, largest first."""
     return reports.dec_by_substation(_kpi(spark, source_dir))
 
 
 def worst_dec_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten feeder-months with the highest DEC, with limits, use and light."""
     return reports.worst_dec_months(_kpi(spark, source_dir))
 
 
@@ -409,51 +438,63 @@ def dec_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dec_light_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feeder-months per region and DEC traffic light."""
     return reports.dec_light_by_region(_kpi(spark, source_dir))
 
 
 def health_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Asset health per region: mean index, feeders per class, mean repair time and MTBF, worst first."""
     return reports.health_by_region(Inputs(spark, source_dir).health)
 
 
 def health_by_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean health index and failures by substation age band."""
     return reports.health_by_age(Inputs(spark, source_dir).health)
 
 
 def health_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Asset health by region and class: feeders, mean index, failures, repair time, customers affected."""
     return reports.health_matrix(Inputs(spark, source_dir).health)
 
 
 def critical_assets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten feeders in critical health, lowest index first, with action and deadline."""
     return reports.critical_assets(Inputs(spark, source_dir).health)
 
 
 def lowest_mtbf_feeders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five feeders with the shortest mean time between equipment failures."""
     return reports.lowest_mtbf_feeders(Inputs(spark, source_dir).mtbf)
 
 
 def losses_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fraud, energy-not-supplied and total revenue lost per region, largest total first."""
     return reports.losses_by_region(Inputs(spark, source_dir).losses)
 
 
 def loss_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Network-wide loss totals and the number of feeders at critical and high loss risk."""
     return reports.loss_summary(Inputs(spark, source_dir).losses)
 
 
 def largest_losses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten feeders with the largest estimated commercial loss."""
     return reports.largest_losses(Inputs(spark, source_dir).losses)
 
 
 def loss_risk_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feeders per region and loss-risk level."""
     return reports.loss_risk_by_region(Inputs(spark, source_dir).losses)
 
 
 def losses_with_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 15 feeders at critical or high loss risk with the largest loss, beside their asset health."""
     i = Inputs(spark, source_dir)
     return reports.losses_with_health(i.losses, i.health)
 
 
 def feeder_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per network feeder: latest monthly DEC and FEC, months in violation, health and loss."""
     i = Inputs(spark, source_dir)
     return reports.feeder_scorecard(i.table("feeders"), i.continuity, i.health, i.losses)
 
@@ -462,78 +503,96 @@ def feeder_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def event_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null count, share and ok/warn status of the critical event fields, every delivery counted."""
     return quality.event_null_profile(Inputs(spark, source_dir).decoded_events)
 
 
 def event_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers affected in total and the distinct substations and feeders seen in the event feed."""
     return quality.event_coverage(Inputs(spark, source_dir).decoded_events)
 
 
 def raw_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequency of each main label value in both feeds, every delivery counted."""
     i = Inputs(spark, source_dir)
     return reports.raw_value_counts(i.decoded_events, i.decoded_readings)
 
 
 def event_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequency of each value of the curated events' derived labels."""
     return reports.event_value_counts(Inputs(spark, source_dir).curated_events)
 
 
 def reading_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequency of each value of the curated readings' derived labels."""
     return reports.reading_value_counts(Inputs(spark, source_dir).curated_readings)
 
 
 def voltage_class_by_meter_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Curated readings by meter type and regulatory voltage class."""
     return reports.pair_counts(Inputs(spark, source_dir).curated_readings, "tipo_medidor",
                                "classe_tensao_aneel", "leituras")
 
 
 def power_factor_class_by_meter_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Curated readings by meter type and power-factor class."""
     return reports.pair_counts(Inputs(spark, source_dir).curated_readings, "tipo_medidor",
                                "classe_fp", "leituras")
 
 
 def flagged_voltage_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reading deliveries per region and how many the head-end flagged as critical voltage."""
     return reports.flagged_voltage_by_region(Inputs(spark, source_dir).decoded_readings)
 
 
 def latest_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 most recently delivered readings."""
     return reports.latest_readings(Inputs(spark, source_dir).decoded_readings)
 
 
 def flagged_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every reading delivery flagged as possible fraud, newest first."""
     return reports.flagged_readings(Inputs(spark, source_dir).decoded_readings)
 
 
 def criticality_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean criticality, events and customers affected per region, highest mean first."""
     return reports.criticality_by_region(Inputs(spark, source_dir).curated_events)
 
 
 def event_class_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 (region, class, band) groups with the most customers affected."""
     return reports.event_class_matrix(Inputs(spark, source_dir).curated_events)
 
 
 def most_affected_feeders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five feeders whose failures and outage starts affected the most customers."""
     return reports.most_affected_feeders(Inputs(spark, source_dir).curated_events)
 
 
 def consumption_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean adjusted consumption, mean demand and readings by meter type and period of day."""
     return reports.consumption_profile(Inputs(spark, source_dir).curated_readings)
 
 
 def voltage_quality_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readings, critical and poor voltage counts and mean deviation per region."""
     return reports.voltage_quality_by_region(Inputs(spark, source_dir).curated_readings)
 
 
 def most_suspect_feeders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five feeders with the most fraud-suspect readings."""
     return reports.most_suspect_feeders(Inputs(spark, source_dir).curated_readings)
 
 
 def network_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Substations, feeders, equipment, customers served and the regions covered."""
     i = Inputs(spark, source_dir)
     return network.network_summary(i.table("substations"), i.table("feeders"), i.table("equipment"))
 
 
 def feeder_equipment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feeders of the chosen substations (all by default) with their equipment."""
     i = Inputs(spark, source_dir)
     return network.feeder_equipment(i.table("substations"), i.table("feeders"), i.table("equipment"))
 
