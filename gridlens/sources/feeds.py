@@ -114,3 +114,32 @@ def message_shape(value: Column) -> Column:
     return (F.when(value.isNull(), "null_value")
             .when(F.json_object_keys(text).isNull(), "not_an_object")
             .otherwise("object"))
+
+
+def encode_messages(df: DataFrame, key: str, columns) -> DataFrame:
+    """Broker messages from rows: ``key`` as UTF-8 bytes, the ``columns`` as one UTF-8
+    JSON object with null fields written out."""
+    body = F.struct(*[F.col(c) for c in columns])
+    return df.select(F.col(key).cast("binary").alias("key"),
+                     F.to_json(body, {"ignoreNullFields": "false"}).cast("binary").alias("value"))
+
+
+def encode_events(events: DataFrame) -> DataFrame:
+    """Grid events as messages keyed by substation, in the 27-field wire layout."""
+    return encode_messages(events, "subestacao_id", names(GRID_EVENT_FIELDS))
+
+
+def encode_readings(readings: DataFrame) -> DataFrame:
+    """Meter readings as messages keyed by feeder, in the 28-field wire layout."""
+    return encode_messages(readings, "alimentador_id", names(METER_READING_FIELDS))
+
+
+def publish(messages: DataFrame, target: str, topic: str, fmt: str = "parquet",
+            options: Optional[Mapping[str, str]] = None) -> None:
+    """Append key/value messages to a Kafka topic (``fmt="kafka"``, brokers in
+    ``options``) or to a file feed at ``target`` with the envelope's topic column."""
+    if fmt == "kafka":
+        messages.write.format("kafka").option("topic", topic).options(**(options or {})).save()
+        return
+    (messages.withColumn("topic", F.lit(topic)).write.mode("append").format(fmt)
+     .options(**(options or {})).save(target))

@@ -88,3 +88,22 @@ def test_alarm_messages_carry_all_fields(spark, sample_dir, tmp_path):
     severe = (decode_events(lake.feed_snapshot(EVENT_FEED))
               .filter(F.col("severidade").isin("CRITICO", "ALTO")).count())
     assert len(msgs) == severe
+
+
+def test_encoded_messages_decode_back_exactly(spark, odd_dir, tmp_path):
+    from gridlens.sources.feeds import (decode_readings, encode_events, encode_readings, publish,
+                                        read_feed_snapshot)
+    from gridlens.schemas import GRID_EVENT_FIELDS, METER_READING_FIELDS, names
+    for feed, encode, decode, fields, topic in [
+            ("grid_event_feed", encode_events, decode_events, GRID_EVENT_FIELDS, "grid.events.v1"),
+            ("meter_reading_feed", encode_readings, decode_readings, METER_READING_FIELDS, "meter.readings.v1")]:
+        decoded = decode(read_feed_snapshot(spark, f"{odd_dir}/{feed}.parquet")).select(*names(fields))
+        target = str(tmp_path / feed)
+        publish(encode(decoded), target, topic)
+        published = spark.read.parquet(target)
+        assert published.select("topic").distinct().collect()[0][0] == topic
+        back = decode(published.withColumns({"partition": F.lit(0), "offset": F.lit(0).cast("long"),
+                                             "timestamp": F.current_timestamp()}))
+        cols = names(fields)
+        assert sorted(map(tuple, back.select(*cols).collect()), key=repr) == \
+            sorted(map(tuple, decoded.collect()), key=repr)
