@@ -56,7 +56,7 @@ def meter_features(curated_readings: DataFrame) -> DataFrame:
         F.avg("score_anomalia").alias("anomalia_media"),
         F.count(F.lit(1)).cast("double").alias("leituras"))
     by_type = r.groupBy(F.col("tipo_medidor").alias("_tipo")).agg(F.avg("kwh_ativo").alias("_kwh_tipo"))
-    out = per_meter.join(F.broadcast(by_type), on="_tipo", how="left").withColumn(
+    out = per_meter.join(by_type, on="_tipo", how="left").withColumn(
         "kwh_relativo_tipo", F.try_divide(F.col("kwh_medio"), F.col("_kwh_tipo")))
     return out.fillna(0.0, subset=FEATURES).drop("_tipo", "_kwh_tipo")
 
