@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridlens.config import DEFAULT_RULES, Rules
 from gridlens.functions import rules as R
 from gridlens.functions.numeric import exact_mean, rnd
-from gridlens.functions.timeparts import (day_period, epoch_seconds, parse_iso_utc, utc_date,
+from gridlens.functions.timeparts import (day_period, epoch_seconds, parse_iso_utc,
                                           utc_day, utc_hour, utc_month, utc_weekday, utc_year)
 from gridlens.operators.dedup import keep_latest
 from gridlens.operators.sequence import previous_in_sequence

@@ -6,8 +6,6 @@ end on the group key, so a report prints the same way on every run.
 
 from __future__ import annotations
 
-from typing import Optional, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

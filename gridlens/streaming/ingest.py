@@ -59,7 +59,9 @@ def ingest_stream(stream: DataFrame, decode: Callable[[DataFrame], DataFrame], t
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        rows = stamp_lineage(decode(batch), batch_id).select(*columns)
+        # One task per output folder: every folder gets one file per batch, and
+        # the folders of a batch are written in parallel.
+        rows = stamp_lineage(decode(batch), batch_id).select(*columns).repartition(*partition_by)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by, "_batch_id").parquet(table_path))
         n = batch.count()
