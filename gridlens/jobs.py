@@ -608,3 +608,15 @@ def fraud_flag_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 def outage_pairing_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per feeder: outage starts paired with an end or left on their estimate, ends unused or shared."""
     return quality.outage_pairing_audit(Inputs(spark, source_dir).latest_events)
+
+
+def continuity_kpis_served_base(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly DEC and FEC per feeder over the customers it serves, beside the metered-base indices."""
+    i = Inputs(spark, source_dir)
+    return continuity.continuity_kpis_served_base(i.curated_events, i.table("feeders"), i.rules)
+
+
+def enf_from_measured_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Energy not supplied per feeder priced from its mean measured demand, beside the fixed-demand figure."""
+    i = Inputs(spark, source_dir)
+    return losses.energy_not_supplied_measured(i.curated_events, i.curated_readings, i.rules)

@@ -65,17 +65,19 @@ CONTINUITY_COLUMNS = [
 ]
 
 
-def continuity_kpis(totals: DataFrame, customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def continuity_kpis(totals: DataFrame, customers: DataFrame, rules: Rules = DEFAULT_RULES,
+                    use_default_base: bool = True) -> DataFrame:
     """DEC and FEC per feeder-month with limits, violations and traffic lights.
 
     The customer base comes from ``customers`` on the feeder id; a feeder with
-    no metered customers on record uses the default base, and a base of 0
-    gives null indices.
+    no customers on record uses the default base (or, without
+    ``use_default_base``, gets null indices), and a base of 0 gives null indices.
     """
     base = customers.select(F.col("alimentador_id").alias("_fid"),
                             F.col("total_clientes_conjunto").alias("_cc"))
     j = totals.join(base, totals["alimentador_id"] == base["_fid"], "left")
-    cc = F.coalesce(F.col("_cc"), F.lit(rules.default_customer_base).cast("long"))
+    cc = (F.coalesce(F.col("_cc"), F.lit(rules.default_customer_base).cast("long")) if use_default_base
+          else F.col("_cc").cast("long"))
     area = F.col("tipo_area")
     dec_limit = R.lookup(area, rules.dec_limits, rules.dec_limits["RURAL"]).cast("double")
     fec_limit = R.lookup(area, rules.fec_limits, rules.fec_limits["RURAL"]).cast("double")
@@ -107,3 +109,18 @@ def build_continuity(curated_events: DataFrame, curated_readings: DataFrame,
                      rules: Rules = DEFAULT_RULES) -> DataFrame:
     return continuity_kpis(monthly_outage_totals(curated_events, rules),
                            customers_per_feeder(curated_readings), rules)
+
+
+def continuity_kpis_served_base(curated_events: DataFrame, feeders: DataFrame,
+                                rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Monthly DEC and FEC per feeder over the customers the feeder serves.
+
+    The regular indices divide by metered customers, a small sample of the
+    customers an outage affects, which inflates them; this variant divides by
+    the feeder table's ``num_clientes`` and leaves feeders missing from it
+    with null indices.  Limits, violations and lights follow the same rules.
+    """
+    served = feeders.select(F.col("id").alias("alimentador_id"),
+                            F.col("num_clientes").cast("long").alias("total_clientes_conjunto"))
+    return continuity_kpis(monthly_outage_totals(curated_events, rules), served, rules,
+                           use_default_base=False)

@@ -106,3 +106,39 @@ def build_losses(curated_readings: DataFrame, curated_events: DataFrame,
                  rules: Rules = DEFAULT_RULES) -> DataFrame:
     return commercial_losses(fraud_losses(curated_readings, rules),
                              energy_not_supplied(curated_events, rules), rules)
+
+
+def energy_not_supplied_measured(curated_events: DataFrame, curated_readings: DataFrame,
+                                 rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Energy not supplied per feeder, priced from each feeder's measured demand.
+
+    The regular figure assumes a fixed demand per affected customer; here it
+    is the mean ``kw_demanda`` of the feeder's curated readings (one meter per
+    customer), falling back to the fixed figure for feeders without demand
+    readings.  ``enf_kwh_fixo`` keeps the fixed-demand figure beside it.  The
+    per-feeder demand is one row per feeder, joined to the outages.
+    """
+    demand = curated_readings.groupBy("alimentador_id").agg(
+        exact_mean(F.col("kw_demanda")).alias("_kw"))
+    outages = regulated_outages(curated_events, rules)
+    d = demand.select(F.col("alimentador_id").alias("_fid"), "_kw")
+    j = outages.join(d, outages["alimentador_id"] == d["_fid"], "left")
+    cust = F.col("clientes_afetados")
+    hours = F.col("duracao_interrupcao_min") / 60.0
+    kw = F.coalesce(F.col("_kw"), F.lit(rules.enf_kw_per_customer))
+    agg = j.groupBy("alimentador_id").agg(
+        smallest(*FEEDER_LABELS).alias("_l"),
+        F.count(F.lit(1)).alias("num_interrupcoes"),
+        F.sum(cust.cast("long")).alias("soma_clientes_afetados"),
+        F.max(kw).alias("kw_por_cliente"),
+        F.max(F.col("_kw").isNotNull()).alias("demanda_medida"),
+        F.sum((cust * hours * kw).cast(SUM_DECIMAL)).alias("_e"),
+        F.sum((cust * hours * rules.enf_kw_per_customer).cast(SUM_DECIMAL)).alias("_e_fixo"),
+    )
+    e = F.col("_e")
+    return agg.select(
+        "alimentador_id", "_l.*", "num_interrupcoes", "soma_clientes_afetados", "kw_por_cliente",
+        "demanda_medida",
+        rnd(e.cast("double"), 2).alias("enf_kwh"),
+        rnd((e * F.lit(rules.enf_tariff).cast("decimal(10,4)")).cast("double"), 2).alias("enf_receita_perdida_rs"),
+        rnd(F.col("_e_fixo").cast("double"), 2).alias("enf_kwh_fixo"))
