@@ -620,3 +620,9 @@ def enf_from_measured_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Energy not supplied per feeder priced from its mean measured demand, beside the fixed-demand figure."""
     i = Inputs(spark, source_dir)
     return losses.energy_not_supplied_measured(i.curated_events, i.curated_readings, i.rules)
+
+
+def health_trend_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The asset health index per feeder and month, with its change from the previous month."""
+    i = Inputs(spark, source_dir)
+    return health.health_trend_monthly(i.curated_events, i.rules)

@@ -3,13 +3,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT_RULES, Rules
 from gridlens.functions import rules as R
 from gridlens.functions.numeric import count_true, exact_mean, rnd
-from gridlens.functions.timeparts import epoch_seconds
+from gridlens.functions.timeparts import epoch_seconds, utc_month, utc_year
 from gridlens.operators.profiles import smallest
 
 FAILURE_METRIC_COLUMNS = [
@@ -106,3 +106,48 @@ def asset_health(metrics: DataFrame, mtbf: DataFrame, rules: Rules = DEFAULT_RUL
 def build_health(curated_events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return asset_health(failure_metrics(curated_events, rules), feeder_mtbf(curated_events, rules),
                         rules)
+
+
+def health_trend_monthly(curated_events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The health index per feeder and UTC month of the failure, and its change from
+    the feeder's previous month with failures.
+
+    Each month is scored with the same five components as the all-history
+    table (failures, mean repair time, critical events, time between
+    equipment failures within the month, customers affected); events without
+    a time form their own group with no change.  One aggregation per feeder
+    and month, then a window over each feeder's months, a few dozen rows.
+    """
+    t = F.col("tipo_evento")
+    failures = curated_events.filter(t.isin(*rules.failure_types)).withColumns({
+        "ano": utc_year(F.col("ts_evento")), "mes": utc_month(F.col("ts_evento"))})
+    secs = F.when((t == rules.equipment_failure) & F.col("ts_evento").isNotNull(),
+                  epoch_seconds(F.col("ts_evento")))
+    g = failures.groupBy("alimentador_id", "ano", "mes").agg(
+        smallest("subestacao_id", "regional", "municipio").alias("_l"),
+        F.count(F.lit(1)).alias("total_falhas"),
+        count_true(F.col("severidade") == "CRITICO").alias("eventos_criticos"),
+        exact_mean(F.col("duracao_interrupcao_min")).alias("mttr_min"),
+        F.sum(F.col("clientes_afetados").cast("long")).alias("total_clientes_afetados"),
+        F.min(secs).alias("_first"), F.max(secs).alias("_last"), F.count(secs).alias("_n"))
+    mtbf = F.when(F.col("_n") >= 2, rnd((F.col("_last") - F.col("_first")) / 3600.0 / (F.col("_n") - 1), 2)) \
+        .otherwise(F.lit(0.0))
+    fp, fs = rules.health_frequency
+    rp, rs = rules.health_mttr
+    cp, cs = rules.health_critical
+    bp, bs = rules.health_mtbf
+    ip, is_ = rules.health_impact
+    out = g.withColumn("mtbf_horas", mtbf).withColumn("indice_saude", rnd(
+        R.falling_score(F.col("total_falhas"), fp, fs) + R.falling_score(F.col("mttr_min"), rp, rs)
+        + R.falling_score(F.col("eventos_criticos"), cp, cs) + R.rising_score(F.col("mtbf_horas"), bp, bs)
+        + R.falling_score(F.col("total_clientes_afetados"), ip, is_), 1))
+    cls, _ = R.health_class(F.col("indice_saude"), rules)
+    dated = F.col("ano").isNotNull()
+    w = Window.partitionBy("alimentador_id", dated).orderBy("ano", "mes")
+    out = out.withColumns({
+        "classificacao_saude": cls,
+        "variacao_indice": F.when(dated, rnd(F.col("indice_saude") - F.lag("indice_saude").over(w), 1)),
+    })
+    return out.select("alimentador_id", "ano", "mes", "_l.*", "total_falhas", "eventos_criticos", "mttr_min",
+                      "total_clientes_afetados", "mtbf_horas", "indice_saude", "classificacao_saude",
+                      "variacao_indice")
