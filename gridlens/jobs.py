@@ -626,3 +626,9 @@ def health_trend_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """The asset health index per feeder and month, with its change from the previous month."""
     i = Inputs(spark, source_dir)
     return health.health_trend_monthly(i.curated_events, i.rules)
+
+
+def loss_trend_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fraud and energy-not-supplied losses per feeder and month, their total and risk level."""
+    i = Inputs(spark, source_dir)
+    return losses.loss_trend_monthly(i.curated_readings, i.curated_events, i.rules)

@@ -10,6 +10,7 @@ from gridlens.config import DEFAULT_RULES, Rules
 from gridlens.functions import rules as R
 from gridlens.functions.numeric import SUM_DECIMAL, count_true, exact_mean, exact_sum, rnd
 from gridlens.operators.profiles import smallest
+from gridlens.functions.timeparts import utc_month, utc_year
 from gridlens.plans.continuity import FEEDER_LABELS, regulated_outages
 
 FRAUD_LOSS_COLUMNS = [
@@ -142,3 +143,48 @@ def energy_not_supplied_measured(curated_events: DataFrame, curated_readings: Da
         rnd(e.cast("double"), 2).alias("enf_kwh"),
         rnd((e * F.lit(rules.enf_tariff).cast("decimal(10,4)")).cast("double"), 2).alias("enf_receita_perdida_rs"),
         rnd(F.col("_e_fixo").cast("double"), 2).alias("enf_kwh_fixo"))
+
+
+def loss_trend_monthly(curated_readings: DataFrame, curated_events: DataFrame,
+                       rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Commercial losses per feeder and UTC month: fraud losses by the month of the
+    reading, energy-not-supplied losses by the month of the outage, their total
+    and the loss-risk level.  A side without rows in a month counts 0; rows
+    without a time form their own null month.  Two grouped aggregations joined
+    on (feeder, year, month), null-safe.
+    """
+    d = F.col("delta_kwh_ajustado")
+    suspect = F.col("is_suspeita_fraude")
+    price = R.tariff(F.col("tipo_medidor"), rules)
+    ts_r = F.col("ts_leitura")
+    fraud = curated_readings.groupBy(
+        "alimentador_id", utc_year(ts_r).alias("ano"), utc_month(ts_r).alias("mes")).agg(
+        F.count(F.lit(1)).alias("total_leituras"),
+        count_true(suspect & F.col("medidor_id").isNotNull()).alias("leituras_suspeitas"),
+        exact_sum(F.when(suspect, d * rules.lost_revenue_factor * price).otherwise(F.lit(0.0))).alias("_rev"))
+    ts_e = F.col("ts_evento")
+    cust = F.col("clientes_afetados")
+    enf = regulated_outages(curated_events, rules).groupBy(
+        F.col("alimentador_id").alias("_fid"), utc_year(ts_e).alias("_ano"), utc_month(ts_e).alias("_mes")).agg(
+        F.count(F.lit(1)).alias("num_interrupcoes"),
+        F.sum((cust * (F.col("duracao_interrupcao_min") / 60.0) * rules.enf_kw_per_customer)
+              .cast(SUM_DECIMAL)).alias("_e"))
+    on = (fraud["alimentador_id"].eqNullSafe(enf["_fid"]) & fraud["ano"].eqNullSafe(enf["_ano"])
+          & fraud["mes"].eqNullSafe(enf["_mes"]))
+    j = fraud.join(enf, on, "full")
+    zero = F.lit(0).cast("long")
+    fraud_rs = F.coalesce(rnd(F.col("_rev"), 2), F.lit(0.0))
+    enf_rs = F.coalesce(rnd((F.col("_e") * F.lit(rules.enf_tariff).cast("decimal(10,4)")).cast("double"), 2),
+                        F.lit(0.0))
+    out = j.select(
+        F.coalesce("alimentador_id", "_fid").alias("alimentador_id"),
+        F.coalesce("ano", "_ano").alias("ano"), F.coalesce("mes", "_mes").alias("mes"),
+        F.coalesce("total_leituras", zero).alias("total_leituras"),
+        F.coalesce("leituras_suspeitas", zero).alias("leituras_suspeitas"),
+        fraud_rs.alias("receita_perdida_fraude_rs"),
+        F.coalesce("num_interrupcoes", zero).alias("num_interrupcoes"),
+        F.coalesce(rnd(F.col("_e").cast("double"), 2), F.lit(0.0)).alias("enf_kwh"),
+        enf_rs.alias("enf_receita_perdida_rs"))
+    out = out.withColumn("total_perda_estimada_rs",
+                         rnd(F.col("receita_perdida_fraude_rs") + F.col("enf_receita_perdida_rs"), 2))
+    return out.withColumn("nivel_risco_perda", R.loss_risk(F.col("total_perda_estimada_rs"), rules))
