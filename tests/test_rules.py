@@ -249,3 +249,19 @@ def test_time_forms(spark):
     assert got["EVT-0"] == utc(2026, 1, 5, 10, 0, 0, 123456)
     assert got["EVT-1"] == got["EVT-2"] == utc(2026, 1, 5, 10)
     assert got["EVT-3"] is None and got["EVT-4"] is None
+
+
+def test_empty_feeds_give_empty_tables(spark):
+    from gridlens.plans import quality
+    from gridlens.schemas import ENVELOPE_SCHEMA
+    empty = spark.createDataFrame([], ENVELOPE_SCHEMA)
+    ev = events.curate_events(decode_events(empty), substations(spark))
+    rd = readings.curate_readings(decode_readings(empty))
+    assert ev.count() == 0 and rd.count() == 0
+    assert continuity.build_continuity(ev, rd).count() == 0
+    assert health.build_health(ev).count() == 0
+    assert losses.build_losses(rd, ev).count() == 0
+    profile = quality.reading_profile(decode_readings(empty)).collect()[0]
+    assert (profile.leituras, profile.pct_anomalias, profile.kwh_medio) == (0, None, None)
+    audit = {r.table_name: r for r in quality.duplicate_audit(decode_events(empty), decode_readings(empty)).collect()}
+    assert audit["grid_events"].rows_before == 0 and audit["grid_events"].pct_removed is None
