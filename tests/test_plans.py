@@ -30,3 +30,15 @@ def test_decode_reads_only_the_value_column(spark, sample_dir):
 def test_per_meter_windows_are_partitioned(spark, sample_dir):
     plan = plan_of(jobs.meter_consumption_deltas(spark, sample_dir))
     assert "SinglePartition" not in plan
+
+
+def test_curated_events_read_and_deduplicate_the_feed_once(spark, sample_dir):
+    from gridlens.jobs import Inputs
+    plan = plan_of(Inputs(spark, sample_dir).curated_events)
+    assert plan.count("grid_event_feed.parquet") == 1
+    assert plan.count("max_by(") <= 2  # one partial and one final aggregate
+
+
+def test_pairing_shuffles_by_feeder_bucket_not_by_feeder(spark, sample_dir):
+    plan = plan_of(jobs.pair_outages(spark, sample_dir))
+    assert "hashpartitioning(_part" in plan
