@@ -102,4 +102,6 @@ def fit_fraud_flag_model(curated_readings: DataFrame, train_share: float = 0.7,
         auc = BinaryClassificationEvaluator(rawPredictionCol="probabilidade", labelCol="label",
                                             metricName="areaUnderROC").evaluate(held_out)
     log.info("fraud flag model: held-out area under ROC %.4f", auc)
+    # The fitted model is fixed, so the returned scores may recompute the features.
+    feats.unpersist()
     return FraudFlagModel(scored.select("medidor_id", "rotulo", "probabilidade"), auc)

@@ -177,7 +177,7 @@ def approx_customers_per_feeder(curated_readings: DataFrame, lg_k: int = 14) ->
         F.count(F.lit(1)).alias("leituras"))
     return g.select("alimentador_id", "dia",
                     F.hll_sketch_estimate(F.col("_sketch")).cast("long").alias("clientes_aprox"),
-                    "leituras").orderBy("alimentador_id", "dia")
+                    "leituras")
 
 
 def outage_pairing_audit(latest_events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
