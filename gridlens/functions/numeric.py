@@ -19,13 +19,16 @@ def rnd(col: Column, digits: int) -> Column:
 
 
 def exact_sum(col: Column) -> Column:
-    """Sum of a double column, exact to 8 decimals, as a double; null if all null."""
-    return F.sum(col.cast(SUM_DECIMAL)).cast("double")
+    """Sum of a double column as a double, exact where every value is a decimal of 22 digits
+    and 8 decimals; a plain sum of doubles where one isn't.  Null if all null."""
+    exact = col.try_cast(SUM_DECIMAL)
+    fits = F.bool_and(F.coalesce(exact.cast("double") == col, F.lit(False)) | col.isNull())
+    return F.when(fits, F.sum(exact).cast("double")).otherwise(F.sum(col))
 
 
 def exact_mean(col: Column) -> Column:
     """Mean of non-null values from the exact sum; null if all null."""
-    return F.sum(col.cast(SUM_DECIMAL)).cast("double") / F.count(col)
+    return exact_sum(col) / F.count(col)
 
 
 def count_true(cond: Column) -> Column:

@@ -9,15 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 with a numeric offset or Z; the fraction of a second is optional.
-ISO_WITH_OFFSET = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+# ISO-8601 with Z or an offset in hours, with or without minutes; seconds and up to nine
+# digits of their fraction are optional.
+ISO_WITH_OFFSET = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]][XXX][XX][X]"
+HAS_OFFSET = r"T.*(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 SECONDS_PER_DAY = 86400
 
 
 def parse_iso_utc(text: Column) -> Column:
     """Timestamp of an ISO-8601 string with offset; null for empty or other text."""
-    return F.try_to_timestamp(text, F.lit(ISO_WITH_OFFSET))
+    return F.when(text.rlike(HAS_OFFSET), F.try_to_timestamp(text, F.lit(ISO_WITH_OFFSET)))
 
 
 def epoch_seconds(ts: Column) -> Column:

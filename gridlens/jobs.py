@@ -10,6 +10,7 @@ JSON parse.
 
 from __future__ import annotations
 
+import dataclasses
 import logging
 import os
 import uuid
@@ -340,13 +341,21 @@ def refresh_all_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     return GridLake(spark, source_dir).refresh_all()
 
 
+def several_batches(feed: DataFrame) -> Rules:
+    """The usual rules, with batch limits low enough that even a small feed takes four batches."""
+    share = max(1, -(-feed.count() // 4))
+    return dataclasses.replace(DEFAULT_RULES, max_events_per_batch=min(DEFAULT_RULES.max_events_per_batch, share),
+                               max_readings_per_batch=min(DEFAULT_RULES.max_readings_per_batch, share))
+
+
 def resume_ingest_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stop both ingests after their first committed batch, resume them from their
     checkpoints, and compare every offset's count in feed and raw table."""
     base = GridLake(spark, source_dir)
-    lake = GridLake(spark, source_dir, root=os.path.join(base.store.root, f"resume-{uuid.uuid4().hex[:8]}"))
+    root = os.path.join(base.store.root, f"resume-{uuid.uuid4().hex[:8]}")
     out = None
     for spec in (EVENT_FEED, READING_FEED):
+        lake = GridLake(spark, source_dir, root=root, rules=several_batches(base.feed_snapshot(spec)))
         lake.ingest(spec, stop_after_batches=1)
         lake.ingest(spec)
         feed = lake.feed_snapshot(spec).groupBy("partition", "offset").agg(F.count(F.lit(1)).alias("_f"))

@@ -108,7 +108,7 @@ def next_match(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_
 
 
 def next_match_inline(df: DataFrame, key: str, ts: str, row_id: str, is_left: Column, is_right: Column,
-                      tolerance_s: int, buckets_per_tolerance: int = 1, spread: int = 1024) -> DataFrame:
+                      tolerance_s: int, buckets_per_tolerance: int = 1) -> DataFrame:
     """``next_match`` over one frame that holds both sides, keeping every row.
 
     Rows where ``is_left`` holds get ``match_id`` and ``match_ts``, the earliest
@@ -117,8 +117,8 @@ def next_match_inline(df: DataFrame, key: str, ts: str, row_id: str, is_left: Co
     other rows get nulls.  The frame is shuffled once, by (key, time bucket):
     each right row is also copied into the bucket before its own and the copy
     is dropped after the scan.  Rows that can take no part (neither side, or a
-    null key or time) are spread over ``spread`` hash buckets instead, so they
-    never pile up in one task.
+    null key or time) are spread by a hash of their own instead, so they never
+    pile up in one task or one window.
     """
     if tolerance_s % buckets_per_tolerance:
         raise ValueError("tolerance_s must be a multiple of buckets_per_tolerance")
@@ -132,7 +132,7 @@ def next_match_inline(df: DataFrame, key: str, ts: str, row_id: str, is_left: Co
     staged = df.withColumns({"_kind": kind, "_own": bucket}).withColumn("_b", F.explode(parts))
     part = F.when(F.col("_kind") < 2, F.struct(F.col(key).cast("string").alias("k"), F.col("_b").alias("b"))) \
         .otherwise(F.struct(F.lit(None).cast("string").alias("k"),
-                            F.pmod(F.xxhash64(F.col(row_id), F.col(key), F.col(ts)), F.lit(spread)).alias("b")))
+                            F.xxhash64(F.col(row_id), F.col(key), F.col(ts)).alias("b")))
     staged = staged.withColumn("_part", part)
     candidate = F.when(F.col("_kind") == 0, F.struct(F.col(ts).alias("ts"),
                                                      F.col(row_id).cast("string").alias("id")))

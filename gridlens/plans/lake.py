@@ -59,7 +59,9 @@ class GridLake:
         self.source_dir = source_dir
         self.rules = rules
         if root is None:
-            tag = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
+            # Only local paths depend on the working directory.
+            full = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+            tag = hashlib.sha1(full.encode("utf-8")).hexdigest()[:12]
             root = os.path.join(workspace_root(spark), f"lake-{tag}")
         self.store = TableStore(spark, root)
 
@@ -97,7 +99,7 @@ class GridLake:
         return self.store.path("raw", f"{spec.raw_table}_batches")
 
     def raw(self, spec: FeedSpec) -> DataFrame:
-        return self.store.read_appended("raw", spec.raw_table, spec.schema).select(*spec.columns)
+        return self.store.read_appended("raw", spec.raw_table, spec.schema, RAW_PARTITIONS).select(*spec.columns)
 
     # ------------------------------------------------------------ curated
 

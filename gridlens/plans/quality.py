@@ -10,7 +10,7 @@ from gridlens.config import DEFAULT_RULES, Rules
 from gridlens.functions.numeric import count_true, exact_mean, rnd, safe_pct
 from gridlens.functions.timeparts import parse_iso_utc, utc_date, utc_month, utc_year
 from gridlens.operators.profiles import null_counts, smallest
-from gridlens.sources.feeds import message_shape
+from gridlens.sources.feeds import STRICT_JSON, message_shape
 
 EVENT_CRITICAL_FIELDS = ["evento_id", "tipo_evento", "severidade", "subestacao_id",
                          "alimentador_id", "timestamp_evento"]
@@ -85,7 +85,7 @@ def undecodable_messages(event_feed: DataFrame, reading_feed: DataFrame) -> Data
     def quarantine(feed, id_field):
         shape = message_shape(F.col("value"))
         text = F.col("value").cast("string")
-        typed_id = F.from_json(text, f"{id_field} string")[id_field]
+        typed_id = F.from_json(text, f"{id_field} string", STRICT_JSON)[id_field]
         reason = F.when(shape == "object", F.lit("missing_id")).otherwise(shape)
         return (feed.withColumn("_id", F.when(shape == "object", typed_id))
                 .filter(F.col("_id").isNull())

@@ -22,6 +22,9 @@ from gridlens.schemas import (ENVELOPE_SCHEMA, GRID_EVENT_SCHEMA, METER_READING_
 GRID_EVENT_FEED = "grid_event_feed"
 METER_READING_FEED = "meter_reading_feed"
 
+#: Options that hold Spark's JSON parser to the standard: no bare NaN, no single quotes.
+STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Full scan of one table of the source folder, stored as ``<name>.parquet``."""
@@ -68,21 +71,42 @@ def stage_feed_files(snapshot: DataFrame, target_dir: str, max_messages: int) ->
     """Export a bounded feed snapshot as a file feed of at most ``max_messages`` per file.
 
     Messages keep broker order (time, partition, offset) across files, so a
-    stream over the directory sees them as the broker delivered them.  The
-    export is skipped when the directory already holds a committed export.
+    stream over the directory sees them as the broker delivered them.  Where the
+    directory already holds an export, only deliveries that it lacks are added.
     """
-    if FileSystem(snapshot.sparkSession).exists(os.path.join(target_dir, "_SUCCESS")):
-        return target_dir
-    (snapshot.repartitionByRange("timestamp", "partition", "offset")
+    spark = snapshot.sparkSession
+    new = snapshot
+    if FileSystem(spark).exists(os.path.join(target_dir, "_SUCCESS")):
+        new = _not_yet_staged(snapshot, spark.read.schema(ENVELOPE_SCHEMA).parquet(target_dir))
+        if new.isEmpty():
+            return target_dir
+    (new.repartitionByRange("timestamp", "partition", "offset")
      .sortWithinPartitions("timestamp", "partition", "offset")
-     .write.mode("overwrite").option("maxRecordsPerFile", max_messages).parquet(target_dir))
+     .write.mode("append").option("maxRecordsPerFile", max_messages).parquet(target_dir))
     return target_dir
 
 
+def _not_yet_staged(snapshot: DataFrame, staged: DataFrame) -> DataFrame:
+    """Deliveries of ``snapshot`` that ``staged`` lacks, replayed copies included.
+
+    A delivery is named by topic, partition and offset, and its copies are identical,
+    so counts tell how many are missing; only messages that miss some are looked at.
+    """
+    key = ["topic", "partition", "offset"]
+    there = staged.groupBy(*key).agg(F.count(F.lit(1)).alias("_staged"))
+    missing = (snapshot.groupBy(*key).agg(F.count(F.lit(1)).alias("_sent")).join(there, key, "left")
+               .withColumn("_missing", F.col("_sent") - F.coalesce("_staged", F.lit(0)))
+               .filter(F.col("_missing") > 0).select(*key, "_missing"))
+    rest = [F.first(c).alias(c) for c in names_of_envelope() if c not in key]
+    return (snapshot.join(missing, key).groupBy(*key, "_missing").agg(*rest)
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_missing").cast("int"))))
+            .select(*names_of_envelope()))
+
+
 # ------------------------------------------------------------------ decoding
 
 def _decode(envelope: DataFrame, schema: T.StructType, fields) -> DataFrame:
-    msg = F.from_json(F.col("value").cast("string"), schema)
+    msg = F.from_json(F.col("value").cast("string"), schema, STRICT_JSON)
     return envelope.select(
         msg.alias("_msg"),
         F.col("key").cast("string").alias("_kafka_key"),
@@ -112,7 +136,7 @@ def message_shape(value: Column) -> Column:
     """'null_value', 'not_an_object' or 'object' for a binary message value."""
     text = value.cast("string")
     return (F.when(value.isNull(), "null_value")
-            .when(F.json_object_keys(text).isNull(), "not_an_object")
+            .when(F.from_json(text, "map<string,string>", STRICT_JSON).isNull(), "not_an_object")
             .otherwise("object"))
 
 

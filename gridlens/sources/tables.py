@@ -7,12 +7,14 @@ never see a half-written table and a job may read the table it replaces.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import tempfile
 from typing import Optional, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LAYERS = ("raw", "curated", "gold")
@@ -69,6 +71,23 @@ def workspace_root(spark: SparkSession, sub: str = "gridlens") -> str:
     return os.path.join(root, sub)
 
 
+#: Stands for an empty text in a partition folder's name, which Spark would read back as null.
+EMPTY_LABEL = "__EMPTY__"
+
+
+def _string_labels(df: DataFrame, partition_by: Sequence[str]) -> list[str]:
+    return [c for c in partition_by if isinstance(df.schema[c].dataType, T.StringType)]
+
+
+def mark_empty_labels(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Make empty partition labels last through a write; ``restore_empty_labels`` undoes it."""
+    return df.withColumns({c: F.when(F.col(c) == "", EMPTY_LABEL).otherwise(F.col(c)) for c in _string_labels(df, partition_by)})
+
+
+def restore_empty_labels(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    return df.withColumns({c: F.when(F.col(c) == EMPTY_LABEL, "").otherwise(F.col(c)) for c in _string_labels(df, partition_by)})
+
+
 class TableStore:
     """Tables of the raw, curated and gold layers under ``root``."""
 
@@ -91,12 +110,13 @@ class TableStore:
 
     # ---------------------------------------------------------- append tables
 
-    def read_appended(self, layer: str, name: str, schema: T.StructType) -> DataFrame:
+    def read_appended(self, layer: str, name: str, schema: T.StructType,
+                      partition_by: Sequence[str] = ()) -> DataFrame:
         """An append table read with its declared schema, so partition values keep their types."""
         path = self.path(layer, name)
         if not self.fs.exists(path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return restore_empty_labels(self.spark.read.schema(schema).parquet(path), partition_by)
 
     # ------------------------------------------------------ versioned tables
 
@@ -125,22 +145,25 @@ class TableStore:
         taken = [int(m.group(1)) for d in self.fs.list_dirs(base) if (m := _VERSION.match(d))]
         target = os.path.join(base, f"v{(max(taken) + 1 if taken else 1):06d}")
         keys = list(partition_by) + list(cluster_by)
-        writer = df.repartitionByRange(*keys) if keys else df
+        # The declared schema is written first, so every committed version has one.
+        declared = json.dumps({"schema": df.schema.jsonValue(), "partition_by": list(partition_by)})
+        (self.spark.createDataFrame([(declared,)], "value string").coalesce(1)
+         .write.mode("overwrite").text(os.path.join(base, "_schemas", os.path.basename(target))))
+        writer = mark_empty_labels(df, partition_by)
+        writer = writer.repartitionByRange(*keys) if keys else writer
         writer = writer.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        return self.read(layer, name, columns=df.columns, schema=df.schema)
+        return self.read(layer, name)
 
-    def read(self, layer: str, name: str, columns: Optional[Sequence[str]] = None,
-             schema: Optional[T.StructType] = None) -> DataFrame:
-        """Latest committed version of a table, columns in their written order."""
+    def read(self, layer: str, name: str) -> DataFrame:
+        """Latest committed version of a table with the columns, order and types it was written with."""
         versions = self._versions(layer, name)
         if not versions:
             raise FileNotFoundError(f"table {layer}.{name} has no committed version")
-        path = os.path.join(self.path(layer, name), f"v{versions[-1]:06d}")
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(path)
-        return df.select(*columns) if columns else df
+        base, version = self.path(layer, name), f"v{versions[-1]:06d}"
+        declared = json.loads(self.spark.read.text(os.path.join(base, "_schemas", version)).first()[0])
+        schema = T.StructType.fromJson(declared["schema"])
+        table = self.spark.read.schema(schema).parquet(os.path.join(base, version))
+        return restore_empty_labels(table, declared["partition_by"]).select(*schema.names)

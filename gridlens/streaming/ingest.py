@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.timeparts import utc_day, utc_month, utc_year
+from gridlens.sources.tables import mark_empty_labels
+from gridlens.streaming.drain import wait_until_drained
 
 
 def stamp_lineage(decoded: DataFrame, batch_id: int) -> DataFrame:
@@ -43,7 +45,7 @@ class IngestRun:
 
 def ingest_stream(stream: DataFrame, decode: Callable[[DataFrame], DataFrame], table_path: str,
                   checkpoint: str, partition_by: Sequence[str], columns: Sequence[str],
-                  stop_after_batches: Optional[int] = None, timeout_s: float = 3600.0,
+                  stop_after_batches: Optional[int] = None, timeout_s: Optional[float] = None,
                   batch_log: Optional[str] = None) -> IngestRun:
     """Drain ``stream`` into the raw table at ``table_path`` and stop.
 
@@ -52,7 +54,8 @@ def ingest_stream(stream: DataFrame, decode: Callable[[DataFrame], DataFrame], t
     batches have been written, to be resumed later from ``checkpoint``.  With
     ``batch_log`` each written batch also records its id and row count there
     (one small folder per batch, rewritten on retry), so readers can learn
-    which batches landed without scanning the table.
+    which batches landed without scanning the table.  Reaching ``timeout_s``, if
+    given, is an error.
     """
     run = IngestRun()
 
@@ -62,7 +65,7 @@ def ingest_stream(stream: DataFrame, decode: Callable[[DataFrame], DataFrame], t
         # One task per output folder: every folder gets one file per batch, and
         # the folders of a batch are written in parallel.
         rows = stamp_lineage(decode(batch), batch_id).select(*columns).repartition(*partition_by)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (mark_empty_labels(rows, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by, "_batch_id").parquet(table_path))
         n = batch.count()
         if batch_log is not None:
@@ -74,12 +77,15 @@ def ingest_stream(stream: DataFrame, decode: Callable[[DataFrame], DataFrame], t
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     if stop_after_batches is None:
-        query.awaitTermination(timeout_s)
+        wait_until_drained(query, "ingest stream", timeout_s)
     else:
         # Progress is reported once a batch's commit is logged, so stopping after
         # the wanted number of reported non-empty batches leaves them committed.
-        deadline = time.monotonic() + timeout_s
-        while query.isActive and time.monotonic() < deadline:
+        deadline = None if timeout_s is None else time.monotonic() + timeout_s
+        while query.isActive:
+            if deadline is not None and time.monotonic() > deadline:
+                query.stop()
+                raise TimeoutError(f"ingest stream committed too few batches in {timeout_s} s")
             committed = {p["batchId"] for p in query.recentProgress if p.get("numInputRows", 0) > 0}
             if len(committed) >= stop_after_batches:
                 break
@@ -89,8 +95,6 @@ def ingest_stream(stream: DataFrame, decode: Callable[[DataFrame], DataFrame], t
             query.stop()
         kept = {p["batchId"] for p in query.recentProgress if p.get("numInputRows", 0) > 0}
         run.batches = [b for b in run.batches if b[0] in kept]
-    if query.isActive:
-        query.stop()
     err = query.exception()
     if err is not None:
         raise RuntimeError(f"ingest stream failed: {err}")

@@ -8,11 +8,14 @@ small result table.
 
 from __future__ import annotations
 
+from typing import Optional
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT_RULES, Rules
-from gridlens.functions.numeric import count_true
+from gridlens.functions.numeric import count_true, exact_sum
+from gridlens.streaming.drain import wait_until_drained
 
 
 def _rate(n: Column, first: Column, last: Column) -> Column:
@@ -54,7 +57,7 @@ def reading_totals_state(decoded_readings: DataFrame) -> DataFrame:
         count_true(F.col("is_tensao_critica")).alias("tensao_critica"),
         count_true(F.col("is_possivel_fraude")).alias("possivel_fraude"),
         count_true(F.col("is_leitura_estimada")).alias("estimadas"),
-        F.sum(F.col("kwh_ativo").cast("decimal(30,8)")).alias("_kwh"),
+        exact_sum(F.col("kwh_ativo")).alias("_kwh"),
         F.count(F.lit(1)).alias("_messages"),
         F.min("_kafka_timestamp").alias("_first"),
         F.max("_kafka_timestamp").alias("_last"))
@@ -68,7 +71,7 @@ def reading_totals(state: DataFrame) -> DataFrame:
 
 
 def run_live_totals(stream_decoded: DataFrame, state_fn, finish_fn, result_path: str,
-                    checkpoint: str, timeout_s: float = 3600.0) -> None:
+                    checkpoint: str, timeout_s: Optional[float] = None) -> None:
     """Drain the stream, replacing the panel table at ``result_path`` after each batch."""
     def publish(batch: DataFrame, batch_id: int) -> None:
         finish_fn(batch).write.mode("overwrite").parquet(result_path)
@@ -76,9 +79,4 @@ def run_live_totals(stream_decoded: DataFrame, state_fn, finish_fn, result_path:
     query = (state_fn(stream_decoded).writeStream.outputMode("complete")
              .foreachBatch(publish).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-    err = query.exception()
-    if err is not None:
-        raise RuntimeError(f"live totals stream failed: {err}")
+    wait_until_drained(query, "live totals stream", timeout_s)

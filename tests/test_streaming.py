@@ -6,6 +6,8 @@ import dataclasses
 import json
 import os
 
+import pytest
+from conftest import envelope, utc
 from pyspark.sql import functions as F
 
 from gridlens.plans.lake import EVENT_FEED, READING_FEED, GridLake
@@ -13,6 +15,8 @@ from gridlens.streaming import alarms as alarm_stream
 from gridlens.sources.feeds import decode_events
 from gridlens import jobs
 from gridlens.config import DEFAULT_RULES
+from gridlens.schemas import RAW_PARTITIONS
+from gridlens.streaming.ingest import ingest_stream
 
 # Small batch caps, so that the smallest sample spans several micro-batches.
 SMALL_BATCHES = dataclasses.replace(DEFAULT_RULES, max_events_per_batch=40, max_readings_per_batch=100)
@@ -107,3 +111,37 @@ def test_encoded_messages_decode_back_exactly(spark, odd_dir, tmp_path):
         cols = names(fields)
         assert sorted(map(tuple, back.select(*cols).collect()), key=repr) == \
             sorted(map(tuple, decoded.collect()), key=repr)
+
+
+def test_a_time_limit_is_an_error_and_the_next_run_goes_on(spark, sample_dir, tmp_path):
+    lake = fresh_lake(spark, sample_dir, tmp_path, "limit")
+    with pytest.raises(TimeoutError):
+        ingest_stream(lake.feed_stream(READING_FEED), READING_FEED.decode, lake.raw_path(READING_FEED),
+                      lake.store.checkpoint("ingest_meter_readings"), RAW_PARTITIONS, READING_FEED.columns, timeout_s=1)
+    lake.ingest(READING_FEED)
+    assert offsets(lake.raw(READING_FEED)) == offsets(lake.feed_snapshot(READING_FEED), "partition", "offset")
+
+
+def test_later_messages_and_replays_land(spark, tmp_path):
+    """A feed that grows by new offsets and by a replay of an old one."""
+    source = tmp_path / "growing"
+    path = str(source / "grid_event_feed.parquet")
+    old = envelope(spark, [{"evento_id": f"EVT-{i}", "subestacao_id": "" if i % 2 else "007"} for i in range(5)])
+    old.write.parquet(path)
+    lake = GridLake(spark, str(source), root=str(tmp_path / "growing-lake"), rules=SMALL_BATCHES)
+    lake.ingest(EVENT_FEED)
+    new = envelope(spark, [({"evento_id": f"EVT-{i}"}, 0, i, utc(2026, 1, 6)) for i in range(5, 8)])
+    new.union(old.filter("offset = 2")).write.mode("append").parquet(path)
+    assert lake.ingest(EVENT_FEED).rows_written == 4
+    assert offsets(lake.raw(EVENT_FEED)) == offsets(lake.feed_snapshot(EVENT_FEED), "partition", "offset")
+    assert lake.ingest(EVENT_FEED).rows_written == 0
+    sent = {r["subestacao_id"] for r in lake.raw(EVENT_FEED).collect()}
+    assert sent == {"", "007", None}
+
+
+def test_tables_give_back_labels_and_types(spark, tmp_path):
+    store = GridLake(spark, str(tmp_path), root=str(tmp_path / "typed")).store
+    rows = [("007", "", 1), ("", None, 2), (None, "x", 3)]
+    frame = spark.createDataFrame(rows, "code string, label string, n int")
+    table = store.replace(frame, "gold", "typed", ["code", "label"])
+    assert table.schema == frame.schema and sorted(map(tuple, table.collect()), key=lambda r: r[2]) == rows
