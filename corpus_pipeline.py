@@ -42,9 +42,8 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document (packed, four bytes each), their number, and the text that they decode to."""
-    ids = docs.select("doc_id", "source", bpe.encode_text(F.col("text"), jobs.vocabulary()).alias("ids"))
-    return ids.select("doc_id", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
-                      bpe.decode_ids(F.col("ids"), jobs.vocabulary()).alias("decoded"))
+    both = bpe.round_trip(docs, jobs.vocabulary(), carried=["doc_id", "source"])
+    return both.select("doc_id", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "decoded")
 
 
 STAGES = [

@@ -15,14 +15,16 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridlens.llm.chunks import ChunkMemory
 
@@ -31,6 +33,8 @@ NO_MERGE = np.int32(1 << 30)
 SCAN_LIMIT = 64
 #: Words merged together, which bounds the size of the arrays.
 WORDS_AT_ONCE = 1 << 14
+#: Texts converted together where a pass makes ids and texts at once.
+TEXTS_AT_ONCE = 256
 #: Marks that often follow a word and are words of their own, whatever stands before them.
 MARKS = frozenset(".,;:!?")
 
@@ -217,3 +221,25 @@ def decode_ids(ids: Column, tokenizer: str) -> Column:
             yield pd.Series([pieces.decode(i) for i in packed], dtype=object)
 
     return decode(F.coalesce(ids, F.lit(b"")))
+
+
+def round_trip(docs: DataFrame, tokenizer: str, carried: Sequence[str] = ("doc_id",), text_column: str = "text") -> DataFrame:
+    """The ``carried`` columns of every document with its ``ids`` and the text ``decoded`` from them.
+
+    Both steps run in one pass over the texts, a few hundred at a time, so that a Python worker holds
+    one vocabulary and few texts. Null and empty texts have no ids and decode to an empty text.
+    ``carried`` must not name a column ``ids`` or ``decoded``.
+    """
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = word_pieces(tokenizer)
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                few = batch.slice(at, TEXTS_AT_ONCE)
+                ids = pieces.encode(few.column(len(carried)).to_pylist())
+                yield pa.RecordBatch.from_arrays([*few.columns[:-1], pa.array(ids, pa.binary()), pa.array(map(pieces.decode, ids), pa.string())],
+                                                 [*carried, "ids", "decoded"])
+
+    rows = docs.select(*carried, F.coalesce(F.col(text_column), F.lit("")).alias("decoded"))
+    schema = T.StructType([*rows.schema.fields[:-1], T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
+    return rows.mapInArrow(convert, schema)

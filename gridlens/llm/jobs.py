@@ -32,8 +32,7 @@ def sha256(text: Column) -> Column:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document to token ids and decode them again; digests of both."""
-    ids = documents(spark, folder).select("doc_id", bpe.encode_text(F.col("text"), vocabulary()).alias("ids"))
-    both = ids.withColumn("decoded", bpe.decode_ids(F.col("ids"), vocabulary()))
+    both = bpe.round_trip(documents(spark, folder), vocabulary())
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        sha256(F.col("ids")).alias("ids_sha256"), sha256(F.col("decoded")).alias("decoded_sha256"))
 

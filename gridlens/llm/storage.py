@@ -17,7 +17,11 @@ def shared_folder(spark: SparkSession, name: str) -> str:
 
     Where that setting is absent, as in a local session, a temporary folder takes its place.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="corpus-")
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
+        base = tempfile.mkdtemp(prefix="corpus-")
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 

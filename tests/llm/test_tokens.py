@@ -39,9 +39,11 @@ def test_scans_and_heap_merge_alike(vocabulary):
 
 
 def test_round_trip(docs, rows, library, vocabulary):
-    ids = docs.select("doc_id", "text", bpe.encode_text(F.col("text"), vocabulary).alias("ids"))
-    out = ids.withColumn("decoded", bpe.decode_ids(F.col("ids"), vocabulary)).collect()
-    assert len(out) == len(rows)
+    ids = docs.select("text", bpe.encode_text(F.col("text"), vocabulary).alias("ids"))
+    by_column = ids.withColumn("decoded", bpe.decode_ids(F.col("ids"), vocabulary)).collect()
+    # The pass that makes both carries the text here to compare with.
+    out = bpe.round_trip(docs.withColumn("sent", F.col("text")), vocabulary, carried=["sent"]).withColumnRenamed("sent", "text").collect()
+    assert len(out) == len(rows) and Counter(map(str, out)) == Counter(map(str, by_column))
     for row in out:
         expected = ids_of(library, row["text"])
         assert np.frombuffer(row["ids"], "<u4").tolist() == expected
