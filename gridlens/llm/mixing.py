@@ -93,7 +93,9 @@ def mix_plan(sized: DataFrame, weights: Sequence[float], most: float) -> DataFra
     targets = stored(source_targets(sizes, weights, most).withColumn("whole", whole), "targets")
     budgets = targets.select("source", (F.col("target") - F.col("whole") * F.col("source_size")).alias("budget"))
     cuts = thresholds(sized, budgets).withColumnRenamed("source", "cut_source")
-    return targets.join(cuts, targets["source"].eqNullSafe(cuts["cut_source"])).drop("cut_source")
+    plan = targets.join(cuts, targets["source"].eqNullSafe(cuts["cut_source"])).drop("cut_source")
+    # Stored, its size is known when the documents are joined to it, so a small plan is broadcast at once.
+    return stored(plan, "mix-plan")
 
 
 def copies(plan: Column, spot: Column, most: float) -> Column:
