@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 #: Stretches remembered by a Python worker; a full memory is emptied.
-REMEMBERED = 1 << 18
+REMEMBERED = 3 << 18
 #: Characters split at a time, so that a batch of long texts never stands in memory as words.
 SLICE_CHARS = 1 << 20
 
