@@ -59,7 +59,7 @@ def fit(features: np.ndarray, grades: np.ndarray, n_grades: int, penalty: float
     m, v = np.zeros_like(params), np.zeros_like(params)
     for step in range(1, steps + 1):
         thresholds = np.cumsum(np.append(params[d], np.exp(params[d + 1:])))
-        position = features @ params[:d]
+        position = features @ params[:d].astype(features.dtype)
         # Chance of each grade: the difference of neighbouring cumulative chances.
         below = np.column_stack([np.zeros(n), sigmoid(thresholds - position[:, None]), np.ones(n)])
         each = np.arange(n)
@@ -68,7 +68,8 @@ def fit(features: np.ndarray, grades: np.ndarray, n_grades: int, penalty: float
         slope_upper, slope_lower = upper * (1 - upper) / chance, lower * (1 - lower) / chance
         by_threshold = np.array([(slope_lower[grades == g + 1].sum() - slope_upper[grades == g].sum()) / n for g in range(n_grades - 1)])
         by_gap = np.cumsum(by_threshold[::-1])[::-1]
-        gradient = np.concatenate([features.T @ (slope_upper - slope_lower) / n + penalty * params[:d],
+        pull = (slope_upper - slope_lower).astype(features.dtype)
+        gradient = np.concatenate([features.T @ pull / n + penalty * params[:d],
                                    by_gap[:1], by_gap[1:] * np.exp(params[d + 1:])])
         m, v = 0.9 * m + 0.1 * gradient, 0.999 * v + 0.001 * gradient ** 2
         params = params - 0.1 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
@@ -127,7 +128,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     telling = features[:, np.array(list(typical.values()))].sum(1)
     cuts = np.quantile(telling[toxic == 1], np.arange(1, grades - 1) / (grades - 1)) if toxic.any() else []
     graded = np.where(toxic == 1, 1 + np.searchsorted(cuts, telling, side="left"), 0)
-    weights, thresholds = fit(np.log1p(features), graded, grades)
+    weights, thresholds = fit(np.log1p(features, out=features), graded, grades)
     return SeverityModel({word: float(w) for word, w in zip(order, weights)}, thresholds)
 
 
