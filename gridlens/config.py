@@ -118,6 +118,8 @@ class Rules:
         "RESIDENCIAL": 0.75, "COMERCIAL": 0.65, "INDUSTRIAL": 0.45,
         "RURAL": 0.55, "PODER_PUBLICO": 0.60}))
     tariff_default: float = 0.65
+    # Type whose tariff is the average over all meters, in tables of tariffs.
+    average_tariff_type: str = "MEDIA"
     diverted_energy_factor: float = 1.5
     lost_revenue_factor: float = 0.5
     enf_kw_per_customer: float = 0.5
@@ -135,6 +137,9 @@ class Rules:
     alarm_unit: str = "A"
     alarm_limit: float = 0.0
 
+    # Bills and individual continuity follow the calendar of this time zone.
+    local_zone: str = "America/Sao_Paulo"
+
     # Version tags written on curated and gold tables.
     silver_version: str = "1.0.0"
     gold_version: str = "1.0.0"

@@ -31,6 +31,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(epoch_seconds(ts) / SECONDS_PER_DAY).cast("int"))
 
 
+def local_date(ts: Column, zone: str) -> Column:
+    """Calendar date of a time in a time zone, whatever zone the session runs in."""
+    return utc_date(F.from_utc_timestamp(ts, zone))
+
+
 def utc_hour(ts: Column) -> Column:
     return F.floor(F.pmod(epoch_seconds(ts), F.lit(SECONDS_PER_DAY)) / 3600).cast("int")
 

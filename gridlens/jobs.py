@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT_RULES, Rules
-from gridlens.plans import continuity, events, health, losses, network, quality, readings, reports
+from gridlens.plans import continuity, customers, events, forecast, health, losses, network, quality, readings, reports
 from gridlens.plans.lake import EVENT_FEED, READING_FEED, GridLake
 from gridlens.sources.feeds import (GRID_EVENT_FEED, METER_READING_FEED, decode_events,
                                     decode_readings, read_feed_snapshot, read_table)
@@ -641,3 +641,60 @@ def loss_trend_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fraud and energy-not-supplied losses per feeder and month, their total and risk level."""
     i = Inputs(spark, source_dir)
     return losses.loss_trend_monthly(i.curated_readings, i.curated_events, i.rules)
+
+
+# ------------------------------------------------- customers, episodes, forecast
+
+
+def monthly_meter_bills(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Energy and its price per meter and local month, at the tariff in force on the day of use."""
+    i = Inputs(spark, source_dir)
+    return customers.monthly_meter_bills(i.latest_readings, i.table("tariffs"), i.rules)
+
+
+def customer_interruptions_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours without supply and interruptions per customer and local month, as their meters recorded them."""
+    return customers.customer_interruptions_monthly(Inputs(spark, source_dir).latest_readings)
+
+
+def meters_to_inspect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Meters whose interval energy looks like fraud, by the revenue at stake, largest first."""
+    return customers.meters_to_inspect(Inputs(spark, source_dir).latest_readings)
+
+
+def outage_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overlapping outages of a feeder merged into episodes, so that one outage counts once."""
+    return continuity.outage_episodes(Inputs(spark, source_dir).curated_events)
+
+
+def tariff_and_limit_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly continuity and revenue losses per feeder, by the tariffs and limits in force at the time."""
+    i = Inputs(spark, source_dir)
+    return losses.monthly_results_in_force(i.curated_events, i.curated_readings, i.table("tariffs"),
+                                           i.table("continuity_limits"), i.rules)
+
+
+def forecast_feeder_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failures expected per feeder in the next 28 days, with a check on the last 28.
+
+    The forecast is stored, and its error is logged beside that of one figure for all feeders."""
+    i = Inputs(spark, source_dir)
+    expected = GridLake(spark, source_dir).store.replace(
+        forecast.forecast_failures(i.curated_events, i.table("feeders"), i.rules), "gold", "failure_forecast")
+    for row in forecast.forecast_error(expected).collect():
+        log.info("failure forecast, mean squared error %s", row.asDict())
+    return expected
+
+
+def live_feeder_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which feeders are without power, since when and for how many customers, after draining the event stream."""
+    lake = GridLake(spark, source_dir)
+    path = lake.store.path("gold", "live_feeder_status")
+    live.run_live_totals(decode_events(lake.feed_stream(EVENT_FEED)), live.feeder_status_state,
+                         live.feeder_status, path, lake.store.checkpoint("live_feeder_status"))
+    return spark.read.parquet(path)
+
+
+def lake_tables_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Make the lake's tables readable by name in SQL, and describe their columns, types and nulls."""
+    return quality.describe_tables(spark, GridLake(spark, source_dir).name_tables())

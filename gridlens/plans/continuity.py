@@ -10,6 +10,7 @@ from gridlens.config import DEFAULT_RULES, Rules
 from gridlens.functions import rules as R
 from gridlens.functions.numeric import count_true, exact_mean, exact_sum, rnd
 from gridlens.functions.timeparts import utc_month, utc_year
+from gridlens.operators.intervals import merge_intervals
 from gridlens.operators.profiles import smallest
 
 FEEDER_LABELS = ("subestacao_id", "regional", "municipio")
@@ -124,3 +125,26 @@ def continuity_kpis_served_base(curated_events: DataFrame, feeders: DataFrame,
                             F.col("num_clientes").cast("long").alias("total_clientes_conjunto"))
     return continuity_kpis(monthly_outage_totals(curated_events, rules), served, rules,
                            use_default_base=False)
+
+
+def outage_episodes(curated_events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Regulated outages of a feeder that overlap or touch, merged into episodes.
+
+    An outage reported by several events thus counts once, with the most customers that any of them
+    names.  Missing and negative durations count as 0.  A feeder's outages are merged by UTC day
+    first, then across days.
+    """
+    micros = 1_000_000
+    outages = regulated_outages(curated_events, rules).where(
+        F.col("alimentador_id").isNotNull() & F.col("ts_evento").isNotNull())
+    seconds = F.round(F.greatest(F.coalesce("duracao_interrupcao_min", F.lit(0.0)), F.lit(0.0)) * 60).cast("long")
+    start = F.unix_micros("ts_evento")
+    spans = outages.select("alimentador_id", start.alias("inicio"), (start + seconds * micros).alias("fim"),
+                           F.lit(1).cast("long").alias("ocorrencias"), "clientes_afetados")
+    merged = merge_intervals(spans, "alimentador_id", "inicio", "fim", F.floor(F.col("inicio") / (86400 * micros)),
+                             {"ocorrencias": F.sum("ocorrencias"), "clientes_afetados": F.max("clientes_afetados")})
+    minutes = (F.col("fim") - F.col("inicio")) / (60 * micros)
+    return merged.select(
+        "alimentador_id", F.timestamp_micros("inicio").alias("inicio"), F.timestamp_micros("fim").alias("fim"),
+        minutes.alias("duracao_min"), "ocorrencias", "clientes_afetados",
+        (F.col("clientes_afetados") * minutes / 60).alias("cliente_horas"))

@@ -192,6 +192,24 @@ class GridLake:
         return self.store.replace(df, "gold", "feeder_commercial_losses",
                                   ["regional", "nivel_risco_perda"])
 
+    # --------------------------------------------------------------- names
+
+    def name_tables(self) -> list[str]:
+        """Make every table that ``refresh_all`` writes readable in SQL by the name it reports.
+
+        The names are temporary views of the session over the tables as stored now.  Tables are
+        built only where one is missing.
+        """
+        stored = {"curated_grid_events": ("curated", "grid_events"), "curated_meter_readings": ("curated", "meter_readings"),
+                  **{name: ("gold", name) for name in ("continuity_kpis_monthly", "feeder_asset_health", "feeder_commercial_losses")}}
+        if not all(self.store.exists(*place) for place in stored.values()):
+            self.refresh_all()
+        tables = {"raw_grid_events": self.raw(EVENT_FEED), "raw_meter_readings": self.raw(READING_FEED),
+                  **{name: self.store.read(*place) for name, place in stored.items()}}
+        for name, table in tables.items():
+            table.createOrReplaceTempView(name)
+        return list(tables)
+
     # --------------------------------------------------------------- flow
 
     def refresh_all(self) -> DataFrame:

@@ -3,15 +3,17 @@ supplied during outages, with a loss-risk level."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT_RULES, Rules
 from gridlens.functions import rules as R
 from gridlens.functions.numeric import SUM_DECIMAL, count_true, exact_mean, exact_sum, rnd
 from gridlens.operators.profiles import smallest
-from gridlens.functions.timeparts import utc_month, utc_year
-from gridlens.plans.continuity import FEEDER_LABELS, regulated_outages
+from gridlens.functions.timeparts import utc_date, utc_month, utc_year
+from gridlens.operators.validity import in_force
+from gridlens.plans.continuity import FEEDER_LABELS, build_continuity, regulated_outages
+from gridlens.plans.customers import total, with_tariff
 
 FRAUD_LOSS_COLUMNS = [
     "alimentador_id", "subestacao_id", "regional", "municipio", "total_leituras",
@@ -188,3 +190,42 @@ def loss_trend_monthly(curated_readings: DataFrame, curated_events: DataFrame,
     out = out.withColumn("total_perda_estimada_rs",
                          rnd(F.col("receita_perdida_fraude_rs") + F.col("enf_receita_perdida_rs"), 2))
     return out.withColumn("nivel_risco_perda", R.loss_risk(F.col("total_perda_estimada_rs"), rules))
+
+
+def monthly_results_in_force(curated_events: DataFrame, curated_readings: DataFrame, tariffs: DataFrame,
+                             limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Continuity and revenue losses per feeder and UTC month, by the tariffs and limits in force at the time.
+
+    A month counts for a feeder if it has outages or readings in it.  Limits are those of the month's
+    first day, and tariffs those of the day of the reading or outage.  Without outages the indices are null.
+    """
+    keys = ["alimentador_id", "ano", "mes"]
+
+    def monthly(rows: DataFrame, ts: str, lost: Column) -> DataFrame:
+        return rows.groupBy("alimentador_id", utc_year(F.col(ts)).alias("ano"), utc_month(F.col(ts)).alias("mes")).agg(
+            total(lost).alias("lost"))
+
+    read = with_tariff(curated_readings, tariffs, F.col("tipo_medidor"), utc_date(F.col("ts_leitura")), rules)
+    fraud = monthly(read, "ts_leitura", F.when(
+        F.col("is_suspeita_fraude"), F.col("delta_kwh_ajustado") * rules.lost_revenue_factor * F.col("tarifa")))
+    out = with_tariff(regulated_outages(curated_events, rules), tariffs, F.when(F.col("ts_evento").isNotNull(), rules.average_tariff_type),
+                      utc_date(F.col("ts_evento")), rules)
+    unsupplied = monthly(out, "ts_evento", F.col("clientes_afetados") * F.col("duracao_interrupcao_min") / 60
+                         * rules.enf_kw_per_customer * F.col("tarifa"))
+    indices = build_continuity(curated_events, curated_readings, rules)
+    # One row per feeder and month from each side, brought together by one more aggregation.
+    none = F.lit(None).cast("double")
+    parts = [fraud.select(*keys, none.alias("dec"), none.alias("fec"), F.col("lost").alias("fraud"), none.alias("enf")),
+             unsupplied.select(*keys, none.alias("dec"), none.alias("fec"), none.alias("fraud"), F.col("lost").alias("enf")),
+             indices.select(*keys, F.col("dec_horas").alias("dec"), F.col("fec_vezes").alias("fec"), none.alias("fraud"), none.alias("enf"))]
+    months = (parts[0].unionByName(parts[1]).unionByName(parts[2]).where(F.col("ano").isNotNull()).groupBy(*keys)
+              .agg(*[F.max(c).alias(c) for c in ("dec", "fec", "fraud", "enf")])
+              .withColumn("tipo_area", R.area_type(F.col("alimentador_id"), rules)))
+    judged = in_force(months, limits, F.col("tipo_area"), F.make_date("ano", "mes", F.lit(1)), "tipo_area",
+                      {"limite_dec_horas": "limite_dec_horas", "limite_fec_vezes": "limite_fec_vezes"})
+    return judged.select(
+        *keys, "tipo_area", F.col("dec").alias("dec_horas"), "limite_dec_horas",
+        (F.col("dec") > F.col("limite_dec_horas")).alias("violacao_dec"), F.col("fec").alias("fec_vezes"),
+        "limite_fec_vezes", (F.col("fec") > F.col("limite_fec_vezes")).alias("violacao_fec"),
+        F.coalesce("fraud", F.lit(0.0)).alias("receita_perdida_fraude_rs"),
+        F.coalesce("enf", F.lit(0.0)).alias("enf_receita_perdida_rs"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions import rules as R
@@ -24,6 +26,18 @@ def event_null_profile(decoded_events: DataFrame) -> DataFrame:
                     F.when(F.col("nulos") == 0, "ok").otherwise("warn").alias("status"))
 
 
+def describe_tables(spark: SparkSession, names: list[str]) -> DataFrame:
+    """One row per column of the tables that SQL knows by ``names``: its type, the table's rows and the column's nulls."""
+    described = []
+    for name in names:
+        table = spark.table(name)
+        types = F.create_map(*[F.lit(part) for field in table.schema for part in (field.name, field.dataType.simpleString())])
+        described.append(null_counts(table, table.columns).select(
+            F.lit(name).alias("table_name"), F.col("campo").alias("column_name"),
+            types[F.col("campo")].alias("column_type"), "rows", F.col("nulos").alias("nulls")))
+    return reduce(DataFrame.unionByName, described)
+
+
 def event_coverage(decoded_events: DataFrame) -> DataFrame:
     return decoded_events.agg(
         F.sum(F.col("clientes_afetados").cast("long")).alias("clientes_afetados_total"),

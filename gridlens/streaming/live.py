@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT_RULES, Rules
 from gridlens.functions.numeric import count_true, exact_sum
+from gridlens.functions.timeparts import parse_iso_utc
 from gridlens.streaming.drain import wait_until_drained
 
 
@@ -70,6 +71,27 @@ def reading_totals(state: DataFrame) -> DataFrame:
         _rate(F.col("_messages"), F.col("_first"), F.col("_last")).alias("messages_per_second"))
 
 
+def feeder_status_state(decoded_events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Latest outage start, with its customers, and latest outage end of each feeder.
+
+    Maxima don't depend on the order of deliveries, so late and repeated ones change nothing.
+    """
+    ts = parse_iso_utc(F.col("timestamp_evento"))
+    starts = F.col("tipo_evento") == rules.outage_start
+    known = decoded_events.where(F.col("alimentador_id").isNotNull() & ts.isNotNull()
+                                 & F.col("tipo_evento").isin(rules.outage_start, rules.outage_end))
+    return known.groupBy("alimentador_id").agg(
+        F.max(F.when(starts, F.struct(ts.alias("ts"), "clientes_afetados"))).alias("_start"),
+        F.max(F.when(~starts, ts)).alias("ultimo_fim"))
+
+
+def feeder_status(state: DataFrame) -> DataFrame:
+    began, ended = F.col("_start.ts"), F.col("ultimo_fim")
+    out = began.isNotNull() & (ended.isNull() | (ended < began))
+    return state.select("alimentador_id", out.alias("sem_energia"), began.alias("ultimo_inicio"), "ultimo_fim",
+                        F.when(out, F.col("_start.clientes_afetados")).alias("clientes_afetados"))
+
+
 def run_live_totals(stream_decoded: DataFrame, state_fn, finish_fn, result_path: str,
                     checkpoint: str, timeout_s: Optional[float] = None) -> None:
     """Drain the stream, replacing the panel table at ``result_path`` after each batch."""

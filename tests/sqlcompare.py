@@ -1,6 +1,7 @@
 """Run a job on Spark and its stated SQL on DuckDB over the same folder, and diff.
 
-Rows are compared as multisets.  Doubles are compared to 9 significant digits,
+Rows are compared as multisets.  Doubles are compared to 9 significant digits
+unless the caller asks for more,
 timestamps as naive UTC, and arrays element by element.
 """
 
@@ -13,24 +14,24 @@ import os
 
 import duckdb
 
-SOURCE_TABLES = ("grid_event_feed", "meter_reading_feed", "substations", "feeders", "equipment")
+SOURCE_TABLES = ("grid_event_feed", "meter_reading_feed", "substations", "feeders", "equipment", "tariffs", "continuity_limits")
 
 
-def _norm(v):
+def _norm(v, digits=9):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return float(f"{v:.{digits}g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, bytes):
         return v
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     return v
 
 
@@ -45,16 +46,16 @@ def duckdb_rows(source_dir: str, sql: str):
     return cols, cur.fetchall()
 
 
-def diff(spark_df, source_dir: str, sql: str, ignore=(), limit: int = 5):
+def diff(spark_df, source_dir: str, sql: str, ignore=(), limit: int = 5, digits: int = 9):
     """Differences between the Spark result and the SQL result; empty when equal."""
     cols = [c for c in spark_df.columns if c not in ignore]
-    s_rows = [tuple(_norm(r[c]) for c in cols) for r in spark_df.select(*cols).collect()]
+    s_rows = [tuple(_norm(r[c], digits) for c in cols) for r in spark_df.select(*cols).collect()]
     d_cols, d_raw = duckdb_rows(source_dir, sql)
     idx = [d_cols.index(c) for c in cols if c in d_cols]
     missing = [c for c in cols if c not in d_cols]
     if missing:
         return [f"columns missing in SQL result: {missing}"]
-    d_rows = [tuple(_norm(r[i]) for i in idx) for r in d_raw]
+    d_rows = [tuple(_norm(r[i], digits) for i in idx) for r in d_raw]
     sc, dc = collections.Counter(s_rows), collections.Counter(d_rows)
     only_s = list((sc - dc).elements())
     only_d = list((dc - sc).elements())

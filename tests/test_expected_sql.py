@@ -16,14 +16,18 @@ OPEN_COLUMNS = {"_ingest_timestamp", "_batch_id", "silver_processado_em", "times
                 "descricao", "acao_recomendada", "alarme_id"}
 
 # Relations that only serve other statements.
-HELPERS = {"scored_events", "reading_deltas", "reading_scores", "reading_quality", "regulated_outages"}
+HELPERS = {"local_readings", "scored_events", "reading_deltas", "reading_scores", "reading_quality", "regulated_outages"}
 JOBS = [n for n in available() if n not in HELPERS]
 SLOW = {"resume_ingest_after_stop"}
 
+# Unrounded amounts of money may end in a five at the tenth digit, where 9 digits could fall either way.
+DIGITS = {"tariff_and_limit_tables": 12, "monthly_meter_bills": 12, "meters_to_inspect": 12}
+
 
 def run(spark, name, folder):
     df = getattr(jobs, name)(spark, folder)
-    assert sqlcompare.diff(df, folder, expected_sql(name), ignore=OPEN_COLUMNS) == []
+    assert sqlcompare.diff(df, folder, expected_sql(name), ignore=OPEN_COLUMNS,
+                           digits=DIGITS.get(name, 9)) == []
 
 
 @pytest.mark.parametrize("name", JOBS)
