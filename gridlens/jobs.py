@@ -3,7 +3,9 @@
 The source folder holds the two feed snapshots (``grid_event_feed``,
 ``meter_reading_feed``) and the network tables (``substations``, ``feeders``,
 ``equipment``), each as ``<name>.parquet``.  Table builders and stream jobs
-write to the session's lake (see ``GridLake``); reports are lazy plans over the
+write to the session's lake (see ``GridLake``).  Reports on continuity, asset
+health and losses read the lake's gold tables, which are rebuilt only when
+messages have landed that they lack; other reports are lazy plans over the
 decoded feeds, so Spark prunes every column a report does not use down to the
 JSON parse.
 """
@@ -31,7 +33,7 @@ log = logging.getLogger("gridlens")
 
 
 class Inputs:
-    """Lazy views of one source folder, from decoded feeds up to the gold tables."""
+    """Lazy views of one source folder, from decoded feeds up to the curated tables."""
 
     def __init__(self, spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES):
         self.spark = spark
@@ -73,23 +75,10 @@ class Inputs:
     def curated_readings(self) -> DataFrame:
         return readings.curate_readings(self.decoded_readings, self.rules)
 
-    @cached_property
-    def continuity(self) -> DataFrame:
-        return continuity.build_continuity(self.curated_events, self.curated_readings, self.rules)
-
     @cached_property
     def mtbf(self) -> DataFrame:
         return health.feeder_mtbf(self.curated_events, self.rules)
 
-    @cached_property
-    def health(self) -> DataFrame:
-        return health.asset_health(health.failure_metrics(self.curated_events, self.rules),
-                                   self.mtbf, self.rules)
-
-    @cached_property
-    def losses(self) -> DataFrame:
-        return losses.build_losses(self.curated_readings, self.curated_events, self.rules)
-
 
 # ------------------------------------------------------------------ decode
 
@@ -408,7 +397,15 @@ def stream_alarms(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _kpi(spark, source_dir):
-    return Inputs(spark, source_dir).continuity
+    return GridLake(spark, source_dir).up_to_date("continuity_kpis_monthly")
+
+
+def _health(spark, source_dir):
+    return GridLake(spark, source_dir).up_to_date("feeder_asset_health")
+
+
+def _losses(spark, source_dir):
+    return GridLake(spark, source_dir).up_to_date("feeder_commercial_losses")
 
 
 def continuity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -453,22 +450,22 @@ def dec_light_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def health_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Asset health per region: mean index, feeders per class, mean repair time and MTBF, worst first."""
-    return reports.health_by_region(Inputs(spark, source_dir).health)
+    return reports.health_by_region(_health(spark, source_dir))
 
 
 def health_by_age(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean health index and failures by substation age band."""
-    return reports.health_by_age(Inputs(spark, source_dir).health)
+    return reports.health_by_age(_health(spark, source_dir))
 
 
 def health_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Asset health by region and class: feeders, mean index, failures, repair time, customers affected."""
-    return reports.health_matrix(Inputs(spark, source_dir).health)
+    return reports.health_matrix(_health(spark, source_dir))
 
 
 def critical_assets(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten feeders in critical health, lowest index first, with action and deadline."""
-    return reports.critical_assets(Inputs(spark, source_dir).health)
+    return reports.critical_assets(_health(spark, source_dir))
 
 
 def lowest_mtbf_feeders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -478,34 +475,33 @@ def lowest_mtbf_feeders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def losses_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fraud, energy-not-supplied and total revenue lost per region, largest total first."""
-    return reports.losses_by_region(Inputs(spark, source_dir).losses)
+    return reports.losses_by_region(_losses(spark, source_dir))
 
 
 def loss_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Network-wide loss totals and the number of feeders at critical and high loss risk."""
-    return reports.loss_summary(Inputs(spark, source_dir).losses)
+    return reports.loss_summary(_losses(spark, source_dir))
 
 
 def largest_losses(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten feeders with the largest estimated commercial loss."""
-    return reports.largest_losses(Inputs(spark, source_dir).losses)
+    return reports.largest_losses(_losses(spark, source_dir))
 
 
 def loss_risk_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feeders per region and loss-risk level."""
-    return reports.loss_risk_by_region(Inputs(spark, source_dir).losses)
+    return reports.loss_risk_by_region(_losses(spark, source_dir))
 
 
 def losses_with_health(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 15 feeders at critical or high loss risk with the largest loss, beside their asset health."""
-    i = Inputs(spark, source_dir)
-    return reports.losses_with_health(i.losses, i.health)
+    return reports.losses_with_health(_losses(spark, source_dir), _health(spark, source_dir))
 
 
 def feeder_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per network feeder: latest monthly DEC and FEC, months in violation, health and loss."""
-    i = Inputs(spark, source_dir)
-    return reports.feeder_scorecard(i.table("feeders"), i.continuity, i.health, i.losses)
+    return reports.feeder_scorecard(read_table(spark, source_dir, "feeders"), _kpi(spark, source_dir),
+                                    _health(spark, source_dir), _losses(spark, source_dir))
 
 
 # ------------------------------------------------------------ curated views

@@ -178,19 +178,45 @@ class GridLake:
 
     # --------------------------------------------------------------- gold
 
+    def _replace_gold(self, df: DataFrame, name: str, partitions) -> DataFrame:
+        """Replace a gold table, and note the last micro-batch of each feed that it covers."""
+        table = self.store.replace(df, "gold", name, partitions)
+        mark = self.spark.createDataFrame([(self._covered("grid_events"), self._covered("meter_readings"))],
+                                          "grid_events bigint, meter_readings bigint")
+        self.store.replace(mark, "gold", f"{name}_watermark")
+        return table
+
     def build_continuity(self) -> DataFrame:
         df = continuity.build_continuity(self.curated_events(), self.curated_readings(), self.rules)
-        return self.store.replace(df, "gold", "continuity_kpis_monthly", ["ano", "mes", "regional"])
+        return self._replace_gold(df, "continuity_kpis_monthly", ["ano", "mes", "regional"])
 
     def build_health(self) -> DataFrame:
         df = health.build_health(self.curated_events(), self.rules)
-        return self.store.replace(df, "gold", "feeder_asset_health",
-                                  ["regional", "classificacao_saude"])
+        return self._replace_gold(df, "feeder_asset_health", ["regional", "classificacao_saude"])
 
     def build_losses(self) -> DataFrame:
         df = losses.build_losses(self.curated_readings(), self.curated_events(), self.rules)
-        return self.store.replace(df, "gold", "feeder_commercial_losses",
-                                  ["regional", "nivel_risco_perda"])
+        return self._replace_gold(df, "feeder_commercial_losses", ["regional", "nivel_risco_perda"])
+
+    def up_to_date(self, name: str) -> DataFrame:
+        """A gold table as stored; first land what is new, and rebuild only tables that lack some of it.
+
+        Changes of the network tables alone take effect with the next rebuild.
+        """
+        build = {"continuity_kpis_monthly": self.build_continuity, "feeder_asset_health": self.build_health,
+                 "feeder_commercial_losses": self.build_losses}[name]
+        feeds = [(EVENT_FEED, self.build_curated_events), (READING_FEED, self.build_curated_readings)]
+        landed = {}
+        for spec, curate in feeds[:1] if name == "feeder_asset_health" else feeds:
+            self.ingest(spec)
+            landed[spec.raw_table] = self.landed_batches(spec)
+            if not self.store.exists("curated", spec.raw_table) or self._covered(spec.raw_table) != landed[spec.raw_table]:
+                curate()
+        mark = f"{name}_watermark"
+        covered = self.store.read("gold", mark).first().asDict() if self.store.exists("gold", mark) else None
+        if covered is None or any(covered[table] != batch for table, batch in landed.items()):
+            build()
+        return self.store.read("gold", name)
 
     # --------------------------------------------------------------- names
 

@@ -145,3 +145,21 @@ def test_tables_give_back_labels_and_types(spark, tmp_path):
     frame = spark.createDataFrame(rows, "code string, label string, n int")
     table = store.replace(frame, "gold", "typed", ["code", "label"])
     assert table.schema == frame.schema and sorted(map(tuple, table.collect()), key=lambda r: r[2]) == rows
+
+
+def test_gold_tables_are_rebuilt_only_for_new_messages(spark, sample_dir, tmp_path):
+    source = tmp_path / "reported"
+    spark.read.parquet(f"{sample_dir}/substations.parquet").write.parquet(str(source / "substations.parquet"))
+
+    def failures(first, last):
+        return envelope(spark, [({"evento_id": f"EVT-{i}", "alimentador_id": "SE01-AL01", "tipo_evento": "FALHA_EQUIPAMENTO",
+                                  "timestamp_evento": "2026-01-05T12:00:00Z"}, 0, i, utc(2026, 1, 6)) for i in range(first, last)])
+
+    feed = str(source / "grid_event_feed.parquet")
+    failures(0, 3).write.parquet(feed)
+    lake = GridLake(spark, str(source), root=str(tmp_path / "reported-lake"))
+    total = lambda: lake.up_to_date("feeder_asset_health").agg(F.sum("total_falhas")).first()[0]
+    versions = lambda: lake.store._versions("gold", "feeder_asset_health")
+    assert (total(), total(), versions()) == (3, 3, [1])
+    failures(3, 5).write.mode("append").parquet(feed)
+    assert (total(), total(), versions()) == (5, 5, [1, 2])
