@@ -61,6 +61,10 @@ class Rules:
     power_factor_bands: tuple = ((0.95, "EXCELENTE"), (0.92, "BOM"), (0.85, "REGULAR"))
     power_factor_default: str = "RUIM"
 
+    # What a reading's energy is: "total", a running total whose differences are consumption,
+    # or "interval", the consumption of the interval itself.
+    register: str = "total"
+
     # Consumption anomaly: a z-score at or above this saturates the score at 100.
     anomaly_z_cap: float = 3.0
     anomaly_bands: tuple = ((80, "ALTA"), (50, "MEDIA"), (20, "BAIXA"))

@@ -17,6 +17,7 @@ import logging
 import os
 import uuid
 from functools import cached_property
+from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from gridlens.config import DEFAULT_RULES, Rules
 from gridlens.plans import continuity, customers, events, forecast, health, losses, network, quality, readings, reports
 from gridlens.plans.lake import EVENT_FEED, READING_FEED, GridLake
 from gridlens.sources.feeds import (GRID_EVENT_FEED, METER_READING_FEED, decode_events,
-                                    decode_readings, read_feed_snapshot, read_table)
+                                    decode_readings, feed_snapshot, read_table)
 from gridlens.streaming import alarms as alarm_stream
 from gridlens.streaming import live
 
@@ -45,11 +46,11 @@ class Inputs:
 
     @cached_property
     def event_feed(self) -> DataFrame:
-        return read_feed_snapshot(self.spark, os.path.join(self.source_dir, f"{GRID_EVENT_FEED}.parquet"))
+        return feed_snapshot(self.spark, self.source_dir, GRID_EVENT_FEED)
 
     @cached_property
     def reading_feed(self) -> DataFrame:
-        return read_feed_snapshot(self.spark, os.path.join(self.source_dir, f"{METER_READING_FEED}.parquet"))
+        return feed_snapshot(self.spark, self.source_dir, METER_READING_FEED)
 
     @cached_property
     def decoded_events(self) -> DataFrame:
@@ -114,7 +115,7 @@ def undecodable_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     df = quality.undecodable_messages(i.event_feed, i.reading_feed)
     lake = GridLake(spark, source_dir)
-    return lake.store.replace(df, "raw", "quarantine", partition_by=["topic"])
+    return lake.store.replace(df, "raw", "quarantine", partition_by=["topic"], cluster_by=["partition", "offset"])
 
 
 def topic_backlog_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -213,7 +214,7 @@ def reading_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_customers_per_feeder(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate distinct metered customers per feeder and UTC day, from mergeable HLL sketches."""
+    """Approximate distinct metered customers per feeder and UTC day, from mergeable sketches, exact for small groups."""
     return quality.approx_customers_per_feeder(Inputs(spark, source_dir).curated_readings)
 
 
@@ -296,6 +297,20 @@ def curate_meter_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     return table
 
 
+def merge_new_events_into_curated(spark: SparkSession, source_dir: str, lake: Optional[GridLake] = None) -> DataFrame:
+    """Land new events and upsert them into the curated event table, which is built where it is missing."""
+    lake = lake or GridLake(spark, source_dir)
+    lake.ingest(EVENT_FEED)
+    return lake.merge_curated_events() if lake.store.exists("curated", "grid_events") else lake.build_curated_events()
+
+
+def merge_new_readings_into_curated(spark: SparkSession, source_dir: str, lake: Optional[GridLake] = None) -> DataFrame:
+    """Land new readings and upsert them into the curated reading table, which is built where it is missing."""
+    lake = lake or GridLake(spark, source_dir)
+    lake.ingest(READING_FEED)
+    return lake.merge_curated_readings() if lake.store.exists("curated", "meter_readings") else lake.build_curated_readings()
+
+
 def _curated(lake: GridLake) -> None:
     lake.ingest(EVENT_FEED)
     lake.ingest(READING_FEED)

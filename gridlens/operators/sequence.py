@@ -47,78 +47,21 @@ def previous_in_sequence(df: DataFrame, key: str, order: Sequence[Column], bucke
     return out.drop("_seq", "_pos", "_carry", *[f"_lag_{v}" for v in values])
 
 
-def next_match(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,
-               right_id: str, tolerance_s: int, buckets_per_tolerance: int = 1) -> DataFrame:
-    """Forward as-of match: for every left row, the earliest right row of the same key
-    at or after it, within ``tolerance_s`` whole seconds.
-
-    Adds ``match_id`` and ``match_ts`` (null without a match).  The gap is the
-    difference of whole epoch seconds; ties on time go to the smallest id.  A
-    right row may match many left rows.  Left rows with a null key or time get
-    no match.
-
-    Time is cut into buckets of ``tolerance_s / buckets_per_tolerance`` seconds
-    per key, and each right row is copied into the buckets whose left rows it
-    can serve, so one running minimum per (key, bucket) replaces a join of all
-    pairs and a heavy key is split over its buckets.
-    """
-    if tolerance_s % buckets_per_tolerance:
-        raise ValueError("tolerance_s must be a multiple of buckets_per_tolerance")
-    width = tolerance_s // buckets_per_tolerance
-    l_cols = left.columns
-
-    valid_left = F.col(key).isNotNull() & F.col(left_ts).isNotNull()
-    lefts = left.filter(valid_left)
-    unmatched = (left.filter(~valid_left)
-                 .withColumn("match_id", F.lit(None).cast("string"))
-                 .withColumn("match_ts", F.lit(None).cast("timestamp")))
-
-    l_rows = lefts.select(
-        F.col(key).alias("_k"),
-        F.floor(epoch_seconds(F.col(left_ts)) / width).alias("_b"),
-        F.col(left_ts).alias("_t"),
-        F.lit(1).alias("_kind"),
-        F.struct(*[F.col(c) for c in l_cols]).alias("_left"),
-        F.lit(None).cast(f"struct<ts:timestamp,id:string>").alias("_right"),
-    )
-    r_valid = right.filter(F.col(key).isNotNull() & F.col(right_ts).isNotNull())
-    r_bucket = F.floor(epoch_seconds(F.col(right_ts)) / width)
-    r_rows = r_valid.select(
-        F.col(key).alias("_k"),
-        F.explode(F.sequence(r_bucket - buckets_per_tolerance, r_bucket)).alias("_b"),
-        F.col(right_ts).alias("_t"),
-        F.lit(0).alias("_kind"),
-        F.lit(None).cast(lefts.select(F.struct(*l_cols)).schema[0].dataType).alias("_left"),
-        F.struct(F.col(right_ts).alias("ts"), F.col(right_id).cast("string").alias("id"))
-        .alias("_right"),
-    )
-    # Newest first, right rows before left rows at equal time, so the running
-    # minimum at a left row covers exactly the right rows at or after it.
-    w = (Window.partitionBy("_k", "_b").orderBy(F.col("_t").desc(), F.col("_kind"))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    scanned = l_rows.unionByName(r_rows).withColumn("_best", F.min("_right").over(w))
-    gap = epoch_seconds(F.col("_best.ts")) - epoch_seconds(F.col("_t"))
-    ok = F.col("_best").isNotNull() & (gap <= tolerance_s)
-    matched = scanned.filter(F.col("_kind") == 1).select(
-        *[F.col(f"_left.{c}").alias(c) for c in l_cols],
-        F.when(ok, F.col("_best.id")).alias("match_id"),
-        F.when(ok, F.col("_best.ts")).alias("match_ts"),
-    )
-    return matched.unionByName(unmatched)
-
-
 def next_match_inline(df: DataFrame, key: str, ts: str, row_id: str, is_left: Column, is_right: Column,
                       tolerance_s: int, buckets_per_tolerance: int = 1) -> DataFrame:
-    """``next_match`` over one frame that holds both sides, keeping every row.
+    """Forward as-of match within one frame, keeping every row.
 
     Rows where ``is_left`` holds get ``match_id`` and ``match_ts``, the earliest
     row of the same ``key`` where ``is_right`` holds, at or after them within
     ``tolerance_s`` whole seconds (ties on time to the smallest ``row_id``);
-    other rows get nulls.  The frame is shuffled once, by (key, time bucket):
-    each right row is also copied into the bucket before its own and the copy
-    is dropped after the scan.  Rows that can take no part (neither side, or a
-    null key or time) are spread by a hash of their own instead, so they never
-    pile up in one task or one window.
+    other rows get nulls.  A right row may match many left rows.
+
+    Time is cut into buckets of ``tolerance_s / buckets_per_tolerance`` seconds
+    per key.  Each right row is also copied into the earlier buckets whose left
+    rows it can serve, so one running minimum per (key, bucket) replaces a join
+    of all pairs, and the copies are dropped after the scan.  Rows that can take
+    no part (neither side, or a null key or time) are spread by a hash of their
+    own instead, so they never pile up in one task or one window.
     """
     if tolerance_s % buckets_per_tolerance:
         raise ValueError("tolerance_s must be a multiple of buckets_per_tolerance")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridlens.config import DEFAULT_RULES, Rules
 from gridlens.functions import rules as R
 from gridlens.functions.numeric import count_true, exact_mean, rnd
-from gridlens.functions.timeparts import epoch_seconds, utc_month, utc_year
+from gridlens.functions.timeparts import SECONDS_PER_DAY, epoch_seconds, utc_month, utc_year
 from gridlens.operators.profiles import smallest
 
 FAILURE_METRIC_COLUMNS = [
@@ -114,9 +114,12 @@ def health_trend_monthly(curated_events: DataFrame, rules: Rules = DEFAULT_RULES
 
     Each month is scored with the same five components as the all-history
     table (failures, mean repair time, critical events, time between
-    equipment failures within the month, customers affected); events without
-    a time form their own group with no change.  One aggregation per feeder
-    and month, then a window over each feeder's months, a few dozen rows.
+    equipment failures, customers affected); events without a time form their
+    own group with no change.  The time between failures counts the gaps that
+    end in the month, wherever they began.  A month in which none ends has the
+    time from the last failure, or else from its own start, to its end, so a
+    quiet month never scores as a bad one.  One aggregation per feeder and
+    month, then a window over each feeder's months, a few dozen rows.
     """
     t = F.col("tipo_evento")
     failures = curated_events.filter(t.isin(*rules.failure_types)).withColumns({
@@ -130,20 +133,24 @@ def health_trend_monthly(curated_events: DataFrame, rules: Rules = DEFAULT_RULES
         exact_mean(F.col("duracao_interrupcao_min")).alias("mttr_min"),
         F.sum(F.col("clientes_afetados").cast("long")).alias("total_clientes_afetados"),
         F.min(secs).alias("_first"), F.max(secs).alias("_last"), F.count(secs).alias("_n"))
-    mtbf = F.when(F.col("_n") >= 2, rnd((F.col("_last") - F.col("_first")) / 3600.0 / (F.col("_n") - 1), 2)) \
-        .otherwise(F.lit(0.0))
+    dated = F.col("ano").isNotNull()
+    w = Window.partitionBy("alimentador_id", dated).orderBy("ano", "mes")
+    g = g.withColumn("_before", F.last("_last", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    gaps = F.col("_n") - F.col("_before").isNull().cast("int")
+    month = F.make_date("ano", "mes", F.lit(1))
+    start, end = (F.unix_date(d) * SECONDS_PER_DAY for d in (month, F.add_months(month, 1)))
+    mtbf = F.when(gaps > 0, (F.col("_last") - F.coalesce("_before", "_first")) / 3600.0 / gaps) \
+        .otherwise((end - F.coalesce(F.col("_before"), start)) / 3600.0)
     fp, fs = rules.health_frequency
     rp, rs = rules.health_mttr
     cp, cs = rules.health_critical
     bp, bs = rules.health_mtbf
     ip, is_ = rules.health_impact
-    out = g.withColumn("mtbf_horas", mtbf).withColumn("indice_saude", rnd(
+    out = g.withColumn("mtbf_horas", F.coalesce(rnd(mtbf, 2), F.lit(0.0))).withColumn("indice_saude", rnd(
         R.falling_score(F.col("total_falhas"), fp, fs) + R.falling_score(F.col("mttr_min"), rp, rs)
         + R.falling_score(F.col("eventos_criticos"), cp, cs) + R.rising_score(F.col("mtbf_horas"), bp, bs)
         + R.falling_score(F.col("total_clientes_afetados"), ip, is_), 1))
     cls, _ = R.health_class(F.col("indice_saude"), rules)
-    dated = F.col("ano").isNotNull()
-    w = Window.partitionBy("alimentador_id", dated).orderBy("ano", "mes")
     out = out.withColumns({
         "classificacao_saude": cls,
         "variacao_indice": F.when(dated, rnd(F.col("indice_saude") - F.lag("indice_saude").over(w), 1)),

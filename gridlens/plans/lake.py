@@ -22,9 +22,8 @@ from gridlens.plans import continuity, events, health, losses, merge, readings
 from gridlens.schemas import (CURATED_EVENT_PARTITIONS, CURATED_READING_PARTITIONS, RAW_EVENT_COLUMNS,
                               RAW_EVENT_SCHEMA, RAW_PARTITIONS, RAW_READING_COLUMNS,
                               RAW_READING_SCHEMA)
-from gridlens.sources.feeds import (GRID_EVENT_FEED, METER_READING_FEED, decode_events,
-                                    decode_readings, read_feed_stream, read_feed_snapshot,
-                                    read_table, stage_feed_files)
+from gridlens.sources.feeds import (GRID_EVENT_FEED, METER_READING_FEED, broker_options, decode_events,
+                                    decode_readings, feed_snapshot, read_feed_stream, read_table, stage_feed_files)
 from gridlens.sources.tables import TableStore, workspace_root
 from gridlens.streaming.ingest import IngestRun, ingest_stream
 
@@ -71,12 +70,17 @@ class GridLake:
         return read_table(self.spark, self.source_dir, name)
 
     def feed_snapshot(self, spec: FeedSpec) -> DataFrame:
-        return read_feed_snapshot(self.spark, os.path.join(self.source_dir, f"{spec.feed}.parquet"))
+        return feed_snapshot(self.spark, self.source_dir, spec.feed)
 
     def feed_stream(self, spec: FeedSpec) -> DataFrame:
-        """The feed as a stream: the snapshot exported once as a file feed with at most
-        the batch cap of messages per file, read one file per micro-batch."""
+        """The feed as a stream, from Kafka where the session names its brokers.
+
+        Otherwise the snapshot is exported as a file feed with at most the batch cap
+        of messages per file, read one file per micro-batch.
+        """
         cap = getattr(self.rules, spec.max_per_batch_attr)
+        if options := broker_options(self.spark, spec.feed):
+            return read_feed_stream(self.spark, "", cap, "kafka", options)
         staged = os.path.join(self.store.root, "_feeds", spec.feed)
         stage_feed_files(self.feed_snapshot(spec), staged, cap)
         return read_feed_stream(self.spark, staged, cap)
@@ -160,12 +164,16 @@ class GridLake:
 
     def merge_curated_events(self) -> DataFrame:
         """Upsert raw events landed since the curated event table was written."""
+        if self._covered("grid_events") == self.landed_batches(EVENT_FEED):
+            return self.curated_events()
         new_raw, upto = self._landed_since(EVENT_FEED, "grid_events")
         df = merge.merge_events(self.curated_events(), new_raw, self.table("substations"), self.rules)
         return self._replace_curated(df, "grid_events", CURATED_EVENT_PARTITIONS, "evento_id", upto)
 
     def merge_curated_readings(self) -> DataFrame:
         """Upsert raw readings landed since the curated reading table was written."""
+        if self._covered("meter_readings") == self.landed_batches(READING_FEED):
+            return self.curated_readings()
         new_raw, upto = self._landed_since(READING_FEED, "meter_readings")
         df = merge.merge_readings(self.curated_readings(), new_raw, self.rules)
         return self._replace_curated(df, "meter_readings", CURATED_READING_PARTITIONS, "leitura_id", upto)

@@ -119,7 +119,7 @@ def merge_readings(curated: DataFrame, new_raw: DataFrame, rules: Rules = DEFAUL
                            .select(F.struct(F.col("_old_meter").alias("m")).alias("_m"))).distinct())
     raw_rows = kept.select(*base_cols).unionByName(winners.select(*base_cols)).withColumn("_m", meter)
     moved = raw_rows.join(meters, on="_m", how="left_semi").drop("_m")
-    redone = rd.consumption_deltas(moved)
+    redone = rd.consumption_deltas(moved, rules)
 
     delta_cols = ["ts_leitura", "kwh_ativo_anterior", "ts_leitura_anterior", "intervalo_real_min",
                   "delta_kwh", "is_delta_negativo", "delta_kwh_ajustado"]

@@ -177,20 +177,23 @@ def backlog_preview(feed: DataFrame, n: int = 3) -> DataFrame:
             .orderBy("timestamp", "partition", "offset").limit(n))
 
 
-def approx_customers_per_feeder(curated_readings: DataFrame, lg_k: int = 14) -> DataFrame:
+def approx_customers_per_feeder(curated_readings: DataFrame, lg_k: int = 13) -> DataFrame:
     """Estimated distinct metered customers per feeder and UTC day, with exact reading counts.
 
-    Each (feeder, day) gets an HLL sketch; at ``lg_k = 14`` the relative
-    standard error is about 0.8 %, and small groups stay in the sketch's exact
-    coupon mode.  Sketches merge across days and feeders without rescanning.
+    Each (feeder, day) gets a theta sketch of hashed customer ids.  Up to
+    ``2 ** lg_k`` customers it keeps every hash and the count is exact; beyond,
+    at ``lg_k = 13``, the relative standard error is about 1.1 %.  Sketches
+    merge across days and feeders without rescanning.
     """
     r = curated_readings.filter(F.col("ts_leitura").isNotNull()).withColumn(
         "dia", utc_date(F.col("ts_leitura")))
+    # A sketch of the texts themselves would pass over an empty id.
+    customer = F.when(F.col("cliente_id").isNotNull(), F.xxhash64("cliente_id"))
     g = r.groupBy("alimentador_id", "dia").agg(
-        F.hll_sketch_agg(F.col("cliente_id"), lg_k).alias("_sketch"),
+        F.theta_sketch_agg(customer, lg_k).alias("_sketch"),
         F.count(F.lit(1)).alias("leituras"))
     return g.select("alimentador_id", "dia",
-                    F.hll_sketch_estimate(F.col("_sketch")).cast("long").alias("clientes_aprox"),
+                    F.theta_sketch_estimate(F.col("_sketch")).cast("long").alias("clientes_aprox"),
                     "leituras")
 
 

@@ -34,7 +34,7 @@ def sequence_bucket(meter: Column, ts: Column, reading_id: Column, id_prefix: in
                     F.when(ts.isNull(), F.substring(reading_id, 1, id_prefix)).alias("p"))
 
 
-def consumption_deltas(latest: DataFrame) -> DataFrame:
+def consumption_deltas(latest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per meter, in reading-time order, the interval and energy since the previous reading.
 
     Null times sort first and ties break on the reading id; null meter ids form
@@ -44,15 +44,19 @@ def consumption_deltas(latest: DataFrame) -> DataFrame:
     every damaged message and can be very large, gets minute buckets, and rows
     without a time are split by a prefix of their reading id.  No meter is
     therefore sorted by a single task.
+
+    Where ``rules.register`` is "interval", a reading's energy is its delta.
     """
+    if rules.register not in ("total", "interval"):
+        raise ValueError(f"register must be total or interval, not {rules.register!r}")
     df = latest.withColumn("ts_leitura", parse_iso_utc(F.col("timestamp_leitura")))
     seq = previous_in_sequence(
         df, key="medidor_id", order=[F.col("ts_leitura"), F.col("leitura_id")],
         bucket=sequence_bucket(F.col("medidor_id"), F.col("ts_leitura"), F.col("leitura_id")),
         values=["kwh_ativo", "ts_leitura"], prefix="_prev_")
     prev_kwh = F.col("_prev_kwh_ativo")
-    delta = F.when(prev_kwh.isNull(), F.col("kwh_ativo")).otherwise(
-        rnd(F.col("kwh_ativo") - prev_kwh, 4))
+    differenced = prev_kwh.isNotNull() & F.lit(rules.register == "total")
+    delta = F.when(differenced, rnd(F.col("kwh_ativo") - prev_kwh, 4)).otherwise(F.col("kwh_ativo"))
     out = seq.withColumns({
         "kwh_ativo_anterior": prev_kwh,
         "ts_leitura_anterior": F.col("_prev_ts_leitura"),
@@ -133,7 +137,7 @@ def enrich_readings(latest: DataFrame, rules: Rules = DEFAULT_RULES, stage=None)
     back to; ``stage`` (for instance a persist) is applied to them so they are
     computed once.
     """
-    deltas = consumption_deltas(latest)
+    deltas = consumption_deltas(latest, rules)
     if stage is not None:
         deltas = stage(deltas)
     return score_fraud(peer_scores(deltas, rules), rules).withColumns(quality_columns(rules))

@@ -63,6 +63,21 @@ def read_feed_stream(spark: SparkSession, path: str, max_messages: int, fmt: str
             .option("maxFilesPerTrigger", 1).options(**(options or {})).load(path))
 
 
+def broker_options(spark: SparkSession, feed: str) -> dict[str, str]:
+    """Kafka options that the session sets for a feed, as ``spark.gridlens.<feed>.<option>``.
+
+    A feed without any is read from the source folder.
+    """
+    prefix = f"spark.gridlens.{feed}."
+    return {name[len(prefix):]: value for name, value in spark.conf.getAll.items() if name.startswith(prefix)}
+
+
+def feed_snapshot(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
+    """Bounded read of a feed, from Kafka where the session names its brokers, else from ``<feed>.parquet``."""
+    options = broker_options(spark, feed)
+    return read_feed_snapshot(spark, os.path.join(source_dir, f"{feed}.parquet"), "kafka" if options else "parquet", options)
+
+
 def names_of_envelope() -> list[str]:
     return [f.name for f in ENVELOPE_SCHEMA.fields]
 

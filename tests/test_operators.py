@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.timeparts import utc_date
 from gridlens.operators.dedup import keep_latest
-from gridlens.operators.sequence import next_match, next_match_inline, previous_in_sequence
+from gridlens.operators.sequence import next_match_inline, previous_in_sequence
 
 BASE = dt.datetime(2026, 1, 1)
 
@@ -47,11 +47,11 @@ def test_next_match_equals_brute_force(spark, seed):
     rights = [(f"R{i}", rng.choice(keys), rand_time(rng)) for i in range(200)]
     rights += [(f"R{i}x", k, t) for (i, (_, k, t)) in enumerate(lefts[:20])]
     tol = 3600
-    ldf = spark.createDataFrame(lefts, "id string, k string, t timestamp").repartition(rng.randint(1, 7))
-    rdf = spark.createDataFrame(rights, "id string, k string, t timestamp").repartition(rng.randint(1, 7))
+    df = spark.createDataFrame(lefts + rights, "id string, k string, t timestamp").repartition(rng.randint(1, 7))
     got = {r.id: (None if r.match_id is None else (r.match_ts, r.match_id))
-           for r in next_match(ldf, rdf, key="k", left_ts="t", right_ts="t", right_id="id",
-                               tolerance_s=tol, buckets_per_tolerance=rng.choice([1, 2, 4])).collect()}
+           for r in next_match_inline(df, key="k", ts="t", row_id="id", is_left=F.col("id").startswith("L"),
+                                      is_right=F.col("id").startswith("R"), tolerance_s=tol,
+                                      buckets_per_tolerance=rng.choice([1, 2, 4])).collect() if r.id.startswith("L")}
     assert got == brute_next_match(lefts, rights, tol)
 
 

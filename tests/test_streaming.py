@@ -15,7 +15,7 @@ from gridlens.streaming import alarms as alarm_stream
 from gridlens.sources.feeds import decode_events
 from gridlens import jobs
 from gridlens.config import DEFAULT_RULES
-from gridlens.schemas import RAW_PARTITIONS
+from gridlens.schemas import ENVELOPE_SCHEMA, RAW_PARTITIONS
 from gridlens.streaming.ingest import ingest_stream
 
 # Small batch caps, so that the smallest sample spans several micro-batches.
@@ -163,3 +163,36 @@ def test_gold_tables_are_rebuilt_only_for_new_messages(spark, sample_dir, tmp_pa
     assert (total(), total(), versions()) == (3, 3, [1])
     failures(3, 5).write.mode("append").parquet(feed)
     assert (total(), total(), versions()) == (5, 5, [1, 2])
+
+
+def test_feeds_come_from_kafka_where_the_session_names_brokers(spark, sample_dir, tmp_path, monkeypatch):
+    """No broker runs here: the reader's calls are noted, and an empty feed stands for the topic."""
+    from pyspark.sql.streaming.readwriter import DataStreamReader
+    asked = {}
+    monkeypatch.setattr(DataStreamReader, "format", lambda self, source: asked.update(format=source) or self)
+    monkeypatch.setattr(DataStreamReader, "options", lambda self, **options: asked.update(options) or self)
+    monkeypatch.setattr(DataStreamReader, "load", lambda self: spark.createDataFrame([], ENVELOPE_SCHEMA))
+    settings = {"subscribe": "grid.events.v1", "kafka.bootstrap.servers": "broker:9092"}
+    lake = fresh_lake(spark, sample_dir, tmp_path, "kafka")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(f"spark.gridlens.grid_event_feed.{name}", value)
+        lake.feed_stream(EVENT_FEED)
+    finally:
+        for name in settings:
+            spark.conf.unset(f"spark.gridlens.grid_event_feed.{name}")
+    assert asked == {"format": "kafka", "startingOffsets": "earliest", "failOnDataLoss": "false",
+                     "maxOffsetsPerTrigger": "40", **settings}
+    assert not lake.store.fs.exists(lake.store.root)
+
+
+def test_upsert_job_lands_and_merges_what_is_new(spark, sample_dir, tmp_path):
+    lake = fresh_lake(spark, sample_dir, tmp_path, "upsert")
+    lake.ingest(EVENT_FEED, stop_after_batches=1)
+    first = lake.build_curated_events().count()
+    rows = lambda table: sorted((tuple(r) for r in table.drop("silver_processado_em").collect()), key=repr)
+    merged = rows(jobs.merge_new_events_into_curated(spark, sample_dir, lake))
+    assert len(merged) > first
+    assert rows(jobs.merge_new_events_into_curated(spark, sample_dir, lake)) == merged
+    assert lake.store._versions("curated", "grid_events") == [1, 2]
+    assert rows(lake.build_curated_events()) == merged
