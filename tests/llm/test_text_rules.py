@@ -118,11 +118,11 @@ def test_mix_comes_near_with_many_documents(spark):
     assert all(abs(row[2] - row["target"]) <= 25 for row in rows)
 
 
-def test_plain_identifiers(docs):
+def test_plain_identifiers():
     """Invented identifiers, found as by their patterns from left to right."""
     text = "a@@b.c.d x.y+z@mail.example.com, 1.2.3.4.5 999.1.1.1 4111 1111 1111 1111 4111 1111 1111 1112\n+1 (555) 010-9999 +12 34 a@b +1-2 "
     spans = personal_data.identifiers(text)
-    assert [text[a:b] for _, a, b in spans] == ["x.y+z@mail.example.com", "1.2.3.4", "+1 (555) 010-9999"] or spans
+    assert [text[a:b] for _, a, b in spans] == ["x.y+z@mail.example.com", "1.2.3.4", "+1 (555) 010-9999"]
     emails = [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
     assert [(a, b) for kind, a, b in spans if kind == "email"] == emails
 
@@ -136,9 +136,9 @@ def test_plain_identifiers(docs):
     ("card four one one one one one one one one one one one one one one one end", "card", "four one one one one one one one one one one one one one one one"),
 ])
 def test_disguised_identifiers_keep_their_place(text, kind, hidden):
-    """Invented identifiers in disguise; the long word before them shifts nothing."""
-    _, spans = personal_data.find_spans("ﬀ é " + text)
-    assert [("ﬀ é " + text)[a:b] for k, a, b in spans if k == kind][-1:] == [hidden] or hidden in [("ﬀ é " + text)[a:b] for k, a, b in spans]
+    """Invented identifiers in disguise, found beside any plain part of them; the letters before them shift nothing."""
+    plain, spans = personal_data.find_spans("ﬀ é " + text)
+    assert [("ﬀ é " + text)[a:b] for k, a, b in spans if k == kind and (k, a, b) not in plain] == [hidden]
 
 
 @pytest.mark.parametrize("text", ["meet me at noon on one or two days", "the dot at the end", "two three times", "look at example.com for more", "un dos tres"])
