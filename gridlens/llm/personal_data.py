@@ -36,12 +36,23 @@ DIGIT_WORDS = {
     "zéro": "0", "un": "1", "deux": "2", "trois": "3", "quatre": "4", "cinq": "5", "sept": "7", "huit": "8", "neuf": "9",
     "cero": "0", "uno": "1", "dos": "2", "tres": "3", "cuatro": "4", "cinco": "5", "seis": "6", "siete": "7", "ocho": "8", "nueve": "9",
 }
-ONE_DIGIT = r"(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + r"|[0-9])"
+DIGIT_WORD = r"(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + r")"
 DOT_WORD = r"(?:dot|punkt|point|punto)"
-#: A run of spelled digits, some of which may be written as digits; "plus" and "dot" belong to phone numbers and addresses.
-SPELLED = re.compile(rf"\b(?:plus[ -]+)?{ONE_DIGIT}(?:(?:[ ,-]+|[ ]+{DOT_WORD}[ ]+){ONE_DIGIT}){{3,}}\b", re.IGNORECASE)
-SPELLED_PART = re.compile(rf"plus|{DOT_WORD}|{ONE_DIGIT}", re.IGNORECASE)
-FIRST_WORDS = re.compile(r"\b(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + r")[ ,-]+" + ONE_DIGIT + r"\b", re.IGNORECASE)
+#: A run of numbers, each a digit word or a group of digits, joined by the signs that may stand inside an identifier; commas join single digits only.
+NUMBER = rf"(?:{DIGIT_WORD}|[0-9]++)\b"
+JOINT = rf"(?:[ ]+{DOT_WORD}[ ]+|\.|[ ()-]+|(?<![0-9][0-9])[ -]*,[ ,-]*(?=(?:{DIGIT_WORD}|[0-9])\b))"
+SPELLED = re.compile(rf"(?:\bplus[ -]+|\+|\b){NUMBER}(?:{JOINT}{NUMBER})*", re.IGNORECASE)
+SPELLED_PART = re.compile(rf"(plus)[ -]+|[ ]+({DOT_WORD})[ ]+|({DIGIT_WORD})|[ ,()-]+", re.IGNORECASE)
+#: A digit word or a written plus beside another number; texts without one hold no spelled digits worth a closer look.
+WORD_FIRST = re.compile(rf"\b(?:plus|{DIGIT_WORD})[ ,.()-]+(?:{DIGIT_WORD}\b|[0-9])", re.IGNORECASE)
+WORD_LAST = re.compile(rf"[0-9][ ,.()-]+{DIGIT_WORD}\b", re.IGNORECASE)
+#: A digit word beside another single digit, as in numbers that are read out.
+READ_OUT = re.compile(rf"\b(?:{DIGIT_WORD}[ ,()-]+(?:{DIGIT_WORD}|[0-9])|[0-9][ ,()-]+{DIGIT_WORD})\b", re.IGNORECASE)
+#: Digit words that often begin a sentence or its subject.
+ARTICLES = frozenset(("one", "un", "uno", "oh", "null"))
+#: An IP address whose digits may stand apart.
+OCTET = r"(?:2 ?5 ?[0-5]|2 ?[0-4] ?[0-9]|[01] ?[0-9] ?[0-9]|[0-9] ?[0-9]|[0-9])"
+SPACED_IP = re.compile(rf"(?<![0-9.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?[0-9])")
 BRACKETED = re.compile(rf"\s*(?:[\[({{<]\s*(at|@|{DOT_WORD}|\.)\s*[\])}}>])\s*", re.IGNORECASE)
 #: "at" without brackets counts only where a written "dot" follows the next word.
 SPOKEN = re.compile(rf"(?<=[A-Za-z0-9])\s+at\s+[A-Za-z0-9-]+(?:(?:\s+{DOT_WORD}\s+|\.)[A-Za-z0-9-]+)*\s+{DOT_WORD}\s+[A-Za-z0-9-]+", re.IGNORECASE)
@@ -88,15 +99,23 @@ class Rewritten:
     def __init__(self, text: str):
         self.text, self.starts, self.ends = text, list(range(len(text))), list(range(1, len(text) + 1))
 
-    def replace(self, pattern: re.Pattern, by: Callable[[re.Match], str]) -> None:
-        """Replace every match; each new character stands for all the source that the match came from."""
+    def replace(self, pattern: re.Pattern, by: Callable[[re.Match], str | Rewritten], start: int = 0, end: int | None = None) -> None:
+        """Replace every match from ``start`` to ``end``; each new character stands for all the source that the match came from.
+
+        Where ``by`` gives a rewritten match, its characters keep the places that they have in it.
+        """
         texts, starts, ends, last = [], [], [], 0
-        for match in pattern.finditer(self.text):
+        for match in pattern.finditer(self.text, start, len(self.text) if end is None else end):
             a, b = match.span()
             new = by(match)
+            if isinstance(new, str):
+                own = [self.starts[a]] * len(new), [self.ends[b - 1]] * len(new)
+            else:
+                own = [self.starts[a + i] for i in new.starts], [self.ends[a + i - 1] for i in new.ends]
+                new = new.text
             texts += [self.text[last:a], new]
-            starts += self.starts[last:a] + [self.starts[a]] * len(new)
-            ends += self.ends[last:a] + [self.ends[b - 1]] * len(new)
+            starts += self.starts[last:a] + own[0]
+            ends += self.ends[last:a] + own[1]
             last = b
         if last:
             self.text = "".join([*texts, self.text[last:]])
@@ -111,11 +130,48 @@ def sign(word: str) -> str:
     return "@" if word.lower() in ("at", "@") else "."
 
 
-def spelled(run: str) -> str:
-    """Spelled digits as digits. Without a plus, a run as long as a phone number is read as one, if it isn't a card."""
-    parts = [p.lower() for p in SPELLED_PART.findall(run)]
-    digits = "".join("+" if p == "plus" else DIGIT_WORDS.get(p, p if p.isdigit() else ".") for p in parts)
-    return f"+{digits}" if digits.isdigit() and 9 <= len(digits) <= 15 and not is_card(digits) else digits
+def may_identify(run: str) -> bool:
+    """Whether a run of numbers has words in it, and digits enough for a phone number or dots enough for an IP address."""
+    if run.isascii() and not re.search("[A-Za-z]", run):
+        return False
+    parts = [m.lastindex for m in SPELLED_PART.finditer(run)]
+    return len(DIGIT.findall(run)) + parts.count(3) >= 9 or run.count(".") + parts.count(2) >= 3
+
+
+def written_openly(run: str) -> tuple[int, int] | None:
+    """Place of a card or phone number in a run that is whole without the words beside it."""
+    for card in CARD.finditer(run):
+        if is_card(re.sub(r"[ -]", "", card[0])):
+            return card.span()
+    if phone := PHONE.match(run):
+        n = len(DIGIT.findall(phone[0]))
+        # Numbers of the country code 1 have eleven digits; others vary, so there only an article is told from a last digit.
+        if n == 11 if run[1] == "1" else 9 <= n <= 15 and run[phone.end():].strip(" ()-").lower() in ARTICLES:
+            return phone.span()
+    return None
+
+
+def spelled(run: str) -> Rewritten:
+    """A run with its words as digits and signs. Without a plus, one read out that is as long as a phone number is taken for one, if it isn't a card."""
+    now = Rewritten(run)
+    if not may_identify(run):
+        return now
+    if whole := written_openly(run):
+        now.replace(SPELLED, lambda m: spelled(m[0]), whole[1])
+        now.replace(SPELLED, lambda m: spelled(m[0]), 0, whole[0])
+        return now
+    now.replace(SPELLED_PART, lambda m: "+" if m[1] else "." if m[2] else DIGIT_WORDS.get(m[3].lower(), m[3]) if m[3] else " ")
+    # An address that is written openly has its digits together already; a number before it is not part of it.
+    openly = lambda m: IP.search(run, now.starts[m.start()], now.ends[m.end() - 1])
+    now.replace(SPACED_IP, lambda m: Rewritten(m[0]) if openly(m) else m[0].replace(" ", ""))
+    if now.text.replace(" ", "").isdigit() and READ_OUT.search(run):
+        # A group of digits before the digits read out belongs to them only where they are too few.
+        for start in (re.search(r"\b[0-9]\b", now.text).start(), 0):
+            digits = now.text[start:].replace(" ", "")
+            if 9 <= len(digits) <= 15 and not is_card(now.text.replace(" ", "")):
+                now.replace(re.compile("[0-9]"), lambda m: "+" + m[0] if m.start() == start else m[0], start)
+                break
+    return now
 
 
 def disguised(text: str) -> list[Span]:
@@ -123,14 +179,14 @@ def disguised(text: str) -> list[Span]:
     low = text if text.islower() else text.lower()
     glyphs = not text.isascii() and GLYPHS.search(text)
     written = any(s in low for s in (" dot ", " punkt ", " point ", " punto ")) or BRACKETED.search(text)
-    digits = FIRST_WORDS.search(text) and SPELLED.search(text)
+    digits = (WORD_FIRST.search(text) or WORD_LAST.search(text)) and any(may_identify(m[0]) for m in SPELLED.finditer(text))
     if not (glyphs or written or digits):
         return []
     now = Rewritten(text)
     if glyphs:
         now.replace(GLYPHS, lambda m: LOOK_ALIKES[m[0]])
-    now.replace(SPELLED, lambda m: spelled(m[0]) if re.search("[A-Za-z]", m[0]) else m[0])
     now.replace(BRACKETED, lambda m: sign(m[1]))
+    now.replace(SPELLED, lambda m: spelled(m[0]))
     spoken = {m.start() + part.start() for m in SPOKEN.finditer(now.text) for part in SPOKEN_PART.finditer(m[0])}
     now.replace(SPOKEN_PART, lambda m: sign(m[1]) if m.start() in spoken else m[0])
     return [now.source(s) for s in identifiers(now.text)]

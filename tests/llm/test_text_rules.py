@@ -134,6 +134,17 @@ def test_plain_identifiers():
     ("call plus one five five five oh one two three four five six now", "phone", "plus one five five five oh one two three four five six"),
     ("host one nine two dot one six eight dot one dot seven up", "ip", "one nine two dot one six eight dot one dot seven"),
     ("card four one one one one one one one one one one one one one one one end", "card", "four one one one one one one one one one one one one one one one"),
+    ("host 192 dot 168 dot 0 dot 1 up", "ip", "192 dot 168 dot 0 dot 1"),
+    ("port 8080 one nine two dot 168 dot 0 dot one up", "ip", "one nine two dot 168 dot 0 dot one"),
+    ("host 19 two.168.zero.1 up", "ip", "19 two.168.zero.1"),
+    ("host one nine two [dot] 168 [dot] 0 [dot] 1 up", "ip", "one nine two [dot] 168 [dot] 0 [dot] 1"),
+    ("call +1 415 five five five 2671 now", "phone", "+1 415 five five five 2671"),
+    ("call plus 1 (415) 555-two six seven one now", "phone", "plus 1 (415) 555-two six seven one"),
+    ("call 415 five five five 2671 now", "phone", "415 five five five 2671"),
+    ("on 20240101 five five five oh one two three four five six, 24 hours", "phone", "five five five oh one two three four five six"),
+    ("call plus 1 415 555 2671 now", "phone", "plus 1 415 555 2671"),
+    ("call +1 415 555 267 one now", "phone", "+1 415 555 267 one"),
+    ("card 4111 one one one one 1111-1111 end", "card", "4111 one one one one 1111-1111"),
 ])
 def test_disguised_identifiers_keep_their_place(text, kind, hidden):
     """Invented identifiers in disguise, found beside any plain part of them; the letters before them shift nothing."""
@@ -141,7 +152,14 @@ def test_disguised_identifiers_keep_their_place(text, kind, hidden):
     assert [("ﬀ é " + text)[a:b] for k, a, b in spans if k == kind and (k, a, b) not in plain] == [hidden]
 
 
-@pytest.mark.parametrize("text", ["meet me at noon on one or two days", "the dot at the end", "two three times", "look at example.com for more", "un dos tres"])
+@pytest.mark.parametrize("text", ["+1 (555) 010-9999 Un homme", "+44 20 7946 0958 one of", "one 4111 1111 1111 1111 one", "node two 10.0.0.2 up"])
+def test_words_beside_plain_identifiers_are_no_part_of_them(text):
+    """Invented identifiers."""
+    plain, spans = personal_data.find_spans(text)
+    assert len(plain) == 1 and spans == plain
+
+
+@pytest.mark.parametrize("text", ["meet me at noon on one or two days", "the dot at the end", "two three times", "look at example.com for more", "un dos tres", "from 2019 and 2020 one 2021 2022"])
 def test_clean_text_has_no_personal_data(text):
     assert personal_data.find_spans(text) == ([], [])
 
