@@ -57,6 +57,8 @@ BRACKETED = re.compile(rf"\s*(?:[\[({{<]\s*(at|@|{DOT_WORD}|\.)\s*[\])}}>])\s*",
 #: "at" without brackets counts only where a written "dot" follows the next word.
 SPOKEN = re.compile(rf"(?<=[A-Za-z0-9])\s+at\s+[A-Za-z0-9-]+(?:(?:\s+{DOT_WORD}\s+|\.)[A-Za-z0-9-]+)*\s+{DOT_WORD}\s+[A-Za-z0-9-]+", re.IGNORECASE)
 SPOKEN_PART = re.compile(rf"\s+(at|{DOT_WORD})\s+", re.IGNORECASE)
+#: After a sign in brackets, written dots count without a written "at".
+SPOKEN_DOMAIN = re.compile(rf"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*(?:\s+{DOT_WORD}\s+[A-Za-z0-9-]+)+", re.IGNORECASE)
 
 
 def luhn(digits: str) -> bool:
@@ -130,6 +132,28 @@ def sign(word: str) -> str:
     return "@" if word.lower() in ("at", "@") else "."
 
 
+def spoken_parts(now: Rewritten) -> set[int]:
+    """Where the written "at" and "dot" of addresses start, on both sides of the sign."""
+    text = now.text
+    matches = list(SPOKEN.finditer(text))
+    signs = {m.start() for m in matches}
+    bracketed = {i for i, c in enumerate(text) if c == "@" and now.ends[i] - now.starts[i] > 1} if "@" in text else set()
+    matches += [m for m in SPOKEN_DOMAIN.finditer(text) if m.start() in bracketed]
+    found = {m.start() + part.start() for m in matches for part in SPOKEN_PART.finditer(m[0])}
+    if signs := signs | bracketed:
+        dots = {m.end(): m.start() for m in SPOKEN_PART.finditer(text) if m[1].lower() != "at"}
+        for at in signs:
+            # Words before the sign belong to the address as far as written dots join them.
+            while at is not None:
+                word = at
+                while word and text[word - 1] in LOCAL:
+                    word -= 1
+                at = dots.get(word) if word < at else None
+                if at is not None:
+                    found.add(at)
+    return found
+
+
 def may_identify(run: str) -> bool:
     """Whether a run of numbers has words in it, and digits enough for a phone number or dots enough for an IP address."""
     if run.isascii() and not re.search("[A-Za-z]", run):
@@ -187,7 +211,7 @@ def disguised(text: str) -> list[Span]:
         now.replace(GLYPHS, lambda m: LOOK_ALIKES[m[0]])
     now.replace(BRACKETED, lambda m: sign(m[1]))
     now.replace(SPELLED, lambda m: spelled(m[0]))
-    spoken = {m.start() + part.start() for m in SPOKEN.finditer(now.text) for part in SPOKEN_PART.finditer(m[0])}
+    spoken = spoken_parts(now)
     now.replace(SPOKEN_PART, lambda m: sign(m[1]) if m.start() in spoken else m[0])
     return [now.source(s) for s in identifiers(now.text)]
 

@@ -130,6 +130,10 @@ def test_plain_identifiers():
 @pytest.mark.parametrize(("text", "kind", "hidden"), [
     ("write to john [at] example [dot] com today", "email", "john [at] example [dot] com"),
     ("write to john at example dot com today", "email", "john at example dot com"),
+    ("write to john dot doe at example dot com today", "email", "john dot doe at example dot com"),
+    ("write to j dot r dot doe_1 at mail dot example dot com today", "email", "j dot r dot doe_1 at mail dot example dot com"),
+    ("write to john dot doe [at] example dot com today", "email", "john dot doe [at] example dot com"),
+    ("write to john dot doe (at) example.com today", "email", "john dot doe (at) example.com"),
     ("mail jоhn@example.com", "email", "jоhn@example.com"),
     ("call plus one five five five oh one two three four five six now", "phone", "plus one five five five oh one two three four five six"),
     ("host one nine two dot one six eight dot one dot seven up", "ip", "one nine two dot one six eight dot one dot seven"),
