@@ -44,13 +44,15 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 20, scale: float =
 
     ``is_query`` picks the queries by ``vec_id``. Ties go to the smaller id; a query with fewer
     candidates gets them all. Scores are whole numbers and exact below 2**53. Missing components of
-    shorter vectors count as zero. Rows that share an id are one another's own and not compared.
+    shorter vectors count as zero. Rows that share an id are one another's own and not compared; they
+    ask once and are found once, with the highest score among them.
     """
     spark = vectors.sparkSession
     rows = whole_vectors(vectors, scale, id_column, vector_column)
     n, width = rows.agg(F.count("*"), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
     width = max(width, 1)
     few = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(int(min(MOST_PIVOTS, max(4, n ** 0.5 / 4)))).collect()
+    few = list({row["vec_id"]: row for row in few}.values())
     pivots = np.zeros((len(few), width))
     for i, row in enumerate(few):
         pivots[i, :len(row["v"])] = row["v"]
@@ -74,8 +76,12 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 20, scale: float =
     placed = stored(rows.select(F.col("vec_id").cast("long"), "v", F.coalesce(is_query, F.lit(False)).alias("asks"))
                     .mapInArrow(assign, "vec_id long, v binary, cell int, far double, asks boolean"), "cells")
     size, radius = np.zeros(len(few)), np.zeros(len(few))
-    for row in placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("far").alias("far")).collect():
-        size[row["cell"]], radius[row["cell"]] = row["n"], row["far"]
+    # An id counts in one cell only, so that k results to beat are k different ones.
+    ids = placed.groupBy("vec_id").agg(F.min("cell").alias("cell"))
+    for row in ids.groupBy("cell").agg(F.count("*").alias("n")).collect():
+        size[row["cell"]] = row["n"]
+    for row in placed.groupBy("cell").agg(F.max("far").alias("far")).collect():
+        radius[row["cell"]] = row["far"]
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """By query cell: the highest score with each pivot, the longest query, and the least k-th score."""
@@ -116,10 +122,13 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 20, scale: float =
         out = []
         if len(asked) and len(given):
             given = given.sort_values("vec_id")
-            ids, data = given["vec_id"].to_numpy(), unpack(given["v"], width)
+            data = unpack(given["v"], width)
+            ids, first = np.unique(given["vec_id"].to_numpy(), return_index=True)
             for at in range(0, len(asked), 256):
                 some = asked.iloc[at:at + 256]
                 scores = unpack(some["v"], width) @ data.T
+                if len(ids) < len(data):
+                    scores = np.maximum.reduceat(scores, first, 1)
                 own = some["vec_id"].to_numpy()
                 scores[own[:, None] == ids] = -np.inf
                 few = min(k, len(ids))
@@ -132,14 +141,19 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 20, scale: float =
                     out.append(pd.DataFrame({"query_id": query, "vec_id": ids[take], "score": line[take].astype(np.int64)}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
-    n_asked = placed.where("asks").count()
+    queries = placed.where("asks")
+    n_asked, n_ids = queries.agg(F.count("*"), F.count_distinct("vec_id")).first()
+    if n_ids < n_asked:
+        queries = queries.dropDuplicates(["vec_id", "v"])
     parts, turns = -(-n // BLOCK_VECTORS), max(1, -(-n_asked // BLOCK_QUERIES))
     spread = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     part, turn = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"), F.pmod(F.xxhash64("vec_id"), F.lit(turns)).cast("int")
-    asked = placed.where("asks").select("vec_id", "v", F.col("cell").alias("group"), turn.alias("turn"), spread(parts).alias("part"))
+    asked = queries.select("vec_id", "v", F.col("cell").alias("group"), turn.alias("turn"), spread(parts).alias("part"))
     given = (placed.mapInArrow(replicate, "vec_id long, v binary, group int")
              .select("vec_id", "v", "group", part.alias("part"), spread(turns).alias("turn")))
     keys = ["group", "part", "turn"]
     found = asked.groupBy(*keys).cogroup(given.groupBy(*keys)).applyInPandas(solve, "query_id long, vec_id long, score long")
+    if n_ids < n_asked:
+        found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -106,6 +106,24 @@ def test_top_scores(spark, monkeypatch):
     assert top_scores.top_scores(frame.where("vec_id < 0"), F.col("vec_id") == 0).count() == 0
 
 
+@pytest.mark.parametrize("copies", [2, 9])
+def test_repeated_ids_ask_once_and_are_found_once(spark, copies):
+    """Repeated rows of queries and of others, and ids with two vectors."""
+    rng = np.random.default_rng(copies)
+    rows = [(i, rng.integers(-9, 9, 4).astype(float).tolist()) for i in range(300)]
+    rows += [row for row in rows if row[0] % 20 == 0 or row[0] % 7 == 0] * (copies - 1)
+    rows += [(i, rng.integers(-9, 9, 4).astype(float).tolist()) for i in (20, 40, 41, 42)]
+    expected = []
+    for q in range(0, 300, 20):
+        best = defaultdict(lambda: float("-inf"))
+        for i, v in rows:
+            for own in (own for j, own in rows if j == q != i):
+                best[i] = max(best[i], int(np.dot(own, v)))
+        expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(sorted((-s, i) for i, s in best.items())[:10], 1)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, top_scores.top_scores(frame, F.col("vec_id") % 20 == 0, k=10, scale=1).collect())) == sorted(expected)
+
+
 def test_ordinal_model_orders_grades():
     """Grades drawn from a known position on the line are found again on rows not learnt from."""
     rng = np.random.default_rng(0)
