@@ -20,7 +20,7 @@ from gridlens.llm.storage import stored
 
 def good_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return docs.where(quality.verdict(F.col("text"))["kept"])
+    return docs.where(quality.verdict(F.col("text"), lang=F.col("lang"))["kept"])
 
 
 def unique_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

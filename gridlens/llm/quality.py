@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from gridlens.llm.mixing import BLANKS
 
+#: Languages of the stop words.
+LISTED = ("en", "de", "fr", "es")
 #: Frequent short words of English, German, French and Spanish.
 STOP_WORDS = (
     "the of and to in is that for it with as was on are be by at from or an "
@@ -26,11 +28,15 @@ STOP_WORDS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """A document passes if ``measure`` lies between ``least`` and ``most``; an absent limit is open."""
+    """A document passes if ``measure`` lies between ``least`` and ``most``; an absent limit is open.
+
+    A rule with ``listed_only`` holds for texts in the languages of the stop words only.
+    """
 
     measure: str
     least: float | None = None
     most: float | None = None
+    listed_only: bool = False
 
 
 #: Documents below these are rejected outright.
@@ -41,7 +47,7 @@ BASE_RULES = (
 RULES = (
     Rule("mean_word_chars", least=2, most=15),
     Rule("symbols_per_word", most=0.1),
-    Rule("stop_word_share", least=0.02),
+    Rule("stop_word_share", least=0.02, listed_only=True),
     Rule("dup_line_share", most=0.5),
 )
 
@@ -84,17 +90,30 @@ def counts(text: Column) -> Column:
                     F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"))
 
 
-def passes(measures: Column, rules: Sequence[Rule]) -> Column:
-    """Whether a struct of measures meets all rules: the table of thresholds as one expression."""
-    tests = [measures[r.measure] >= r.least for r in rules if r.least is not None]
-    tests += [measures[r.measure] <= r.most for r in rules if r.most is not None]
-    return reduce(Column.__and__, tests, F.lit(True))
+def unlisted(text: Column, lang: Column | None) -> Column:
+    """Whether a text is in none of the listed languages: by its language code if it has one, or as most letters aren't Latin."""
+    latin, other = (F.length(F.regexp_replace(text, rest, "")) for rest in (r"[^\p{IsLatin}]+", r"[\P{L}\p{IsLatin}]+"))
+    if lang is None:
+        return other > latin
+    code = F.lower(F.substring_index(F.translate(F.trim(lang), "_", "-"), "-", 1))
+    return F.coalesce((code != "") & ~code.isin(*LISTED), F.lit(False)) | (other > latin)
+
+
+def passes(measures: Column, rules: Sequence[Rule], exempt: Column) -> Column:
+    """Whether a struct of measures meets all rules: the table of thresholds as one expression.
+
+    ``exempt`` says where rules for listed languages don't hold; it is computed only where one is broken.
+    """
+    tests = [(r, measures[r.measure] >= r.least) for r in rules if r.least is not None]
+    tests += [(r, measures[r.measure] <= r.most) for r in rules if r.most is not None]
+    return reduce(Column.__and__, [test | exempt if r.listed_only else test for r, test in tests], F.lit(True))
 
 
-def verdict(text: Column, base_rules: Sequence[Rule] = BASE_RULES, rules: Sequence[Rule] = RULES) -> Column:
+def verdict(text: Column, base_rules: Sequence[Rule] = BASE_RULES, rules: Sequence[Rule] = RULES, lang: Column | None = None) -> Column:
     """A struct of a text's counts, shares, ``base_failed`` and ``kept``, as one expression that counts once.
 
     A null or wordless text has counts and shares of zero, and fails the least number of words.
+    Without a language code in ``lang``, a text in Latin letters is taken to be in a listed language.
     """
     named = lambda c: {**{n: c["w"][n] for n in ("n_words", "word_chars", "n_repeat_words", "n_stop_words")},
                        **{n: c["l"][n] for n in ("n_lines", "n_dup_lines")}, "n_symbols": c["n_symbols"]}
@@ -112,14 +131,19 @@ def verdict(text: Column, base_rules: Sequence[Rule] = BASE_RULES, rules: Sequen
         return F.struct(*(value.alias(name) for name, value in (n | shares).items()))
 
     def judged(m: Column) -> Column:
-        base = passes(m, base_rules)
-        return F.struct(m.alias("measures"), (~base).alias("base_failed"), (base & passes(m, rules)).alias("kept"))
+        exempt = unlisted(F.coalesce(text, F.lit("")), lang)
+        base = passes(m, base_rules, exempt)
+        return F.struct(m.alias("measures"), (~base).alias("base_failed"), (base & passes(m, rules, exempt)).alias("kept"))
 
     return let(let(counts(F.coalesce(text, F.lit(""))), measures), judged)
 
 
 def judge_quality(docs: DataFrame, base_rules: Sequence[Rule] = BASE_RULES, rules: Sequence[Rule] = RULES,
-                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: its id and all that ``verdict`` says. Repeated rows are judged alike; other columns are not carried along."""
-    judged = docs.select(F.col(id_column), verdict(F.col(text_column), base_rules, rules).alias("v"))
+                  id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> DataFrame:
+    """One row per document: its id and all that ``verdict`` says. Repeated rows are judged alike; other columns are not carried along.
+
+    The column of language codes may be missing.
+    """
+    lang = F.col(lang_column) if lang_column in docs.columns else None
+    judged = docs.select(F.col(id_column), verdict(F.col(text_column), base_rules, rules, lang).alias("v"))
     return judged.select(id_column, "v.measures.*", "v.base_failed", "v.kept")

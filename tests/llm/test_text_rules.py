@@ -42,6 +42,15 @@ def test_quality_rules_are_a_table(spark):
     assert kept([quality.Rule("n_symbols", most=0)]) == [True, False, True]
 
 
+def test_stop_words_count_only_in_their_languages(spark):
+    """Made-up prose without any listed stop word."""
+    russian, greek, polish = (" ".join(f"{a}{chr(ord(a[0]) + i % 20)} {b}{i}" for i in range(40)) for a, b in (("река", "течёт"), ("ποτάμι", "κυλά"), ("rzeka", "płynie")))
+    texts = [(russian, None), (greek, "el"), (russian, "en"), (polish, "pl"), (polish, "en-GB"), (polish, None), (russian.replace(" ", " | "), "ru"), ("12 345 " * 9 + polish, "")]
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = [r["kept"] for r in quality.judge_quality(docs).orderBy("doc_id").collect()]
+    assert kept == [True, True, True, True, False, False, False, False]
+
+
 @pytest.mark.parametrize("min_docs", [2, 3])
 def test_repeated_lines(docs, rows, min_docs):
     holders = defaultdict(set)
