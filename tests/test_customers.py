@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import envelope, utc
+from feedsamples import envelope, utc
 from pyspark.sql import functions as F
 
 from gridlens.plans import continuity, customers, forecast

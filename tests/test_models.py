@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import DATA_DIR
+from feedsamples import DATA_DIR
 from gridlens import jobs
 from gridlens.jobs import Inputs
 from gridlens.plans.fraud_model import fit_fraud_flag_model

@@ -11,7 +11,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import envelope, utc
+from feedsamples import envelope, utc
 from gridlens.plans import continuity, events, health, losses, readings
 from gridlens.sources.feeds import decode_events, decode_readings
 

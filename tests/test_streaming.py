@@ -7,7 +7,7 @@ import json
 import os
 
 import pytest
-from conftest import envelope, utc
+from feedsamples import envelope, utc
 from pyspark.sql import functions as F
 
 from gridlens.plans.lake import EVENT_FEED, READING_FEED, GridLake

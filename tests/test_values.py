@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import envelope, utc
+from feedsamples import envelope, utc
 from pyspark.sql import functions as F
 
 from gridlens.config import Rules
