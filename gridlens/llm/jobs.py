@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import bpe, line_dedup, mixing, personal_data, quality, simhash, token_counts, token_files, top_scores, toxicity
-from gridlens.llm.storage import shared_folder
+from gridlens.llm import (bpe, chat, divergence, line_dedup, mixing, personal_data, quality, resampling, simhash, token_counts, token_files,
+                          top_scores, toxicity)
+from gridlens.llm.storage import shared_folder, stored
 
 #: Context length of the model that token counts are checked against.
 MOST_TOKENS = 2048
@@ -93,3 +94,22 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, and whether it is over the model's context length."""
     counts = token_counts.count_tokens(documents(spark, folder), vocabulary(), shared_folder(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > MOST_TOKENS)
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the twentieth of all documents that most resembles the benchmark texts; every document's weight, score and rank."""
+    return resampling.resample(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), percent=5, min_words=20, seed=42)
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words are from those of the other sources in its language, and the words that set it apart."""
+    return divergence.source_divergences(documents(spark, folder), min_docs=10, best=10)
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Write conversations as training examples, read them back, and digest each one's turns and the text trained on."""
+    read = chat.conversations_of(stored(chat.training_examples(conversations), "chat-examples"))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    trained = F.array_join("replies", "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), sha256(said).alias("turns_sha256"),
+                       F.length(trained).cast("long").alias("loss_chars"), sha256(trained).alias("loss_sha256"), F.col("chars").alias("formatted_chars"))
