@@ -151,6 +151,9 @@ class Rules:
     # Stream ingestion: largest number of messages in one micro-batch.
     max_events_per_batch: int = 5000
     max_readings_per_batch: int = 10000
+    # How long the topics keep messages, and how far deliveries may trail the latest one in a stream.
+    topic_retention_days: int = 7
+    max_delivery_skew: str = "10 minutes"
 
 
 DEFAULT_RULES = Rules()

@@ -28,7 +28,7 @@ from gridlens.plans.lake import EVENT_FEED, READING_FEED, GridLake
 from gridlens.sources.feeds import (GRID_EVENT_FEED, METER_READING_FEED, decode_events,
                                     decode_readings, feed_snapshot, read_table)
 from gridlens.streaming import alarms as alarm_stream
-from gridlens.streaming import live
+from gridlens.streaming import live, outages
 
 log = logging.getLogger("gridlens")
 
@@ -408,6 +408,23 @@ def stream_alarms(spark: SparkSession, source_dir: str) -> DataFrame:
     return alarm_stream.decode_alarms(spark.read.parquet(sink))
 
 
+def publish_alarms_once(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish one alarm for each severe event of the stream, however often it is delivered; returns the published messages."""
+    lake = GridLake(spark, source_dir)
+    sink = lake.store.path("raw", "alarm_messages_once")
+    alarm_stream.publish_alarms_once(lake.feed_stream(EVENT_FEED), sink, lake.store.checkpoint("publish_alarms_once"))
+    return alarm_stream.decode_alarms(spark.read.parquet(sink), alarm_stream.DELIVERY)
+
+
+def escalate_open_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pair outage starts and ends as they stream in, and escalate outages still open after six hours; each outage's state."""
+    lake = GridLake(spark, source_dir)
+    path = lake.store.path("gold", "outage_changes")
+    outages.follow_outages(decode_events(lake.feed_stream(EVENT_FEED)), path, lake.store.checkpoint("escalate_open_outages"))
+    now = lake.feed_snapshot(EVENT_FEED).agg(F.max("timestamp")).first()[0]
+    return outages.outages_as_of(spark.read.schema(outages.CHANGES).parquet(path), now)
+
+
 # ------------------------------------------------------------------- gold views
 
 

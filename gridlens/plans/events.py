@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import Optional
+from typing import Optional, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -137,8 +137,8 @@ def curate_events(raw: DataFrame, substations: DataFrame, rules: Rules = DEFAULT
 
 
 def derive_alarms(events: DataFrame, rules: Rules = DEFAULT_RULES,
-                  created_at: Optional[Column] = None) -> DataFrame:
-    """One alarm per event of alarm severity, in the 17-field alarm layout.
+                  created_at: Optional[Column] = None, carried: Sequence[str] = ()) -> DataFrame:
+    """One alarm per event of alarm severity, in the 17-field alarm layout, behind any ``carried`` columns.
 
     The alarm id is derived from the event id, so re-deriving never changes it.
     """
@@ -146,6 +146,7 @@ def derive_alarms(events: DataFrame, rules: Rules = DEFAULT_RULES,
         F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     sev = F.col("severidade")
     return events.filter(sev.isin(*rules.alarm_severities)).select(
+        *carried,
         F.concat(F.lit("ALM-"), F.col("evento_id")).alias("alarme_id"),
         F.concat(F.lit("ALARME_"), F.col("tipo_evento")).alias("tipo_alarme"),
         sev.alias("severidade"),

@@ -90,14 +90,20 @@ def stage_feed_files(snapshot: DataFrame, target_dir: str, max_messages: int) ->
     directory already holds an export, only deliveries that it lacks are added.
     """
     spark = snapshot.sparkSession
-    new = snapshot
-    if FileSystem(spark).exists(os.path.join(target_dir, "_SUCCESS")):
+    new, files = snapshot, FileSystem(spark)
+    before = files.file_times(target_dir)
+    if "_SUCCESS" in before:
         new = _not_yet_staged(snapshot, spark.read.schema(ENVELOPE_SCHEMA).parquet(target_dir))
         if new.isEmpty():
             return target_dir
     (new.repartitionByRange("timestamp", "partition", "offset")
      .sortWithinPartitions("timestamp", "partition", "offset")
      .write.mode("append").option("maxRecordsPerFile", max_messages).parquet(target_dir))
+    # Tasks finish in any order, and a stream reads files by their time of change.
+    added = {n: t for n, t in files.file_times(target_dir).items() if n.startswith("part-") and n not in before}
+    first = max([*added.values(), *(t + 1 for n, t in before.items() if n.startswith("part-"))], default=0)
+    for i, name in enumerate(sorted(added)):
+        files.set_time(os.path.join(target_dir, name), first + i)
     return target_dir
 
 
@@ -105,9 +111,18 @@ def _not_yet_staged(snapshot: DataFrame, staged: DataFrame) -> DataFrame:
     """Deliveries of ``snapshot`` that ``staged`` lacks, replayed copies included.
 
     A delivery is named by topic, partition and offset, and its copies are identical,
-    so counts tell how many are missing; only messages that miss some are looked at.
+    so counts tell how many are missing.  Single deliveries are counted only in topic
+    partitions that have more of them than were staged.
     """
     key = ["topic", "partition", "offset"]
+    counted = lambda df, name: df.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias(name))
+    grown = (counted(snapshot, "sent").join(counted(staged, "staged"), ["topic", "partition"], "left")
+             .filter(F.col("sent") > F.coalesce("staged", F.lit(0))).select("topic", "partition").collect())
+    # One row per topic partition.
+    lacking = F.lit(False)
+    for topic, partition in grown:
+        lacking |= (F.col("topic") == topic) & (F.col("partition") == partition)
+    snapshot, staged = snapshot.filter(lacking), staged.filter(lacking)
     there = staged.groupBy(*key).agg(F.count(F.lit(1)).alias("_staged"))
     missing = (snapshot.groupBy(*key).agg(F.count(F.lit(1)).alias("_sent")).join(there, key, "left")
                .withColumn("_missing", F.col("_sent") - F.coalesce("_staged", F.lit(0)))

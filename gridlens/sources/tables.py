@@ -40,6 +40,15 @@ class FileSystem:
         fs, p = self._fs(path)
         fs.mkdirs(p)
 
+    def file_times(self, path: str) -> dict[str, int]:
+        """Names of the files in a folder with their times of change, in milliseconds."""
+        fs, p = self._fs(path)
+        return {st.getPath().getName(): st.getModificationTime() for st in fs.listStatus(p) if st.isFile()} if fs.exists(p) else {}
+
+    def set_time(self, path: str, millis: int) -> None:
+        fs, p = self._fs(path)
+        fs.setTimes(p, millis, -1)
+
     def list_dirs(self, path: str) -> list[str]:
         fs, p = self._fs(path)
         if not fs.exists(p):
