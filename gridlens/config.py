@@ -65,6 +65,11 @@ class Rules:
     # or "interval", the consumption of the interval itself.
     register: str = "total"
 
+    # Missing intervals in a row that are estimated from their neighbours, and the score at which a
+    # meter's lower level counts as lasting (one meter in a hundred reaches it by chance).
+    most_estimated_intervals: int = 96
+    lasting_drop_score: float = 1.52
+
     # Consumption anomaly: a z-score at or above this saturates the score at 100.
     anomaly_z_cap: float = 3.0
     anomaly_bands: tuple = ((80, "ALTA"), (50, "MEDIA"), (20, "BAIXA"))

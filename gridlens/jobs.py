@@ -13,6 +13,7 @@ JSON parse.
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
 import logging
 import os
 import uuid
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT_RULES, Rules
-from gridlens.plans import continuity, customers, events, forecast, health, losses, network, quality, readings, reports
+from gridlens.plans import continuity, customers, events, forecast, health, losses, metering, network, quality, readings, reports, survival
 from gridlens.plans.lake import EVENT_FEED, READING_FEED, GridLake
 from gridlens.sources.feeds import (GRID_EVENT_FEED, METER_READING_FEED, decode_events,
                                     decode_readings, feed_snapshot, read_table)
@@ -690,6 +691,32 @@ def meters_to_inspect(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.meters_to_inspect(Inputs(spark, source_dir).latest_readings)
 
 
+def complete_meter_energy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each meter's daily energy with missing intervals estimated.  All gaps are stored as ``missing_intervals``."""
+    lake, latest = GridLake(spark, source_dir), Inputs(spark, source_dir).latest_readings
+    gaps = metering.missing_intervals(metering.known_intervals(latest), DEFAULT_RULES.most_estimated_intervals)
+    lake.store.replace(gaps.select("medidor_id", "inicio", "faltantes", "kwh_estimado"), "gold", "missing_intervals")
+    return metering.complete_energy(latest)
+
+
+def lasting_consumption_drops(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Meters whose consumption fell to a lasting lower level, and since when."""
+    return metering.lasting_drops(Inputs(spark, source_dir).latest_readings)
+
+
+def feeder_load_percentiles(spark: SparkSession, source_dir: str, since: Optional[dt.date] = None, until: Optional[dt.date] = None) -> DataFrame:
+    """Typical and peak demand and the voltage spread per feeder and hour, for any range of days, from stored daily summaries."""
+    store = GridLake(spark, source_dir).store
+    return metering.load_percentiles(store.replace(metering.load_summaries(Inputs(spark, source_dir).latest_readings), "gold", "feeder_load"), since, until)
+
+
+def equipment_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long equipment of each type and age runs without failing, units that haven't failed included."""
+    i = Inputs(spark, source_dir)
+    timed = i.latest_events.withColumn("ts_evento", events.parse_iso_utc(F.col("timestamp_evento")))
+    return survival.survival_curves(survival.equipment_spells(timed, i.table("equipment")))
+
+
 def outage_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Overlapping outages of a feeder merged into episodes, so that one outage counts once."""
     return continuity.outage_episodes(Inputs(spark, source_dir).curated_events)

@@ -16,7 +16,7 @@ OPEN_COLUMNS = {"_ingest_timestamp", "_batch_id", "silver_processado_em", "times
                 "descricao", "acao_recomendada", "alarme_id"}
 
 # Relations that only serve other statements.
-HELPERS = {"first_event_deliveries", "local_readings", "scored_events", "reading_deltas", "reading_scores", "reading_quality", "regulated_outages"}
+HELPERS = {"first_event_deliveries", "timed_readings", "local_readings", "scored_events", "reading_deltas", "reading_scores", "reading_quality", "regulated_outages"}
 JOBS = [n for n in available() if n not in HELPERS]
 SLOW = {"resume_ingest_after_stop"}
 
