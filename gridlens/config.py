@@ -153,6 +153,9 @@ class Rules:
     silver_version: str = "1.0.0"
     gold_version: str = "1.0.0"
 
+    # Alarms of a substation less than this apart belong to one burst.
+    burst_gap_min: int = 30
+
     # Stream ingestion: largest number of messages in one micro-batch.
     max_events_per_batch: int = 5000
     max_readings_per_batch: int = 10000

@@ -24,12 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT_RULES, Rules
-from gridlens.plans import continuity, customers, events, forecast, health, losses, metering, network, quality, readings, reports, survival
+from gridlens.plans import continuity, customers, events, forecast, health, losses, metering, network, quality, readings, reports, storms, survival
 from gridlens.plans.lake import EVENT_FEED, READING_FEED, GridLake
 from gridlens.sources.feeds import (GRID_EVENT_FEED, METER_READING_FEED, decode_events,
                                     decode_readings, feed_snapshot, read_table)
+from gridlens.sources.tables import workspace_root
 from gridlens.streaming import alarms as alarm_stream
-from gridlens.streaming import live, outages
+from gridlens.streaming import bursts, live, outages
 
 log = logging.getLogger("gridlens")
 
@@ -426,6 +427,14 @@ def escalate_open_outages(spark: SparkSession, source_dir: str) -> DataFrame:
     return outages.outages_as_of(spark.read.schema(outages.CHANGES).parquet(path), now)
 
 
+def alarm_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alarms that follow each other closely at a substation as bursts, after draining the event stream."""
+    lake = GridLake(spark, source_dir)
+    path = lake.store.path("gold", "alarm_burst_changes")
+    bursts.follow_bursts(decode_events(lake.feed_stream(EVENT_FEED)), path, lake.store.checkpoint("alarm_bursts"))
+    return bursts.current_bursts(spark.read.schema(bursts.CHANGES).parquet(path))
+
+
 # ------------------------------------------------------------------- gold views
 
 
@@ -717,6 +726,20 @@ def equipment_survival(spark: SparkSession, source_dir: str) -> DataFrame:
     return survival.survival_curves(survival.equipment_spells(timed, i.table("equipment")))
 
 
+def nearest_equipment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The equipment nearest to each meter, and whether both are on the same feeder."""
+    workspace_root(spark)
+    i = Inputs(spark, source_dir)
+    return network.nearest_equipment(i.latest_readings, i.table("equipment"))
+
+
+def weather_storms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weather outages near in time and place as storms, with the feeders and customers each one hit."""
+    workspace_root(spark)
+    i = Inputs(spark, source_dir)
+    return storms.weather_storms(storms.placed_outages(i.curated_events, i.table("equipment")))
+
+
 def outage_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Overlapping outages of a feeder merged into episodes, so that one outage counts once."""
     return continuity.outage_episodes(Inputs(spark, source_dir).curated_events)

@@ -7,6 +7,9 @@ from typing import Iterable, Optional
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridlens.functions.timeparts import parse_iso_utc
+from gridlens.operators.places import nearest
+
 
 def network_summary(substations: DataFrame, feeders: DataFrame, equipment: DataFrame) -> DataFrame:
     """One row: substations, feeders, equipment, customers served and the regions covered."""
@@ -44,3 +47,19 @@ def feeder_equipment(substations: DataFrame, feeders: DataFrame, equipment: Data
     j = f.join(e, f["id"] == e["_fid"], "left")
     return j.select("subestacao_id", F.col("id").alias("alimentador_id"), "tipo_area",
                     "equipamento_id", "tipo", "fabricante", "ano_fabricacao")
+
+
+def nearest_equipment(latest_readings: DataFrame, equipment: DataFrame) -> DataFrame:
+    """The equipment nearest to each meter's latest place, whatever its feeder, and whether both are on the same one.
+
+    Meters that never sent a valid place are left out.
+    """
+    ts = parse_iso_utc(F.col("timestamp_leitura"))
+    valid = F.col("medidor_id").isNotNull() & F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    last = F.max_by(F.struct("latitude", "longitude", "alimentador_id"), F.struct(ts.alias("ts"), "leitura_id"))
+    meters = latest_readings.where(valid).groupBy("medidor_id").agg(last.alias("_m")).select(
+        "medidor_id", "_m.latitude", "_m.longitude", F.col("_m.alimentador_id").alias("alimentador_medidor"))
+    units = equipment.select(F.col("id").alias("equipamento_id"), "tipo", F.col("alimentador_id").alias("alimentador_equipamento"), "latitude", "longitude")
+    return nearest(meters, units, "medidor_id", "equipamento_id", ["tipo", "alimentador_equipamento"]).select(
+        "medidor_id", "equipamento_id", "tipo", "distancia_km", "alimentador_medidor", "alimentador_equipamento",
+        F.when(F.col("alimentador_medidor").isNotNull(), F.col("alimentador_medidor").eqNullSafe(F.col("alimentador_equipamento"))).alias("mesmo_alimentador"))

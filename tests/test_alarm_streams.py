@@ -6,7 +6,6 @@ All events are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
-import dataclasses
 
 import pytest
 from feedsamples import envelope, utc
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from gridlens.config import DEFAULT_RULES
 from gridlens.schemas import ENVELOPE_SCHEMA
 from gridlens.sources.feeds import decode_events, stage_feed_files
-from gridlens.streaming import alarms, outages
+from gridlens.streaming import alarms, bursts, outages
 
 START = utc(2026, 1, 5, 12)
 
@@ -96,3 +95,17 @@ def test_staged_files_are_read_in_broker_order(spark, tmp_path):
     query.awaitTermination()
     times = [t for batch in seen for t in sorted(batch)]
     assert len(times) == 61 and times == sorted(times)
+
+
+@pytest.mark.parametrize("parts", [1, 6])
+def test_a_late_alarm_joins_two_bursts(spark, tmp_path, parts):
+    alarm = lambda name, at, severity="ALTO", **more: event(name, "F", at, severidade=severity, subestacao_id="SE01", **more)
+    sent = [(alarm("a", 0), 0), (alarm("b", 0.8), 0.8), (alarm("a", 0, "CRITICO"), 1), (alarm("far", 1.3), 1.3), (alarm("other", 3, feeder=None), 3),
+            (alarm("joins", 0.4, feeder="SE01-AL02"), 30), (alarm("too late", 1.1), 24 * 8), (event("none", "F", 0, severidade="ALTO"), 24 * 8)]
+    table, checkpoint = str(tmp_path / "changes"), str(tmp_path / "checkpoint")
+    run_in_parts(spark, tmp_path, sent, lambda s: bursts.follow_bursts(decode_events(s), table, checkpoint), parts)
+    found = sorted(map(tuple, bursts.current_bursts(spark.read.schema(bursts.CHANGES).parquet(table)).collect()))
+    # Exactly half an hour apart is too far.
+    assert found == [("SE01", hours(0), hours(0.8), 3, 1, 2), ("SE01", hours(1.3), hours(1.3), 1, 0, 1), ("SE01", hours(3), hours(3), 1, 0, 0)]
+    whole = spark.read.schema(ENVELOPE_SCHEMA).parquet(str(tmp_path / f"feed{parts}"))
+    assert sorted(map(tuple, bursts.alarm_bursts(decode_events(whole)).collect())) == found
