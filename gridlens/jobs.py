@@ -28,7 +28,6 @@ from gridlens.plans import continuity, customers, events, forecast, health, loss
 from gridlens.plans.lake import EVENT_FEED, READING_FEED, GridLake
 from gridlens.sources.feeds import (GRID_EVENT_FEED, METER_READING_FEED, decode_events,
                                     decode_readings, feed_snapshot, read_table)
-from gridlens.sources.tables import workspace_root
 from gridlens.streaming import alarms as alarm_stream
 from gridlens.streaming import bursts, live, outages
 
@@ -728,14 +727,12 @@ def equipment_survival(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def nearest_equipment(spark: SparkSession, source_dir: str) -> DataFrame:
     """The equipment nearest to each meter, and whether both are on the same feeder."""
-    workspace_root(spark)
     i = Inputs(spark, source_dir)
     return network.nearest_equipment(i.latest_readings, i.table("equipment"))
 
 
 def weather_storms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weather outages near in time and place as storms, with the feeders and customers each one hit."""
-    workspace_root(spark)
     i = Inputs(spark, source_dir)
     return storms.weather_storms(storms.placed_outages(i.curated_events, i.table("equipment")))
 

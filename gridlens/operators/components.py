@@ -5,22 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridlens.sources.tables import Staged
+
 
 def connected_groups(links: DataFrame) -> DataFrame:
     """(node, group) for every node of ``links`` (a, b); the group is its smallest node.
 
     Each pass gives a node the smallest label among its neighbours, and then the label of the node which that
-    names. The way to the smallest node halves with every pass, so long chains take few. Each pass is
-    checkpointed, and ends the work if it changed nothing.
+    names.  The way to the smallest node halves with most passes, so long chains take few.  Minima are combined
+    before they are shuffled, so a node may have any number of neighbours.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct().checkpoint()
-    groups = links.select("a").union(links.select("b")).distinct().select(F.col("a").alias("node"), F.col("a").alias("group")).checkpoint()
-    while True:
-        around = (both.join(groups, both["b"] == groups["node"]).groupBy("a").agg(F.min("group").alias("_near")))
-        nearer = groups.join(around, groups["node"] == around["a"], "left").select("node", "group", F.least("group", "_near").alias("_new"))
-        named = nearer.select(F.col("node").alias("_named"), F.col("_new").alias("_next"))
-        after = (nearer.join(named, nearer["_new"] == named["_named"])
-                 .select("node", F.least("_new", "_next").alias("group"), (F.least("_new", "_next") != F.col("group")).alias("_changed"))).checkpoint()
-        groups = after.select("node", "group")
-        if after.where("_changed").isEmpty():
-            return groups
+    links = Staged(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    groups = Staged(links.table.select(F.col("a").alias("node"), F.col("a").alias("group"), F.lit(True).alias("changed")).distinct(), "groups")
+    while not groups.table.where("changed").isEmpty():
+        now = groups.table.select("node", "group")
+        around = links.table.join(now, links.table["b"] == now["node"]).groupBy("a").agg(F.min("group").alias("near"))
+        nearer = now.join(around, now["node"] == around["a"]).select("node", "group", F.least("group", "near").alias("new"))
+        named = now.select(F.col("node").alias("named"), F.col("group").alias("next"))
+        label = F.least("new", "next")
+        after = Staged(nearer.join(named, nearer["new"] == named["named"]).select("node", label.alias("group"), (label != F.col("group")).alias("changed")), "groups")
+        groups.drop()
+        groups = after
+    links.drop()
+    return groups.table.select("node", "group")

@@ -14,6 +14,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridlens.sources.tables import Staged
+
 EARTH_KM = 6371.0
 AXES = ("_x", "_y", "_z")
 
@@ -68,7 +70,8 @@ def nearest(points: DataFrame, targets: DataFrame, key: str, target_id: str, car
                 .groupBy(key).agg(F.min_by(F.struct(away.alias("km"), "_t"), F.struct(away.alias("km"), "_t.id")).alias("_best")))
         # A straight line is shorter than the way along the surface, so this errs on the safe side.
         certain = F.lit(everything) | (2 * EARTH_KM * F.sin(F.col("_best.km") / (2 * EARTH_KM)) < side)
-        looked = left.join(best, key, "left").withColumn("_done", F.coalesce(certain, F.lit(everything))).checkpoint()
+        looked = left.join(best, key, "left").withColumn("_done", F.coalesce(certain, F.lit(everything)))
+        looked = Staged(looked, "nearest").table
         found.append(looked.where(F.col("_done") & F.col("_best").isNotNull()))
         left = looked.where(~F.col("_done")).drop("_best", "_done")
         if everything or left.isEmpty():

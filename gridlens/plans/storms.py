@@ -10,6 +10,7 @@ from gridlens.functions.numeric import exact_sum
 from gridlens.operators.components import connected_groups
 from gridlens.operators.places import AXES, cube, cubes_around, distance_km, in_space, straight_km
 from gridlens.plans.continuity import regulated_outages
+from gridlens.sources.tables import Staged
 
 
 def placed_outages(curated_events: DataFrame, equipment: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -50,7 +51,7 @@ def weather_storms(outages: DataFrame, hours: float = 2, km: float = 50) -> Data
     # The farthest corners of such a cube are within reach of each other.
     side = straight_km(km) / 3 ** 0.5
     placed = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    in_cells = in_cells.withColumn("cell", F.when(placed, F.struct(cube(side).alias("cube"), "span"))).checkpoint()
+    in_cells = Staged(in_cells.withColumn("cell", F.when(placed, F.struct(cube(side).alias("cube"), "span"))), "outages").table
     spots = (in_cells.where(placed).groupBy("cell", "span", "latitude", "longitude", *AXES)
              .agg(F.min("ts_evento").alias("first"), F.max("ts_evento").alias("last")))
     groups = connected_groups(storm_links(spots, hours, km))

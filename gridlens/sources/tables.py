@@ -11,6 +11,7 @@ import json
 import os
 import re
 import tempfile
+import uuid
 from typing import Optional, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,11 @@ class FileSystem:
         fs, p = self._fs(path)
         fs.setTimes(p, millis, -1)
 
+    def remove(self, path: str) -> None:
+        """Delete a file or folder that the caller made itself."""
+        fs, p = self._fs(path)
+        fs.delete(p, True)
+
     def list_dirs(self, path: str) -> list[str]:
         fs, p = self._fs(path)
         if not fs.exists(p):
@@ -80,6 +86,24 @@ def workspace_root(spark: SparkSession, sub: str = "gridlens") -> str:
     return os.path.join(root, sub)
 
 
+class Staged:
+    """An intermediate result as a table in the shared folder, which cuts its lineage and survives lost executors.
+
+    Unlike a checkpoint it also forgets how large Spark thought the result might become, which in a loop of
+    joins soon rules out every small join.
+    """
+
+    def __init__(self, df: DataFrame, name: str):
+        spark = df.sparkSession
+        self._files, self._path = FileSystem(spark), os.path.join(workspace_root(spark), "_staged", f"{name}-{uuid.uuid4().hex}")
+        df.write.parquet(self._path)
+        self.table = spark.read.schema(df.schema).parquet(self._path)
+
+    def drop(self) -> None:
+        """Remove the table, once nothing reads it any more."""
+        self._files.remove(self._path)
+
+
 #: Stands for an empty text in a partition folder's name, which Spark would read back as null.
 EMPTY_LABEL = "__EMPTY__"
 
