@@ -24,7 +24,7 @@ WHOLE = 10 ** 9
 #: Bytes of text split at a time, and partial counts kept by a task before they are merged.
 SPLIT_BYTES, HELD_COUNTS = 1 << 24, 1 << 21
 #: Cells of a shard's matrix.
-SHARD_CELLS = 1 << 20
+SHARD_CELLS = 1 << 17
 
 KEYS = ["lang", "source", "term"]
 COUNTS = "lang string, source string, term string, n long, docs long"

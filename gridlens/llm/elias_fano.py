@@ -72,7 +72,13 @@ class EliasFano:
         one = np.flatnonzero(np.unpackbits(self.high[byte:byte + 1], bitorder="little"))[i - seen]
         return int(self._join(np.array([byte * 8 + one]), np.array([i]))[0])
 
-    def values(self) -> np.ndarray:
-        """All values."""
-        ones = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))[:self.size]
-        return self._join(ones, np.arange(self.size))
+    def select_many(self, index: np.ndarray) -> np.ndarray:
+        """The values at rising places; only the stretch of the high part from the first to the last is decoded."""
+        if not len(index):
+            return np.zeros(0, np.int64)
+        if index[0] < 0 or index[-1] >= self.size:
+            raise IndexError(index)
+        first, behind = int(index[0]) // SAMPLED, int(index[-1]) // SAMPLED + 1
+        start, end = int(self.at[first]), int(self.at[behind]) + 1 if behind < len(self.at) else len(self.high)
+        ones = np.flatnonzero(np.unpackbits(self.high[start:end], bitorder="little")) + start * 8
+        return self._join(ones[index - self.before[first]], index)

@@ -91,10 +91,10 @@ def repeats(lines: DataFrame, min_docs: int) -> DataFrame:
     order = ["hi", "lo", F.col("doc_id").desc_nulls_last()]
     # Ranges end between documents, so even a line of all documents spreads over many tasks.
     runs = stored(lines.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(stream, RUNS), "line-runs")
-    # At most two lines a partition are open.
+    # At most two lines a partition are open, so these stay few enough to broadcast.
     whole = (runs.where("not settled").groupBy("hi", "lo")
              .agg(F.sum(F.col("opens").cast("long")).alias("docs"), F.max("doc_id").alias("last")).where(F.col("docs") >= min_docs))
-    late = (runs.where("not settled").join(whole, ["hi", "lo"])
+    late = (runs.where("not settled").join(F.broadcast(whole), ["hi", "lo"])
             .where(~F.col("doc_id").eqNullSafe(F.col("last"))))
     return runs.where("settled").select("doc_id", "body", "position").union(late.select("doc_id", "body", "position"))
 
@@ -142,20 +142,22 @@ def kept_text(text: Column, bitmap: Column) -> Column:
 
 
 def without_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, id_column: str = "doc_id",
-                           text_column: str = "text") -> DataFrame:
-    """``docs`` with ``kept``, each text without its dropped lines, and ``n_dropped``.
+                           text_column: str = "text", kept_as: str = "kept", dropped_as: str = "n_dropped") -> DataFrame:
+    """``docs`` with ``kept_as``, each text without its dropped lines, and ``dropped_as``, their number.
 
     Lines end at line feeds; a null or empty text is one empty line. A line's key leaves out ASCII
     white space at both ends and the case of A-Z. Keys of ``min_chars`` code points or more that
     are found in ``min_docs`` ids or more stay only in the document with the largest id. Documents
     that share an id count as one; null ids are one id, smaller than all others. Columns of
-    ``docs`` other than the text, which is never null here, are carried along as they are.
+    ``docs`` other than the text, which is never null here, are carried along as they are; columns
+    that have the names of the results give way to them.
     """
-    names = docs.columns
+    names = [n for n in docs.columns if n not in (kept_as, dropped_as)]
     text = F.coalesce(F.col(text_column), F.lit(""))
     packed = docs.select(F.struct(*names).alias("row"), F.col(id_column).alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("body"))
     bitmaps = keep_bitmaps(packed.select("doc_id", "body", "text"), min_chars, min_docs)
     bitmaps = bitmaps.select(F.col("doc_id").alias("other_id"), F.col("body").alias("other_body"), "bitmap", "n_dropped")
     joined = packed.join(bitmaps, packed["doc_id"].eqNullSafe(bitmaps["other_id"]) & (packed["body"] == bitmaps["other_body"]), "left")
     columns = [F.col("text").alias(text_column) if n == text_column else F.col("row")[n].alias(n) for n in names]
-    return joined.select(*columns, kept_text(F.col("text"), F.col("bitmap")).alias("kept"), F.coalesce("n_dropped", F.lit(0).cast("long")).alias("n_dropped"))
+    return joined.select(*columns, kept_text(F.col("text"), F.col("bitmap")).alias(kept_as),
+                         F.coalesce(bitmaps["n_dropped"], F.lit(0).cast("long")).alias(dropped_as))

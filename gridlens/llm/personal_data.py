@@ -9,7 +9,8 @@ came from, so what is found in the rewritten text is reported where it stands in
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -53,10 +54,11 @@ ARTICLES = frozenset(("one", "un", "uno", "oh", "null"))
 #: An IP address whose digits may stand apart.
 OCTET = r"(?:2 ?5 ?[0-5]|2 ?[0-4] ?[0-9]|[01] ?[0-9] ?[0-9]|[0-9] ?[0-9]|[0-9])"
 SPACED_IP = re.compile(rf"(?<![0-9.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?[0-9])")
-BRACKETED = re.compile(rf"\s*(?:[\[({{<]\s*(at|@|{DOT_WORD}|\.)\s*[\])}}>])\s*", re.IGNORECASE)
+#: A written sign in brackets; the blanks beside it belong to it.
+BRACKETED = re.compile(rf"[\[({{<]\s*(at|@|{DOT_WORD}|\.)\s*[\])}}>]", re.IGNORECASE)
 #: "at" without brackets counts only where a written "dot" follows the next word.
 SPOKEN = re.compile(rf"(?<=[A-Za-z0-9])\s+at\s+[A-Za-z0-9-]+(?:(?:\s+{DOT_WORD}\s+|\.)[A-Za-z0-9-]+)*\s+{DOT_WORD}\s+[A-Za-z0-9-]+", re.IGNORECASE)
-SPOKEN_PART = re.compile(rf"\s+(at|{DOT_WORD})\s+", re.IGNORECASE)
+SPOKEN_PART = re.compile(rf"(?<!\s)\s+(at|{DOT_WORD})\s+", re.IGNORECASE)
 #: After a sign in brackets, written dots count without a written "at".
 SPOKEN_DOMAIN = re.compile(rf"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*(?:\s+{DOT_WORD}\s+[A-Za-z0-9-]+)+", re.IGNORECASE)
 
@@ -101,15 +103,13 @@ class Rewritten:
     def __init__(self, text: str):
         self.text, self.starts, self.ends = text, list(range(len(text))), list(range(1, len(text) + 1))
 
-    def replace(self, pattern: re.Pattern, by: Callable[[re.Match], str | Rewritten], start: int = 0, end: int | None = None) -> None:
-        """Replace every match from ``start`` to ``end``; each new character stands for all the source that the match came from.
+    def put(self, changes: Iterable[tuple[int, int, str | Rewritten]]) -> None:
+        """Replace each stretch from its start to its end, in order; a new character stands for all the source that the stretch came from.
 
-        Where ``by`` gives a rewritten match, its characters keep the places that they have in it.
+        Where a stretch was rewritten already, its characters keep the places that they have in it.
         """
         texts, starts, ends, last = [], [], [], 0
-        for match in pattern.finditer(self.text, start, len(self.text) if end is None else end):
-            a, b = match.span()
-            new = by(match)
+        for a, b, new in changes:
             if isinstance(new, str):
                 own = [self.starts[a]] * len(new), [self.ends[b - 1]] * len(new)
             else:
@@ -123,6 +123,25 @@ class Rewritten:
             self.text = "".join([*texts, self.text[last:]])
             self.starts, self.ends = starts + self.starts[last:], ends + self.ends[last:]
 
+    def replace(self, pattern: re.Pattern, by: Callable[[re.Match], str | Rewritten], start: int = 0) -> None:
+        """Replace every match from ``start`` on."""
+        self.put((*m.span(), by(m)) for m in pattern.finditer(self.text, start))
+
+    def replace_with_blanks(self, pattern: re.Pattern, by: Callable[[re.Match], str]) -> None:
+        """Replace every match together with the blanks beside it."""
+        def changes() -> Iterator[tuple[int, int, str]]:
+            text, last = self.text, 0
+            for match in pattern.finditer(text):
+                a, b = match.span()
+                while a > last and text[a - 1].isspace():
+                    a -= 1
+                while b < len(text) and text[b].isspace():
+                    b += 1
+                last = b
+                yield a, b, by(match)
+
+        self.put(changes())
+
     def source(self, span: Span) -> Span:
         kind, start, end = span
         return kind, self.starts[start], self.ends[end - 1]
@@ -162,28 +181,38 @@ def may_identify(run: str) -> bool:
     return len(DIGIT.findall(run)) + parts.count(3) >= 9 or run.count(".") + parts.count(2) >= 3
 
 
-def written_openly(run: str) -> tuple[int, int] | None:
-    """Place of a card or phone number in a run that is whole without the words beside it."""
-    for card in CARD.finditer(run):
-        if is_card(re.sub(r"[ -]", "", card[0])):
-            return card.span()
+def open_phone(run: str) -> int:
+    """Where a phone number at the start of a run ends, if it is whole without the words behind it; else 0."""
     if phone := PHONE.match(run):
         n = len(DIGIT.findall(phone[0]))
         # Numbers of the country code 1 have eleven digits; others vary, so there only an article is told from a last digit.
         if n == 11 if run[1] == "1" else 9 <= n <= 15 and run[phone.end():].strip(" ()-").lower() in ARTICLES:
-            return phone.span()
-    return None
+            return phone.end()
+    return 0
+
+
+def disguised_runs(run: str) -> Iterator[tuple[int, int]]:
+    """The parts of a run of numbers that may hide an identifier, around the cards and the phone number that it shows openly."""
+    cards = [m.span() for m in CARD.finditer(run) if is_card(re.sub(r"[ -]", "", m[0]))]
+    for start, end in zip([0, *(b for _, b in cards)], [*(a for a, _ in cards), len(run)]):
+        parts = [(start, end)] if not cards else [m.span() for m in SPELLED.finditer(run, start, end)]
+        for a, b in parts:
+            if may_identify(run[a:b]):
+                phone = open_phone(run[a:b])
+                yield from ((c, d) for c, d in (m.span() for m in SPELLED.finditer(run, a + phone, b)) if may_identify(run[c:d])) if phone else [(a, b)]
 
 
 def spelled(run: str) -> Rewritten:
-    """A run with its words as digits and signs. Without a plus, one read out that is as long as a phone number is taken for one, if it isn't a card."""
+    """A run of numbers with its words as digits and signs, where they may be part of an identifier."""
+    now = Rewritten(run)
+    if may_identify(run):
+        now.put([(a, b, in_digits(run[a:b])) for a, b in disguised_runs(run)])
+    return now
+
+
+def in_digits(run: str) -> Rewritten:
+    """A run with all its words as digits and signs. Without a plus, one read out that is as long as a phone number is taken for one, if it isn't a card."""
     now = Rewritten(run)
-    if not may_identify(run):
-        return now
-    if whole := written_openly(run):
-        now.replace(SPELLED, lambda m: spelled(m[0]), whole[1])
-        now.replace(SPELLED, lambda m: spelled(m[0]), 0, whole[0])
-        return now
     now.replace(SPELLED_PART, lambda m: "+" if m[1] else "." if m[2] else DIGIT_WORDS.get(m[3].lower(), m[3]) if m[3] else " ")
     # An address that is written openly has its digits together already; a number before it is not part of it.
     openly = lambda m: IP.search(run, now.starts[m.start()], now.ends[m.end() - 1])
@@ -209,7 +238,7 @@ def disguised(text: str) -> list[Span]:
     now = Rewritten(text)
     if glyphs:
         now.replace(GLYPHS, lambda m: LOOK_ALIKES[m[0]])
-    now.replace(BRACKETED, lambda m: sign(m[1]))
+    now.replace_with_blanks(BRACKETED, lambda m: sign(m[1]))
     now.replace(SPELLED, lambda m: spelled(m[0]))
     spoken = spoken_parts(now)
     now.replace(SPOKEN_PART, lambda m: sign(m[1]) if m.start() in spoken else m[0])
@@ -219,7 +248,10 @@ def disguised(text: str) -> list[Span]:
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:
     """Plain spans, and all spans with the disguised ones that no plain span of their kind covers."""
     plain = identifiers(text)
-    new = {(k, a, b) for k, a, b in disguised(text) if not any(k == kind and start <= a and b <= end for kind, start, end in plain)}
+    # Plain spans of a kind don't overlap, so the last one that starts before a new span is the one that may cover it.
+    by_kind = {kind: [s for s in plain if s[0] == kind] for kind in KINDS}
+    covering = lambda k, a: by_kind[k][bisect_right(by_kind[k], a, key=lambda s: s[1]) - 1:][:1]
+    new = {(k, a, b) for k, a, b in disguised(text) if not any(start <= a and b <= end for _, start, end in covering(k, a))}
     return plain, sorted({*plain, *new}, key=lambda s: (KINDS.index(s[0]), *s[1:]))
 
 
@@ -232,7 +264,8 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     Positions count code points of the source text; the end is exclusive. ``plain`` has the
     identifiers written openly, ``spans`` those and the disguised ones. Null and empty texts have
-    none. Other columns are not carried along.
+    none. The time for a text grows in proportion to its length; one with disguises takes some 80 bytes of memory for
+    each character. Other columns are not carried along.
     """
 
     @F.pandas_udf("plain string, spans string")

@@ -44,16 +44,29 @@ def file_bytes(doc_ids: list[int | None], packed: list[bytes], width: int) -> tu
     return head + ids + EliasFano.of(ends).to_bytes() + EliasFano.of(known).to_bytes(), int(ends[-1])
 
 
-def read_file(data: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray]:
-    """Document ids, their ends in tokens, and the token ids of one file."""
-    magic, width, nulls, size = HEADER.unpack_from(data)
-    if magic != MAGIC:
-        raise ValueError("not a token file")
-    ids = np.frombuffer(data, f"<u{width}", size // width, HEADER.size)
-    rest = memoryview(data)[HEADER.size + size:]
-    ends, used = EliasFano.from_bytes(rest)
-    known, _ = EliasFano.from_bytes(rest[used:])
-    return [None] * nulls + known.values().tolist(), ends.values(), ids
+class TokenFile:
+    """A file's content, in which documents are found by their place."""
+
+    def __init__(self, data: bytes):
+        magic, width, self.nulls, size = HEADER.unpack_from(data)
+        if magic != MAGIC:
+            raise ValueError("not a token file")
+        self.ids = np.frombuffer(data, f"<u{width}", size // width, HEADER.size)
+        rest = memoryview(data)[HEADER.size + size:]
+        self.ends, used = EliasFano.from_bytes(rest)
+        self.known, _ = EliasFano.from_bytes(rest[used:])
+
+    def __len__(self) -> int:
+        return self.ends.size
+
+    def bounds(self, start: int, stop: int) -> np.ndarray:
+        """Where documents ``start`` to ``stop`` begin, counted in tokens, and last where they end."""
+        ends = self.ends.select_many(np.arange(max(start - 1, 0), stop))
+        return ends if start else np.append(0, ends)
+
+    def doc_ids(self, start: int, stop: int) -> list[int | None]:
+        nulls = min(max(self.nulls - start, 0), stop - start)
+        return [None] * nulls + self.known.select_many(np.arange(start + nulls, stop) - self.nulls).tolist()
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int, id_column: str = "doc_id",
@@ -108,17 +121,18 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for name, start in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 with store.open_input_stream(f"{root}/{name}") as file:
-                    doc_ids, ends, ids = read_file(file.read())
-                starts = np.concatenate([[0], ends[:-1]])
-                for at in range(0, len(ends), 1000):
-                    few = slice(at, at + 1000)
+                    tokens = TokenFile(file.read())
+                for at in range(0, len(tokens), 1000):
+                    until = min(at + 1000, len(tokens))
+                    bounds = tokens.bounds(at, until)
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(doc_ids[few], pa.int64()), pa.array(starts[few] + start), pa.array(ends[few] - starts[few]),
-                        pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(starts[few], ends[few])], pa.binary()),
+                        pa.array(tokens.doc_ids(at, until), pa.int64()), pa.array(bounds[:-1] + start), pa.array(np.diff(bounds)),
+                        pa.array([tokens.ids[a:b].astype("<u4").tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()),
                     ], ["doc_id", "start", "n_tokens", "ids"])
 
     files = spark.read.schema(FILES).parquet(f"{folder}/files")
     # One row per file of some million tokens: the only ordering of the whole corpus is over these.
     before = F.sum("n_ids").over(Window.orderBy("name").rowsBetween(Window.unboundedPreceding, -1))
     placed = files.select("name", F.coalesce(before, F.lit(0)).alias("start"))
-    return placed.repartition("name").mapInArrow(read, DOCUMENTS)
+    # As many tasks as files; without a number, the few small rows would all be merged into one.
+    return placed.repartition(max(files.count(), 1), "name").mapInArrow(read, DOCUMENTS)

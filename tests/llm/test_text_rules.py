@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -181,3 +183,48 @@ def test_personal_data_of_odd_rows(docs, rows, no_docs):
     assert personal_data.personal_data(docs).count() == len(rows)
     for operator in (personal_data.personal_data, quality.judge_quality, line_dedup.without_repeated_lines, mixing.mix_sources):
         assert operator(no_docs).count() == 0
+
+
+def test_lines_of_documents_with_clashing_columns(spark):
+    """Made-up documents with columns of the results' names."""
+    docs = spark.createDataFrame([(i, "a line that is found in every text", i, "own") for i in range(4)], "doc_id long, text string, n_dropped long, kept string")
+    found = line_dedup.without_repeated_lines(docs)
+    assert sorted(map(tuple, found.select("doc_id", "kept", "n_dropped").collect())) == [(0, "", 1), (1, "", 1), (2, "", 1), (3, docs.first()["text"], 0)]
+    beside = line_dedup.without_repeated_lines(docs, kept_as="x", dropped_as="y").where("doc_id = 0").first()
+    assert tuple(beside) == (0, docs.first()["text"], 0, "own", "", 1)
+
+
+def base_spans(text):
+    """The plain patterns as they are stated, kind by kind."""
+    found = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    found += [("ip", *m.span()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if all(int(p) <= 255 for p in m[0].split("."))]
+    for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
+        digits = [int(d) for d in m[0] if d.isdigit()][::-1]
+        if 13 <= len(digits) <= 19 and sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0:
+            found.append(("card", *m.span()))
+    return found + [("phone", *m.span()) for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text) if 9 <= sum(c.isdigit() for c in m[0]) <= 15]
+
+
+def test_plain_identifiers_follow_their_patterns():
+    """Random texts made of pieces of identifiers."""
+    rng = random.Random(11)
+    parts = ["a", "b.c", "@", ".", "x@y.de", "4111 1111 1111 1111", "4111", "1111", "10.0.0.1", "255", "256", "+", "+1", "415", "(555)", "-", " ", "\n", "é", "5"]
+    hits = Counter()
+    for _ in range(20_000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randint(1, 14)))
+        plain, spans = personal_data.find_spans(text)
+        assert plain == base_spans(text), text
+        assert set(plain) <= set(spans)
+        hits.update(kind for kind, *_ in plain)
+    assert min(hits[k] for k in personal_data.KINDS) > 100
+
+
+@pytest.mark.parametrize("piece,found", [(" ", 0), ("\n", 0), ("[ ", 0), ("one 4111 1111 1111 1111 ", 1), ("call +1 415 555 2671 one ", 1), ("seven , ", 0), ("x at y ", 0),
+                                         ("me [at] example [dot] com ", 1), ("one two three ", None)])
+def test_long_texts_take_time_in_proportion(piece, found):
+    """Made-up texts of half a million characters, with and without disguised identifiers."""
+    n = 500_000 // len(piece)
+    began = time.monotonic()
+    spans = personal_data.find_spans("john" + piece * n + " dot two")[1]
+    assert time.monotonic() - began < 60
+    assert found is None or abs(len(spans) - found * n) <= 1

@@ -72,7 +72,8 @@ def test_counts_encode_only_what_the_table_lacks(spark, docs, rows, library, voc
 def test_elias_fano_gives_back_its_values(values):
     data = EliasFano.of(np.array(values, np.int64)).to_bytes()
     coded, used = EliasFano.from_bytes(data + b"more")
-    assert used == len(data) and coded.values().tolist() == values
+    assert used == len(data) and coded.select_many(np.arange(len(values))).tolist() == values
+    assert all(coded.select_many(np.arange(a, min(a + 700, len(values)))).tolist() == values[a:a + 700] for a in range(0, len(values), 511))
     assert [coded.select(i) for i in range(0, len(values), 7)] == values[::7]
 
 
@@ -81,10 +82,17 @@ def test_boundaries_take_little_space():
     assert 8 * len(EliasFano.of(ends).to_bytes()) < 12 * len(ends)
 
 
-def test_token_files_hold_the_corpus_in_order(spark, docs, rows, library, vocabulary, monkeypatch):
+def test_token_files_hold_the_corpus_in_order(spark, docs, rows, library, vocabulary):
     folder = shared_folder(spark, "files")
-    token_files.write_token_files(docs, vocabulary, folder, end_id=1)
-    out = token_files.read_token_files(spark, folder).orderBy("start").collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        token_files.write_token_files(docs, vocabulary, folder, end_id=1)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    read = token_files.read_token_files(spark, folder)
+    files = spark.read.parquet(f"{folder}/files").count()
+    assert read.rdd.getNumPartitions() == files > 1
+    out = read.orderBy("start").collect()
     assert Counter((r["doc_id"], tuple(np.frombuffer(r["ids"], "<u4"))) for r in out) == Counter((r[0], (*ids_of(library, r[1]), 1)) for r in rows)
     assert [r["start"] for r in out] == np.cumsum([0, *(r["n_tokens"] for r in out)])[:-1].tolist()
     known = [r["doc_id"] for r in out if r["doc_id"] is not None]
