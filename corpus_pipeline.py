@@ -25,8 +25,10 @@ def good_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def unique_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without lines of 20 characters or more that three or more of them share; ``n_chars`` follows the text."""
-    cleaned = line_dedup.without_repeated_lines(docs, min_chars=20, min_docs=3)
-    values = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
+    # Names that no column of the documents has.
+    kept, dropped = ("_".join([name, *docs.columns]) for name in ("kept", "dropped"))
+    cleaned = line_dedup.without_repeated_lines(docs, min_chars=20, min_docs=3, kept_as=kept, dropped_as=dropped)
+    values = {"text": F.col(kept), "n_chars": F.length(kept).cast("long")}
     return cleaned.select(*(values.get(name, F.col(name)).alias(name) for name in docs.columns))
 
 
