@@ -3,11 +3,11 @@
 The source folder holds the two feed snapshots (``grid_event_feed``,
 ``meter_reading_feed``) and the network tables (``substations``, ``feeders``,
 ``equipment``), each as ``<name>.parquet``.  Table builders and stream jobs
-write to the session's lake (see ``GridLake``).  Reports on continuity, asset
-health and losses read the lake's gold tables, which are rebuilt only when
-messages have landed that they lack; other reports are lazy plans over the
-decoded feeds, so Spark prunes every column a report does not use down to the
-JSON parse.
+write to the session's lake (see ``GridLake``).  Reports read the lake's curated
+and gold tables, which are rebuilt only when messages have landed that they
+lack or the substations changed.  Profiles of the feeds as they were sent, and jobs over
+deduplicated messages, are lazy plans over the decoded feeds, so Spark prunes every
+column they do not use down to the JSON parse.
 """
 
 from __future__ import annotations
@@ -71,11 +71,12 @@ class Inputs:
 
     @cached_property
     def curated_events(self) -> DataFrame:
-        return events.curate_events(self.decoded_events, self.table("substations"), self.rules)
+        """The lake's curated events, brought up to date first."""
+        return GridLake(self.spark, self.source_dir, rules=self.rules).up_to_date_curated(EVENT_FEED)
 
     @cached_property
     def curated_readings(self) -> DataFrame:
-        return readings.curate_readings(self.decoded_readings, self.rules)
+        return GridLake(self.spark, self.source_dir, rules=self.rules).up_to_date_curated(READING_FEED)
 
     @cached_property
     def mtbf(self) -> DataFrame:
@@ -385,19 +386,13 @@ def resume_ingest_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
 def live_grid_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running grid-event totals after draining the event stream into the panel table."""
     lake = GridLake(spark, source_dir)
-    path = lake.store.path("gold", "live_grid_totals")
-    live.run_live_totals(decode_events(lake.feed_stream(EVENT_FEED)), live.grid_totals_state,
-                         live.grid_totals, path, lake.store.checkpoint("live_grid_totals"))
-    return spark.read.parquet(path)
+    return live.run_live_totals(decode_events(lake.feed_stream(EVENT_FEED)), live.grid_totals_state, live.grid_totals, lake.store, "live_grid_totals")
 
 
 def live_reading_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running meter-reading totals after draining the reading stream into the panel table."""
     lake = GridLake(spark, source_dir)
-    path = lake.store.path("gold", "live_reading_totals")
-    live.run_live_totals(decode_readings(lake.feed_stream(READING_FEED)), live.reading_totals_state,
-                         live.reading_totals, path, lake.store.checkpoint("live_reading_totals"))
-    return spark.read.parquet(path)
+    return live.run_live_totals(decode_readings(lake.feed_stream(READING_FEED)), live.reading_totals_state, live.reading_totals, lake.store, "live_reading_totals")
 
 
 def stream_alarms(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -764,10 +759,7 @@ def forecast_feeder_failures(spark: SparkSession, source_dir: str) -> DataFrame:
 def live_feeder_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which feeders are without power, since when and for how many customers, after draining the event stream."""
     lake = GridLake(spark, source_dir)
-    path = lake.store.path("gold", "live_feeder_status")
-    live.run_live_totals(decode_events(lake.feed_stream(EVENT_FEED)), live.feeder_status_state,
-                         live.feeder_status, path, lake.store.checkpoint("live_feeder_status"))
-    return spark.read.parquet(path)
+    return live.run_live_totals(decode_events(lake.feed_stream(EVENT_FEED)), live.feeder_status_state, live.feeder_status, lake.store, "live_feeder_status")
 
 
 def lake_tables_by_name(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from gridlens.schemas import (CURATED_EVENT_PARTITIONS, CURATED_READING_PARTITIO
 from gridlens.sources.feeds import (GRID_EVENT_FEED, METER_READING_FEED, broker_options, decode_events,
                                     decode_readings, feed_snapshot, read_feed_stream, read_table, stage_feed_files)
 from gridlens.sources.tables import TableStore, workspace_root
-from gridlens.streaming.ingest import IngestRun, ingest_stream
+from gridlens.streaming.ingest import IngestRun, ingest_stream, landed_batches
 
 
 @dataclass(frozen=True)
@@ -96,11 +96,7 @@ class GridLake:
         self.store.ensure_layers()
         return ingest_stream(self.feed_stream(spec), spec.decode, self.raw_path(spec),
                              self.store.checkpoint(f"ingest_{spec.raw_table}"), RAW_PARTITIONS,
-                             spec.columns, stop_after_batches=stop_after_batches,
-                             batch_log=self.batch_log_path(spec))
-
-    def batch_log_path(self, spec: FeedSpec) -> str:
-        return self.store.path("raw", f"{spec.raw_table}_batches")
+                             spec.columns, stop_after_batches=stop_after_batches)
 
     def raw(self, spec: FeedSpec) -> DataFrame:
         return self.store.read_appended("raw", spec.raw_table, spec.schema, RAW_PARTITIONS).select(*spec.columns)
@@ -108,24 +104,21 @@ class GridLake:
     # ------------------------------------------------------------ curated
 
     def landed_batches(self, spec: FeedSpec) -> Optional[int]:
-        """The last micro-batch id landed in a raw table (None when empty), from its batch log."""
-        path = self.batch_log_path(spec)
-        if not self.store.fs.exists(path):
-            return None
-        return self.spark.read.schema("batch_id bigint, rows bigint").parquet(path) \
-            .agg(F.max("batch_id")).first()[0]
+        """The last micro-batch id landed in a raw table (None when empty)."""
+        return max(landed_batches(self.store.fs, self.raw_path(spec)), default=None)
 
     def _covered(self, name: str) -> Optional[int]:
         """The last raw micro-batch a curated table covers."""
-        if not self.store.exists("curated", f"{name}_watermark"):
-            return None
-        return self.store.read("curated", f"{name}_watermark").first()[0]
+        return (self.store.notes("curated", name) or {}).get("upto")
+
+    def _substations_digest(self) -> Optional[str]:
+        """Changes with any value of the small substation table."""
+        substations = self.table("substations")
+        return str(substations.agg(F.sum(F.xxhash64(*sorted(substations.columns)).cast("decimal(38,0)"))).first()[0])
 
     def _replace_curated(self, df: DataFrame, name: str, partitions, key: str, upto: Optional[int]):
-        table = self.store.replace(df, "curated", name, partitions, cluster_by=[key])
-        mark = self.spark.createDataFrame([(upto,)], "max_batch_id bigint")
-        self.store.replace(mark, "curated", f"{name}_watermark")
-        return table
+        notes = {"upto": upto} | ({"substations": self._substations_digest()} if name == EVENT_FEED.raw_table else {})
+        return self.store.replace(df, "curated", name, partitions, cluster_by=[key], notes=notes)
 
     def _raw_upto(self, spec: FeedSpec, upto: Optional[int]) -> DataFrame:
         raw = self.raw(spec)
@@ -164,7 +157,10 @@ class GridLake:
 
     def merge_curated_events(self) -> DataFrame:
         """Upsert raw events landed since the curated event table was written."""
-        if self._covered("grid_events") == self.landed_batches(EVENT_FEED):
+        notes = self.store.notes("curated", "grid_events")
+        if notes["substations"] != self._substations_digest():
+            return self.build_curated_events()
+        if notes["upto"] == self.landed_batches(EVENT_FEED):
             return self.curated_events()
         new_raw, upto = self._landed_since(EVENT_FEED, "grid_events")
         df = merge.merge_events(self.curated_events(), new_raw, self.table("substations"), self.rules)
@@ -186,13 +182,12 @@ class GridLake:
 
     # --------------------------------------------------------------- gold
 
+    def _curated_versions(self) -> dict[str, Optional[int]]:
+        return {spec.raw_table: self.store.version("curated", spec.raw_table) for spec in (EVENT_FEED, READING_FEED)}
+
     def _replace_gold(self, df: DataFrame, name: str, partitions) -> DataFrame:
-        """Replace a gold table, and note the last micro-batch of each feed that it covers."""
-        table = self.store.replace(df, "gold", name, partitions)
-        mark = self.spark.createDataFrame([(self._covered("grid_events"), self._covered("meter_readings"))],
-                                          "grid_events bigint, meter_readings bigint")
-        self.store.replace(mark, "gold", f"{name}_watermark")
-        return table
+        """Replace a gold table, and note the versions of the curated tables that it was built from."""
+        return self.store.replace(df, "gold", name, partitions, notes=self._curated_versions())
 
     def build_continuity(self) -> DataFrame:
         df = continuity.build_continuity(self.curated_events(), self.curated_readings(), self.rules)
@@ -206,23 +201,31 @@ class GridLake:
         df = losses.build_losses(self.curated_readings(), self.curated_events(), self.rules)
         return self._replace_gold(df, "feeder_commercial_losses", ["regional", "nivel_risco_perda"])
 
-    def up_to_date(self, name: str) -> DataFrame:
-        """A gold table as stored; first land what is new, and rebuild only tables that lack some of it.
+    def up_to_date_curated(self, spec: FeedSpec) -> DataFrame:
+        """A curated table as stored; first land what is new, and rebuild the table only if it lacks some of it.
 
-        Changes of the network tables alone take effect with the next rebuild.
+        Curated events are also rebuilt when the substations have changed.
         """
+        self.ingest(spec)
+        notes = self.store.notes("curated", spec.raw_table)
+        current = notes is not None and notes["upto"] == self.landed_batches(spec)
+        if spec is EVENT_FEED:
+            if not current or notes["substations"] != self._substations_digest():
+                self.build_curated_events()
+            return self.curated_events()
+        if not current:
+            self.build_curated_readings()
+        return self.curated_readings()
+
+    def up_to_date(self, name: str) -> DataFrame:
+        """A gold table as stored, rebuilt first if the curated tables below it have changed."""
         build = {"continuity_kpis_monthly": self.build_continuity, "feeder_asset_health": self.build_health,
                  "feeder_commercial_losses": self.build_losses}[name]
-        feeds = [(EVENT_FEED, self.build_curated_events), (READING_FEED, self.build_curated_readings)]
-        landed = {}
-        for spec, curate in feeds[:1] if name == "feeder_asset_health" else feeds:
-            self.ingest(spec)
-            landed[spec.raw_table] = self.landed_batches(spec)
-            if not self.store.exists("curated", spec.raw_table) or self._covered(spec.raw_table) != landed[spec.raw_table]:
-                curate()
-        mark = f"{name}_watermark"
-        covered = self.store.read("gold", mark).first().asDict() if self.store.exists("gold", mark) else None
-        if covered is None or any(covered[table] != batch for table, batch in landed.items()):
+        specs = [EVENT_FEED] if name == "feeder_asset_health" else [EVENT_FEED, READING_FEED]
+        for spec in specs:
+            self.up_to_date_curated(spec)
+        built_from, now = self.store.notes("gold", name), self._curated_versions()
+        if built_from is None or any(built_from[spec.raw_table] != now[spec.raw_table] for spec in specs):
             build()
         return self.store.read("gold", name)
 

@@ -50,6 +50,22 @@ class FileSystem:
         fs, p = self._fs(path)
         fs.setTimes(p, millis, -1)
 
+    def write_text(self, path: str, text: str) -> None:
+        fs, p = self._fs(path)
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def read_text(self, path: str) -> str:
+        fs, p = self._fs(path)
+        source = fs.open(p)
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+        finally:
+            source.close()
+
     def remove(self, path: str) -> None:
         """Delete a file or folder that the caller made itself."""
         fs, p = self._fs(path)
@@ -166,9 +182,11 @@ class TableStore:
         return bool(self._versions(layer, name))
 
     def replace(self, df: DataFrame, layer: str, name: str,
-                partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> DataFrame:
+                partition_by: Sequence[str] = (), cluster_by: Sequence[str] = (), notes: Optional[dict] = None) -> DataFrame:
         """Write ``df`` as the new version of a table, schema included, and read it back.
 
+        ``notes`` are kept with the version, to say for instance what it was built from.
+
         Rows are range-partitioned on the partition columns, then ``cluster_by``,
         so each task writes few folders while a heavy folder is still split
         over several tasks.  The range sample reads the plan's last shuffle,
@@ -179,9 +197,8 @@ class TableStore:
         target = os.path.join(base, f"v{(max(taken) + 1 if taken else 1):06d}")
         keys = list(partition_by) + list(cluster_by)
         # The declared schema is written first, so every committed version has one.
-        declared = json.dumps({"schema": df.schema.jsonValue(), "partition_by": list(partition_by)})
-        (self.spark.createDataFrame([(declared,)], "value string").coalesce(1)
-         .write.mode("overwrite").text(os.path.join(base, "_schemas", os.path.basename(target))))
+        declared = json.dumps({"schema": df.schema.jsonValue(), "partition_by": list(partition_by), "notes": notes or {}})
+        self.fs.write_text(os.path.join(base, "_schemas", f"{os.path.basename(target)}.json"), declared)
         writer = mark_empty_labels(df, partition_by)
         writer = writer.repartitionByRange(*keys) if keys else writer
         writer = writer.write.mode("errorifexists")
@@ -190,13 +207,27 @@ class TableStore:
         writer.parquet(target)
         return self.read(layer, name)
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        """Latest committed version of a table with the columns, order and types it was written with."""
+    def _declared(self, layer: str, name: str) -> tuple[str, dict]:
         versions = self._versions(layer, name)
         if not versions:
             raise FileNotFoundError(f"table {layer}.{name} has no committed version")
         base, version = self.path(layer, name), f"v{versions[-1]:06d}"
-        declared = json.loads(self.spark.read.text(os.path.join(base, "_schemas", version)).first()[0])
+        return os.path.join(base, version), json.loads(self.fs.read_text(os.path.join(base, "_schemas", f"{version}.json")))
+
+    def notes(self, layer: str, name: str) -> Optional[dict]:
+        """What was noted with the latest version of a table; None where there is no table."""
+        return self._declared(layer, name)[1]["notes"] if self.exists(layer, name) else None
+
+    def version(self, layer: str, name: str) -> Optional[int]:
+        return max(self._versions(layer, name), default=None)
+
+    def drop_version(self, layer: str, name: str, version: int) -> None:
+        """Remove a superseded version that the caller wrote itself."""
+        self.fs.remove(os.path.join(self.path(layer, name), f"v{version:06d}"))
+
+    def read(self, layer: str, name: str) -> DataFrame:
+        """Latest committed version of a table with the columns, order and types it was written with."""
+        path, declared = self._declared(layer, name)
         schema = T.StructType.fromJson(declared["schema"])
-        table = self.spark.read.schema(schema).parquet(os.path.join(base, version))
+        table = self.spark.read.schema(schema).parquet(path)
         return restore_empty_labels(table, declared["partition_by"]).select(*schema.names)

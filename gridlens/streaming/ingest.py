@@ -1,11 +1,10 @@
 """Raw ingest: land a feed stream in a partitioned append table, every delivery kept.
 
-Each micro-batch is decoded, stamped with its batch id and processing time,
-and written into its own ``_batch_id`` folders below the broker-day and
-substation folders, with dynamic partition overwrite.  A retried batch id (the
-stream replays the offsets of a batch whose commit did not land) rewrites
-exactly its own folders, so its rows are in the table once; a restart resumes
-after the last committed batch from the checkpoint.
+Each micro-batch is decoded, stamped with its batch id and processing time, and written as a folder of
+its own, ``_batch_id=N``, with the broker-day and substation folders below it.  A retried
+batch id (the stream replays the offsets of a batch whose commit did not land) replaces exactly its
+own folder, so its rows are in the table once; a restart resumes after the last committed batch
+from the checkpoint.
 """
 
 from __future__ import annotations
@@ -18,10 +17,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.timeparts import utc_day, utc_month, utc_year
-from gridlens.sources.tables import mark_empty_labels
+from gridlens.sources.tables import FileSystem, mark_empty_labels
 from gridlens.streaming.drain import wait_until_drained
 
 
+#: Least number of a batch's rows that get a writing task of their own.
+ROWS_PER_TASK = 200
+
+
+def batch_path(table_path: str, batch_id: int) -> str:
+    return f"{table_path}/_batch_id={batch_id}"
+
+
+def landed_batches(files: FileSystem, table_path: str) -> list[int]:
+    """Ids of the micro-batches that a raw table holds in full."""
+    found = [int(d.partition("=")[2]) for d in files.list_dirs(table_path) if d.startswith("_batch_id=")]
+    return sorted(b for b in found if files.exists(f"{batch_path(table_path, b)}/_SUCCESS"))
+
+
 def stamp_lineage(decoded: DataFrame, batch_id: int) -> DataFrame:
     """Add the processing time and batch id, and the UTC broker year, month and day."""
     ts = F.col("_kafka_timestamp")
@@ -45,32 +58,23 @@ class IngestRun:
 
 def ingest_stream(stream: DataFrame, decode: Callable[[DataFrame], DataFrame], table_path: str,
                   checkpoint: str, partition_by: Sequence[str], columns: Sequence[str],
-                  stop_after_batches: Optional[int] = None, timeout_s: Optional[float] = None,
-                  batch_log: Optional[str] = None) -> IngestRun:
+                  stop_after_batches: Optional[int] = None, timeout_s: Optional[float] = None) -> IngestRun:
     """Drain ``stream`` into the raw table at ``table_path`` and stop.
 
     ``decode`` turns envelope rows into message columns plus lineage.  With
     ``stop_after_batches`` the stream is stopped once that many non-empty
-    batches have been written, to be resumed later from ``checkpoint``.  With
-    ``batch_log`` each written batch also records its id and row count there
-    (one small folder per batch, rewritten on retry), so readers can learn
-    which batches landed without scanning the table.  Reaching ``timeout_s``, if
-    given, is an error.
+    batches have been written, to be resumed later from ``checkpoint``.  Reaching ``timeout_s``, if given, is an error.
     """
     run = IngestRun()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        # One task per output folder: every folder gets one file per batch, and
-        # the folders of a batch are written in parallel.
-        rows = stamp_lineage(decode(batch), batch_id).select(*columns).repartition(*partition_by)
-        (mark_empty_labels(rows, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by, "_batch_id").parquet(table_path))
         n = batch.count()
-        if batch_log is not None:
-            log_row = batch.sparkSession.createDataFrame([(batch_id, n)], "batch_id bigint, rows bigint")
-            log_row.coalesce(1).write.mode("overwrite").parquet(f"{batch_log}/batch={batch_id}")
+        if not n:
+            return
+        # A number of its own keeps adaptive execution from giving the small batch, with its many folders, to one task.
+        tasks = max(1, min(2 * batch.sparkSession.sparkContext.defaultParallelism, n // ROWS_PER_TASK))
+        rows = stamp_lineage(decode(batch), batch_id).select(*columns).drop("_batch_id").repartition(tasks, *partition_by)
+        mark_empty_labels(rows, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(batch_path(table_path, batch_id))
         run.batches.append((batch_id, n))
 
     query = (stream.writeStream.foreachBatch(write_batch)

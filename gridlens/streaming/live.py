@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gridlens.config import DEFAULT_RULES, Rules
 from gridlens.functions.numeric import count_true, exact_sum
 from gridlens.functions.timeparts import parse_iso_utc
+from gridlens.sources.tables import TableStore
 from gridlens.streaming.drain import wait_until_drained
 
 
@@ -92,13 +93,26 @@ def feeder_status(state: DataFrame) -> DataFrame:
                         F.when(out, F.col("_start.clientes_afetados")).alias("clientes_afetados"))
 
 
-def run_live_totals(stream_decoded: DataFrame, state_fn, finish_fn, result_path: str,
-                    checkpoint: str, timeout_s: Optional[float] = None) -> None:
-    """Drain the stream, replacing the panel table at ``result_path`` after each batch."""
+#: Versions of a panel kept, so that a reader finishes with the one that it began with.
+KEPT_VERSIONS = 3
+
+
+def run_live_totals(stream_decoded: DataFrame, state_fn, finish_fn, store: TableStore, name: str,
+                    timeout_s: Optional[float] = None) -> DataFrame:
+    """Drain the stream, replacing the panel table ``name`` after each batch, and return the panel.
+
+    A panel is replaced as a whole: readers see the old or the new one, never a part.
+    """
+    written = []
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        finish_fn(batch).write.mode("overwrite").parquet(result_path)
+        store.replace(finish_fn(batch), "gold", name)
+        written.append(store.version("gold", name))
+        if len(written) > KEPT_VERSIONS:
+            store.drop_version("gold", name, written.pop(0))
 
     query = (state_fn(stream_decoded).writeStream.outputMode("complete")
-             .foreachBatch(publish).option("checkpointLocation", checkpoint)
+             .foreachBatch(publish).option("checkpointLocation", store.checkpoint(name))
              .trigger(availableNow=True).start())
     wait_until_drained(query, "live totals stream", timeout_s)
+    return store.read("gold", name)

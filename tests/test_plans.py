@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from gridlens import jobs
+from gridlens.plans import events
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -33,8 +34,8 @@ def test_per_meter_windows_are_partitioned(spark, sample_dir):
 
 
 def test_curated_events_read_and_deduplicate_the_feed_once(spark, sample_dir):
-    from gridlens.jobs import Inputs
-    plan = plan_of(Inputs(spark, sample_dir).curated_events)
+    inputs = jobs.Inputs(spark, sample_dir)
+    plan = plan_of(events.curate_events(inputs.decoded_events, inputs.table("substations")))
     assert plan.count("grid_event_feed.parquet") == 1
     assert plan.count("max_by(") <= 2  # one partial and one final aggregate
 
@@ -42,3 +43,11 @@ def test_curated_events_read_and_deduplicate_the_feed_once(spark, sample_dir):
 def test_pairing_shuffles_by_feeder_bucket_not_by_feeder(spark, sample_dir):
     plan = plan_of(jobs.pair_outages(spark, sample_dir))
     assert "hashpartitioning(_part" in plan
+
+
+@pytest.mark.parametrize("name", ["event_class_matrix", "fraud_losses_by_feeder", "flag_rates"])
+def test_reports_parse_no_messages(spark, sample_dir, name):
+    """They read the stored curated tables, which are written once."""
+    for _ in range(2):
+        report = getattr(jobs, name)(spark, sample_dir)
+        assert report.inputFiles() and all("/curated/" in f for f in report.inputFiles())

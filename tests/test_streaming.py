@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridlens.plans.lake import EVENT_FEED, READING_FEED, GridLake
 from gridlens.streaming import alarms as alarm_stream
+from gridlens.streaming import live
 from gridlens.sources.feeds import decode_events
 from gridlens import jobs
 from gridlens.config import DEFAULT_RULES
@@ -165,6 +166,39 @@ def test_gold_tables_are_rebuilt_only_for_new_messages(spark, sample_dir, tmp_pa
     assert (total(), total(), versions()) == (5, 5, [1, 2])
 
 
+def test_a_changed_substation_shows_at_once(spark, sample_dir, tmp_path):
+    """The year of installation is corrected; no message arrives."""
+    source = tmp_path / "corrected"
+    substations = spark.read.parquet(f"{sample_dir}/substations.parquet").cache()
+    substations.write.parquet(str(source / "substations.parquet"))
+    envelope(spark, [{"evento_id": "EVT-1", "alimentador_id": "SE01-AL01", "subestacao_id": "SE01", "tipo_evento": "FALHA_EQUIPAMENTO",
+                      "timestamp_evento": "2026-01-05T12:00:00Z"}]).write.parquet(str(source / "grid_event_feed.parquet"))
+    lake = GridLake(spark, str(source), root=str(tmp_path / "corrected-lake"))
+    age = lambda: lake.up_to_date("feeder_asset_health").first()["se_idade_anos"]
+    before = age()
+    changed = substations.withColumn("se_ano_instalacao", F.col("se_ano_instalacao") - F.when(F.col("se_id") == "SE01", 7).otherwise(0))
+    changed.write.mode("overwrite").parquet(str(source / "substations.parquet"))
+    assert age() == before + 7
+    assert lake.store._versions("gold", "feeder_asset_health") == [1, 2]
+
+
+def test_a_panel_is_replaced_as_a_whole(spark, sample_dir, tmp_path):
+    """A reader that opened the panel before an update still reads it to its end."""
+    lake = fresh_lake(spark, sample_dir, tmp_path, "panel")
+    opened, counts = [], []
+
+    def finish(state):
+        if lake.store.exists("gold", "panel"):
+            opened.append(lake.store.read("gold", "panel"))
+            counts.extend(table.count() for table in opened[-2:])
+        return state
+
+    stream = decode_events(lake.feed_stream(EVENT_FEED))
+    panel = live.run_live_totals(stream, live.grid_totals_state, finish, lake.store, "panel")
+    assert len(opened) > 2 and set(counts) == {1} and panel.count() == 1
+    assert len(lake.store._versions("gold", "panel")) == live.KEPT_VERSIONS
+
+
 def test_feeds_come_from_kafka_where_the_session_names_brokers(spark, sample_dir, tmp_path, monkeypatch):
     """No broker runs here: the reader's calls are noted, and an empty feed stands for the topic."""
     from pyspark.sql.streaming.readwriter import DataStreamReader
