@@ -65,6 +65,9 @@ class Rules:
     # or "interval", the consumption of the interval itself.
     register: str = "total"
 
+    # Minutes of supply that one meter reading reports on.
+    reading_interval_min: int = 15
+
     # Missing intervals in a row that are estimated from their neighbours, and the score at which a
     # meter's lower level counts as lasting (one meter in a hundred reaches it by chance).
     most_estimated_intervals: int = 96
@@ -99,6 +102,8 @@ class Rules:
         {"URBANA": 8.0, "SUBURBANA": 12.0, "RURAL": 16.0}))
     fec_limits: Mapping = field(default_factory=lambda: _frozen(
         {"URBANA": 6.0, "SUBURBANA": 9.0, "RURAL": 10.0}))
+    # Days between the end of a month and the publication of its indices.
+    publication_delay_days: int = 0
     # Traffic light on percent of limit used.
     red_pct: float = 100.0
     yellow_pct: float = 80.0

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT_RULES, Rules
-from gridlens.plans import continuity, customers, events, forecast, health, losses, metering, network, quality, readings, reports, storms, survival
+from gridlens.plans import continuity, customers, events, forecast, health, losses, metering, network, quality, readings, reports, restatement, storms, survival
 from gridlens.plans.lake import EVENT_FEED, READING_FEED, GridLake
 from gridlens.sources.feeds import (GRID_EVENT_FEED, METER_READING_FEED, decode_events,
                                     decode_readings, feed_snapshot, read_table)
@@ -756,6 +756,32 @@ def forecast_feeder_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     return expected
 
 
+def forecast_class_energy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly energy of a typical customer of each class for the next seven days, with a check on the last seven.
+
+    The forecast is stored, and its error is logged beside that of each class's mean."""
+    measured = Inputs(spark, source_dir).curated_readings
+    expected = GridLake(spark, source_dir).store.replace(forecast.forecast_class_energy(measured), "gold", "class_energy_forecast")
+    for row in forecast.energy_forecast_error(expected, measured).collect():
+        log.info("energy forecast, relative squared error %s", row.asDict())
+    return expected
+
+
+def restated_continuity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each feeder-month's continuity indices as published at the month's close and as known now, and which need correcting."""
+    lake = GridLake(spark, source_dir)
+    current = lake.up_to_date("continuity_kpis_monthly")
+    published = restatement.published_continuity(lake.raw(EVENT_FEED), lake.table("substations"),
+                                                 continuity.customers_per_feeder(lake.curated_readings()), lake.rules)
+    return restatement.restated_continuity(published, current)
+
+
+def unreported_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Interruptions that customers' meters recorded but no grid event explains, per feeder and month."""
+    i = Inputs(spark, source_dir)
+    return restatement.unreported_outages(i.curated_readings, continuity.outage_episodes(i.curated_events), i.rules)
+
+
 def live_feeder_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which feeders are without power, since when and for how many customers, after draining the event stream."""
     lake = GridLake(spark, source_dir)

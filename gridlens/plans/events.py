@@ -79,16 +79,17 @@ def score_events(latest: DataFrame, substations: DataFrame, rules: Rules = DEFAU
                          "faixa_criticidade", "hora_evento", "dia_semana", "periodo_dia")
 
 
-def with_outage_match(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def with_outage_match(events: DataFrame, rules: Rules = DEFAULT_RULES, key: str = "alimentador_id") -> DataFrame:
     """Every event, outage starts with ``evento_id_fim``, ``ts_fim`` and ``duracao_real_min``.
 
     ``events`` carries ``evento_id``, ``tipo_evento``, ``alimentador_id`` and
     ``ts_evento``.  A start takes the earliest outage end on its feeder at or
     after it within the tolerance (whole seconds); several starts may share an
     end.  One shuffle by (feeder, six-hour bucket); other rows pass through.
+    Another ``key`` may set apart rows that must not meet.
     """
     t = F.col("tipo_evento")
-    matched = next_match_inline(events, key="alimentador_id", ts="ts_evento", row_id="evento_id",
+    matched = next_match_inline(events, key=key, ts="ts_evento", row_id="evento_id",
                                 is_left=t == rules.outage_start, is_right=t == rules.outage_end,
                                 tolerance_s=rules.pairing_tolerance_s)
     gap = epoch_seconds(F.col("ts_fim")) - epoch_seconds(F.col("ts_evento"))
@@ -104,6 +105,14 @@ def pair_outages(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
                          "evento_id_fim", "ts_fim", "duracao_real_min")
 
 
+def enrich_events(latest: DataFrame, substations: DataFrame, rules: Rules = DEFAULT_RULES,
+                  pairing_key: str = "alimentador_id") -> DataFrame:
+    """Deduplicated events with substation attributes, scores and outage durations."""
+    scored = apply_columns(with_substation(latest, substation_dimension(substations, rules)), score_columns(rules))
+    return with_outage_match(scored, rules, pairing_key).withColumn(
+        "duracao_interrupcao_min", F.coalesce(F.col("duracao_real_min"), F.col("duracao_estimada_min").cast("double")))
+
+
 def curate_events(raw: DataFrame, substations: DataFrame, rules: Rules = DEFAULT_RULES,
                   processed_at: Optional[Column] = None) -> DataFrame:
     """The curated event table: one row per event id, enriched and scored.
@@ -117,19 +126,13 @@ def curate_events(raw: DataFrame, substations: DataFrame, rules: Rules = DEFAULT
         if c not in raw.columns:
             raw = raw.withColumn(c, F.lit(None).cast("timestamp" if c == "_ingest_timestamp" else "long"))
     raw = raw.select(*DECODED_EVENT_COLUMNS, "_ingest_timestamp", F.col("_batch_id").cast("long"))
-    latest = keep_latest_events(raw)
-    dim = substation_dimension(substations, rules)
-    enriched = with_substation(latest, dim).withColumns({
+    enriched = enrich_events(keep_latest_events(raw), substations, rules).withColumns({
         "_ano": utc_year(F.col("_kafka_timestamp")),
         "_mes": utc_month(F.col("_kafka_timestamp")),
         "_dia": utc_day(F.col("_kafka_timestamp")),
     })
-    scored = apply_columns(enriched, score_columns(rules))
-    joined = with_outage_match(scored, rules)
     stamp = processed_at if processed_at is not None else F.current_timestamp()
-    out = joined.withColumns({
-        "duracao_interrupcao_min": F.coalesce(F.col("duracao_real_min"),
-                                              F.col("duracao_estimada_min").cast("double")),
+    out = enriched.withColumns({
         "silver_processado_em": stamp,
         "versao_silver": F.lit(rules.silver_version),
     })
