@@ -3,7 +3,8 @@
 All vectors are grouped by their nearest pivot. From each cell's radius and size, and from the
 pivots' own scores, every group of queries gets a score that its k-th best result can't fall
 below. A vector is sent to a group only if the triangle inequality lets it reach that score
-there; the rest can't be among the results. Each group is then solved by itself, in blocks.
+there; the rest can't be among the results. Cells of queries that need much the same vectors
+are one group. Each group is then solved by itself, in blocks.
 """
 
 from __future__ import annotations
@@ -38,6 +39,26 @@ def whole_vectors(vectors: DataFrame, scale: float, id_column: str, vector_colum
             .select(F.col(id_column).alias("vec_id"), F.transform(x, lambda c: F.floor(c * scale).cast("double")).alias("v")))
 
 
+def joined_cells(needed: np.ndarray, size: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """A group number for each cell of queries, so that a vector is sent once to all cells of a group.
+
+    ``needed`` tells which cells of vectors a cell of queries may need, ``size`` how many vectors
+    those hold, and ``asked`` how many queries it holds. Cells are joined up to a block of queries
+    while they share at least half of the vectors that they need together.
+    """
+    group, cells, queries = np.zeros(len(needed), np.int32), [], []
+    for i in np.argsort(-asked, kind="stable"):
+        for at, held in enumerate(cells):
+            if queries[at] + asked[i] <= BLOCK_QUERIES and 2 * size[held & needed[i]].sum() >= size[held | needed[i]].sum():
+                break
+        else:
+            at = len(cells)
+            cells.append(np.zeros_like(needed[i]))
+            queries.append(0)
+        group[i], cells[at], queries[at] = at, cells[at] | needed[i], queries[at] + asked[i]
+    return group
+
+
 def top_scores(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64, id_column: str = "vec_id",
                vector_column: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` highest inner products of each query with all other vectors.
@@ -99,23 +120,34 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 20, scale: float =
             for cell in np.unique(cells):
                 here = cells == cell
                 yield pa.RecordBatch.from_pydict({"cell": pa.array([cell], pa.int32()), "best": [scores[here].max(0).tolist()],
-                                                  "length": [length[here].max()], "least": [least[here].min()]})
+                                                  "length": [length[here].max()], "least": [least[here].min()], "asked": [int(here.sum())]})
 
     best = [F.max(F.col("best")[i]).alias(f"b{i}") for i in range(len(few))]
     bounds = (placed.where("asks").select("v", "vec_id", "cell")
-              .mapInArrow(bound, "cell int, best array<double>, length double, least double")
-              .groupBy("cell").agg(F.max("length").alias("length"), F.min("least").alias("least"), F.array(*best).alias("best")).collect())
-    groups = np.array([row["cell"] for row in bounds], np.int32)
+              .mapInArrow(bound, "cell int, best array<double>, length double, least double, asked long")
+              .groupBy("cell").agg(F.max("length").alias("length"), F.min("least").alias("least"), F.sum("asked").alias("asked"),
+                                   F.array(*best).alias("best")).collect())
+    if not bounds:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     longest, least = np.array([row["length"] for row in bounds]), np.array([row["least"] for row in bounds])
-    reach = np.array([row["best"] for row in bounds]).reshape(-1, len(few))
+    reach, asked_of = np.array([row["best"] for row in bounds]), np.array([row["asked"] for row in bounds])
+    # A little is allowed for rounding; scores are whole numbers.
+    needed = reach + radius * longest[:, None] + 0.5 >= least[:, None]
+    group_of = joined_cells(needed, size, asked_of)
+    order = np.argsort(group_of, kind="stable")
+    starts = np.searchsorted(group_of[order], np.arange(group_of.max() + 1))
+    # Each group is split by its own queries and by the vectors that its cells may need.
+    turns = -(-np.add.reduceat(asked_of[order], starts) // BLOCK_QUERIES)
+    may_need = np.logical_or.reduceat(needed[order], starts) @ size
+    parts = np.maximum(1, np.ceil(may_need / BLOCK_VECTORS)).astype(int)
 
     def replicate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each vector once for every group of queries where it may be among the results."""
         for batch in batches:
             cell, far = batch.column(2).to_numpy(), batch.column(3).to_numpy()
-            # A little is allowed for rounding; scores are whole numbers.
-            row, group = np.nonzero(reach[:, cell].T + far[:, None] * longest + 0.5 >= least)
-            yield pa.RecordBatch.from_arrays([*batch.select([0, 1]).take(pa.array(row)).columns, pa.array(groups[group])],
+            reached = reach[:, cell].T + far[:, None] * longest + 0.5 >= least
+            row, group = np.nonzero(np.logical_or.reduceat(reached[:, order], starts, 1))
+            yield pa.RecordBatch.from_arrays([*batch.select([0, 1]).take(pa.array(row)).columns, pa.array(group.astype(np.int32))],
                                              ["vec_id", "v", "group"])
 
     def solve(asked: pd.DataFrame, given: pd.DataFrame) -> pd.DataFrame:
@@ -145,12 +177,16 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 20, scale: float =
     n_asked, n_ids = queries.agg(F.count("*"), F.count_distinct("vec_id")).first()
     if n_ids < n_asked:
         queries = queries.dropDuplicates(["vec_id", "v"])
-    parts, turns = -(-n // BLOCK_VECTORS), max(1, -(-n_asked // BLOCK_QUERIES))
-    spread = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    part, turn = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"), F.pmod(F.xxhash64("vec_id"), F.lit(turns)).cast("int")
-    asked = queries.select("vec_id", "v", F.col("cell").alias("group"), turn.alias("turn"), spread(parts).alias("part"))
+    listed = lambda counts, at: F.get(F.array(*[F.lit(int(count)) for count in counts]), at)
+    spread = lambda count: F.explode(F.sequence(F.lit(0), count - 1))
+    block = lambda count: F.pmod(F.xxhash64("vec_id"), count).cast("int")
+    group_by_cell = np.zeros(len(few), np.int32)
+    group_by_cell[[row["cell"] for row in bounds]] = group_of
+    group = F.col("group")
+    asked = (queries.withColumn("group", listed(group_by_cell, F.col("cell")))
+             .select("vec_id", "v", "group", block(listed(turns, group)).alias("turn"), spread(listed(parts, group)).alias("part")))
     given = (placed.mapInArrow(replicate, "vec_id long, v binary, group int")
-             .select("vec_id", "v", "group", part.alias("part"), spread(turns).alias("turn")))
+             .select("vec_id", "v", "group", block(listed(parts, group)).alias("part"), spread(listed(turns, group)).alias("turn")))
     keys = ["group", "part", "turn"]
     found = asked.groupBy(*keys).cogroup(given.groupBy(*keys)).applyInPandas(solve, "query_id long, vec_id long, score long")
     if n_ids < n_asked:

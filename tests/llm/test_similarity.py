@@ -106,6 +106,14 @@ def test_top_scores(spark, monkeypatch):
     assert top_scores.top_scores(frame.where("vec_id < 0"), F.col("vec_id") == 0).count() == 0
 
 
+def test_cells_that_need_the_same_vectors_are_one_group(monkeypatch):
+    monkeypatch.setattr(top_scores, "BLOCK_QUERIES", 10)
+    size, asked = np.full(6, 100.0), np.full(6, 4)
+    assert np.bincount(top_scores.joined_cells(np.ones((6, 6), bool), size, asked)).tolist() == [2, 2, 2]
+    assert len(set(top_scores.joined_cells(np.eye(6, dtype=bool), size, asked))) == 6
+    assert len(set(top_scores.joined_cells(np.ones((6, 6), bool), size, np.full(6, 99)))) == 6
+
+
 @pytest.mark.parametrize("copies", [2, 9])
 def test_repeated_ids_ask_once_and_are_found_once(spark, copies):
     """Repeated rows of queries and of others, and ids with two vectors."""
