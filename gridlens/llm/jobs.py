@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridlens.llm import (bpe, chat, divergence, line_dedup, mixing, personal_data, quality, resampling, simhash, token_counts, token_files,
                           top_scores, toxicity)
-from gridlens.llm.storage import shared_folder, stored
+from gridlens.llm.storage import lasting_folder, shared_folder, stored
 
 #: Context length of the model that token counts are checked against.
 MOST_TOKENS = 2048
@@ -91,8 +91,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Token count of every document, and whether it is over the model's context length."""
-    counts = token_counts.count_tokens(documents(spark, folder), vocabulary(), shared_folder(spark, "token-counts"))
+    """Token count of every document, and whether it is over the model's context length.
+
+    Counts are kept in the shared folder, so that later runs encode only texts that are new."""
+    counts = token_counts.count_tokens(documents(spark, folder), vocabulary(), lasting_folder(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > MOST_TOKENS)
 
 

@@ -6,6 +6,8 @@ import corpus_pipeline
 import pytest
 from pyspark.sql import functions as F
 
+from gridlens.llm import jobs, storage
+
 
 @pytest.fixture(scope="module")
 def corpus(spark):
@@ -36,3 +38,21 @@ def test_stages(spark, corpus, no_docs):
 def test_stages_on_an_empty_table(spark, no_docs):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, no_docs, "").count() == 0
+
+
+def test_a_run_leaves_only_its_result(spark, corpus, tmp_path, monkeypatch):
+    shared = tmp_path / "shared"
+    monkeypatch.setattr(storage, "lasting_folder", lambda _, name: str(shared / name))
+    corpus.write.parquet(str(tmp_path / "documents.parquet"))
+    tokens = corpus_pipeline.run(spark, str(tmp_path))
+    assert [path.name.rsplit("-", 1)[0] for path in shared.iterdir()] == ["tokens"]
+    assert tokens.count() > 0 and (tmp_path / "documents.parquet").exists()
+
+
+def test_token_counts_are_kept_for_the_next_run(spark, corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "lasting_folder", lambda _, name: str(tmp_path / name))
+    corpus.write.parquet(str(tmp_path / "documents.parquet"))
+    first = jobs.document_token_counts(spark, str(tmp_path)).collect()
+    kept = spark.read.parquet(str(tmp_path / "token-counts")).count()
+    assert sorted(map(str, jobs.document_token_counts(spark, str(tmp_path)).collect())) == sorted(map(str, first))
+    assert spark.read.parquet(str(tmp_path / "token-counts")).count() == kept > 0
