@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm import bpe, jobs, line_dedup, mixing, quality, simhash
-from gridlens.llm.storage import stored
+from gridlens.llm.storage import stored, tables_written
+from gridlens.sources.tables import FileSystem
 
 
 def good_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +59,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``."""
-    docs = jobs.documents(spark, sf_dir)
+    """Apply all stages to the documents of ``sf_dir``.
+
+    Once a stage's result is written, its predecessor's and all tables made on the way are removed.
+    """
+    docs, before = jobs.documents(spark, sf_dir), []
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        with tables_written() as written:
+            docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        for path in before + written[:-1]:
+            FileSystem(spark).remove(path)
+        before = written[-1:]
     return docs
