@@ -109,3 +109,17 @@ def test_a_late_alarm_joins_two_bursts(spark, tmp_path, parts):
     assert found == [("SE01", hours(0), hours(0.8), 3, 1, 2), ("SE01", hours(1.3), hours(1.3), 1, 0, 1), ("SE01", hours(3), hours(3), 1, 0, 0)]
     whole = spark.read.schema(ENVELOPE_SCHEMA).parquet(str(tmp_path / f"feed{parts}"))
     assert sorted(map(tuple, bursts.alarm_bursts(decode_events(whole)).collect())) == found
+
+
+def test_state_has_no_more_parts_than_cores(spark, tmp_path):
+    table, checkpoint = str(tmp_path / "changes"), tmp_path / "checkpoint"
+    sent = [(event("a", "F", 0, severidade="ALTO", subestacao_id="SE01"), 0)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "30")
+    try:
+        run_in_parts(spark, tmp_path, sent, lambda s: bursts.follow_bursts(decode_events(s), table, str(checkpoint)), 1)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "30"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    stores = [d.name for d in (checkpoint / "state" / "0").iterdir() if d.name.isdigit()]
+    assert len(stores) == spark.sparkContext.defaultParallelism
