@@ -17,7 +17,7 @@ from gridlens.sources.feeds import decode_events
 from gridlens import jobs
 from gridlens.config import DEFAULT_RULES
 from gridlens.schemas import ENVELOPE_SCHEMA, RAW_PARTITIONS
-from gridlens.streaming.ingest import ingest_stream
+from gridlens.streaming.ingest import IDS_PER_SHARE, ingest_stream
 
 # Small batch caps, so that the smallest sample spans several micro-batches.
 SMALL_BATCHES = dataclasses.replace(DEFAULT_RULES, max_events_per_batch=40, max_readings_per_batch=100)
@@ -230,3 +230,16 @@ def test_upsert_job_lands_and_merges_what_is_new(spark, sample_dir, tmp_path):
     assert rows(jobs.merge_new_events_into_curated(spark, sample_dir, lake)) == merged
     assert lake.store._versions("curated", "grid_events") == [1, 2]
     assert rows(lake.build_curated_events()) == merged
+
+
+def test_a_backlog_is_landed_by_several_streams(spark, sample_dir, tmp_path):
+    rules = dataclasses.replace(DEFAULT_RULES, max_events_per_batch=5)
+    lake = GridLake(spark, sample_dir, root=str(tmp_path / "shared"), rules=rules)
+    lake.ingest(EVENT_FEED, stop_after_batches=1)
+    lake.build_curated_events()
+    run = lake.ingest(EVENT_FEED)
+    assert len({b // IDS_PER_SHARE for b, _ in run.batches}) > 2 and max(n for _, n in run.batches) <= 5
+    assert offsets(lake.raw(EVENT_FEED)) == offsets(lake.feed_snapshot(EVENT_FEED), "partition", "offset")
+    assert lake.ingest(EVENT_FEED).batches == []
+    rows = lambda table: sorted((tuple(r) for r in table.drop("silver_processado_em").collect()), key=repr)
+    assert rows(lake.merge_curated_events()) == rows(lake.build_curated_events())
