@@ -17,7 +17,7 @@ from gridlens.sources.feeds import decode_events
 from gridlens import jobs
 from gridlens.config import DEFAULT_RULES
 from gridlens.schemas import ENVELOPE_SCHEMA, RAW_PARTITIONS
-from gridlens.streaming.ingest import IDS_PER_SHARE, ingest_stream
+from gridlens.streaming.ingest import IDS_PER_SHARE, ingest_stream, landing_path
 
 # Small batch caps, so that the smallest sample spans several micro-batches.
 SMALL_BATCHES = dataclasses.replace(DEFAULT_RULES, max_events_per_batch=40, max_readings_per_batch=100)
@@ -243,3 +243,32 @@ def test_a_backlog_is_landed_by_several_streams(spark, sample_dir, tmp_path):
     assert lake.ingest(EVENT_FEED).batches == []
     rows = lambda table: sorted((tuple(r) for r in table.drop("silver_processado_em").collect()), key=repr)
     assert rows(lake.merge_curated_events()) == rows(lake.build_curated_events())
+
+
+def test_files_of_a_raw_table_do_not_grow_with_its_batches(spark, sample_dir, tmp_path):
+    files = {}
+    for cap in (60, 1000):
+        rules = dataclasses.replace(DEFAULT_RULES, max_readings_per_batch=cap)
+        lake = GridLake(spark, sample_dir, root=str(tmp_path / f"cap-{cap}"), rules=rules)
+        batches = len(lake.ingest(READING_FEED).batches)
+        files[batches] = sum(name.endswith(".parquet") for _, _, found in os.walk(lake.raw_path(READING_FEED)) for name in found)
+        assert lake.raw(READING_FEED).select("_batch_id").distinct().count() == batches
+        assert lake.store.fs.list_dirs(landing_path(lake.raw_path(READING_FEED))) == []
+    # Two tasks write the few rows, and may share one folder.
+    assert max(files) > 5 * min(files) and abs(files[max(files)] - files[min(files)]) <= 1
+
+
+def test_a_table_with_a_folder_for_each_batch_is_carried_on(spark, tmp_path):
+    path = str(tmp_path / "older" / "grid_event_feed.parquet")
+    events = lambda first, last: envelope(spark, [({"evento_id": f"EVT-{i}", "subestacao_id": ""}, 0, i, utc(2026, 1, 6)) for i in range(first, last)])
+    events(0, 4).write.parquet(path)
+    lake = GridLake(spark, str(tmp_path / "older"), root=str(tmp_path / "older-lake"))
+    lake.ingest(EVENT_FEED)
+    table = lake.raw_path(EVENT_FEED)
+    os.rename(f"{table}/_loads/_load=1", f"{table}/_batch_id=0")
+    os.rename(f"{table}/_loads/_load=1.json", f"{table}/_unused.json")
+    assert lake.landed_batches(EVENT_FEED) == [0] and lake.ingest(EVENT_FEED).batches == []
+    events(4, 6).write.mode("append").parquet(path)
+    assert lake.ingest(EVENT_FEED).rows_written == 2
+    assert sorted(map(tuple, lake.raw(EVENT_FEED).select("_kafka_offset", "_batch_id", "subestacao_id").collect())) == \
+        [(i, i // 4, "") for i in range(6)]
