@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridlens.config import DEFAULT_RULES
 from gridlens.schemas import ENVELOPE_SCHEMA
 from gridlens.sources.feeds import decode_events, stage_feed_files
-from gridlens.streaming import alarms, bursts, outages
+from gridlens.streaming import alarms, bursts, once, outages
 
 START = utc(2026, 1, 5, 12)
 
@@ -123,3 +123,19 @@ def test_state_has_no_more_parts_than_cores(spark, tmp_path):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     stores = [d.name for d in (checkpoint / "state" / "0").iterdir() if d.name.isdigit()]
     assert len(stores) == spark.sparkContext.defaultParallelism
+
+
+def test_held_keys_share_rows_of_state(spark, tmp_path):
+    feed, keys = str(tmp_path / "feed"), 1_000
+    held = F.col("timestamp") + F.expr("interval 7 days")
+    # Every key comes twice within its hold.
+    rows = spark.range(2 * keys).select((F.col("id") % keys).cast("string").alias("id"), F.lit(START).alias("timestamp"), F.col("id").cast("int").alias("place"))
+    rows.coalesce(1).write.parquet(feed)
+    stream = spark.readStream.schema("id string, timestamp timestamp, place int").parquet(feed).withWatermark("timestamp", "1 day")
+    with once.keyed_state(spark):
+        query = (once.first_deliveries(stream, F.col("id"), "timestamp", ["place"], held).writeStream.format("parquet")
+                 .option("path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start())
+        query.awaitTermination()
+    assert sorted(r["place"] for r in spark.read.parquet(str(tmp_path / "out")).collect()) == list(range(keys))
+    stored = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"])
+    assert 0 < stored <= once.GROUPS
