@@ -17,7 +17,7 @@ from gridlens.config import DEFAULT_RULES, Rules
 from gridlens.functions.numeric import count_true, exact_sum
 from gridlens.functions.timeparts import parse_iso_utc
 from gridlens.sources.tables import TableStore
-from gridlens.streaming.drain import session_settings, state_per_core, wait_until_drained
+from gridlens.streaming.drain import quick_checkpoints, session_settings, state_per_core, wait_until_drained
 
 
 def _rate(n: Column, first: Column, last: Column) -> Column:
@@ -111,9 +111,9 @@ def run_live_totals(stream_decoded: DataFrame, state_fn, finish_fn, store: Table
         if len(written) > KEPT_VERSIONS:
             store.drop_version("gold", name, written.pop(0))
 
-    with session_settings(store.spark, state_per_core(store.spark)):
+    with quick_checkpoints(store.spark, store.checkpoint(name)), session_settings(store.spark, state_per_core(store.spark)):
         query = (state_fn(stream_decoded).writeStream.outputMode("complete")
                  .foreachBatch(publish).option("checkpointLocation", store.checkpoint(name))
                  .trigger(availableNow=True).start())
-    wait_until_drained(query, "live totals stream", timeout_s)
+        wait_until_drained(query, "live totals stream", timeout_s)
     return store.read("gold", name)

@@ -15,6 +15,7 @@ from gridlens.config import DEFAULT_RULES
 from gridlens.schemas import ENVELOPE_SCHEMA
 from gridlens.sources.feeds import decode_events, stage_feed_files
 from gridlens.streaming import alarms, bursts, once, outages
+from gridlens.streaming.drain import FILE_MANAGER, PLAIN_FILE_MANAGER, quick_checkpoints, session_settings
 
 START = utc(2026, 1, 5, 12)
 
@@ -139,3 +140,12 @@ def test_held_keys_share_rows_of_state(spark, tmp_path):
     assert sorted(r["place"] for r in spark.read.parquet(str(tmp_path / "out")).collect()) == list(range(keys))
     stored = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"])
     assert 0 < stored <= once.GROUPS
+
+
+def test_quick_checkpoints_leave_the_session_as_it_was(spark, tmp_path):
+    assert spark.conf.get(FILE_MANAGER, None) is None
+    with quick_checkpoints(spark, str(tmp_path / "checkpoint")):
+        assert spark.conf.get(FILE_MANAGER) == PLAIN_FILE_MANAGER
+    assert spark.conf.get(FILE_MANAGER, None) is None
+    with session_settings(spark, {FILE_MANAGER: "chosen.by.Session"}), quick_checkpoints(spark, str(tmp_path / "checkpoint")):
+        assert spark.conf.get(FILE_MANAGER) == "chosen.by.Session"
