@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from gridlens import jobs
-from gridlens.plans import events
+from gridlens.plans import events, readings
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -51,3 +51,10 @@ def test_reports_parse_no_messages(spark, sample_dir, name):
     for _ in range(2):
         report = getattr(jobs, name)(spark, sample_dir)
         assert report.inputFiles() and all("/curated/" in f for f in report.inputFiles())
+
+
+def test_curated_readings_are_kept_once_on_the_way(spark, sample_dir):
+    """Every kept copy of the wide rows costs a pass over them."""
+    kept = []
+    readings.curate_readings(jobs.Inputs(spark, sample_dir).decoded_readings, stage=lambda df: kept.append(df) or df)
+    assert len(kept) == 1
