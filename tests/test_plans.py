@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 
 from gridlens import jobs
 from gridlens.plans import events, readings
+from gridlens.plans.lake import GridLake
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -58,3 +61,33 @@ def test_curated_readings_are_kept_once_on_the_way(spark, sample_dir):
     kept = []
     readings.curate_readings(jobs.Inputs(spark, sample_dir).decoded_readings, stage=lambda df: kept.append(df) or df)
     assert len(kept) == 1
+
+
+def test_feeds_are_brought_up_to_date_at_the_same_time(spark, sample_dir, tmp_path, monkeypatch):
+    class BothBegan(Exception):
+        pass
+
+    begun = threading.Barrier(2)
+
+    def step(lake, spec):
+        begun.wait(timeout=20)
+        raise BothBegan
+
+    monkeypatch.setattr(GridLake, "up_to_date_curated", step)
+    with pytest.raises(BothBegan):
+        GridLake(spark, sample_dir, root=str(tmp_path)).up_to_date("feeder_commercial_losses")
+
+
+def test_a_failing_step_ends_the_refresh_by_its_name(spark, sample_dir, tmp_path, monkeypatch):
+    built = []
+
+    def fail(lake):
+        raise ValueError("no space")
+
+    monkeypatch.setattr(GridLake, "ingest", lambda lake, spec: None)
+    monkeypatch.setattr(GridLake, "build_curated_events", lambda lake: spark.range(1))
+    monkeypatch.setattr(GridLake, "build_curated_readings", fail)
+    monkeypatch.setattr(GridLake, "build_continuity", lambda lake: built.append(1))
+    with pytest.raises(RuntimeError, match="refresh stopped at step curated_meter_readings: no space"):
+        GridLake(spark, sample_dir, root=str(tmp_path)).refresh_all()
+    assert not built
